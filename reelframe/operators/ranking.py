@@ -42,10 +42,13 @@ def best_by_key(df: DataFrame, keys: Sequence[str], rank_struct: Column,
                 value_cols: Sequence[str]) -> DataFrame:
     """One row per key holding the values of its row with the largest ``rank_struct``.
 
-    An aggregate (``max_by``) rather than a window: it combines partially in
-    each task before the shuffle, so hot keys stay cheap.
+    Rows tied on the rank keep the one with the largest values (nulls
+    lowest), so the choice is the same on every run.  An aggregate rather
+    than a window: it combines partially in each task before the shuffle, so
+    hot keys stay cheap.
     """
-    picked = F.max_by(F.struct(*[F.col(c) for c in value_cols]), rank_struct).alias("_best")
+    picked = F.max(F.struct(rank_struct.alias("_rank"),
+                            *[F.col(c) for c in value_cols])).alias("_best")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_best.{c}").alias(c)
                                                          for c in value_cols])
 

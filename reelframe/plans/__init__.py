@@ -1,0 +1 @@
+"""The catalogue's queries, grouped by the page or concern they serve."""

@@ -9,6 +9,7 @@ from reelframe.functions.parsing import (
     BACKSLASH_N, MISSING_TOKENS, is_plain_decimal, null_if_backslash_n, parse_double,
     parse_integer, split_tags,
 )
+from reelframe.operators.ranking import best_by_key
 from reelframe.plans.cleaning import CLEAN_TITLE_COLUMNS
 from reelframe.plans.inputs import Catalog
 from reelframe.plans.series_checks import normalized_name
@@ -58,12 +59,13 @@ def duplicate_titles(raw_titles: DataFrame) -> DataFrame:
 
 
 def dedupe_titles(titles: DataFrame) -> DataFrame:
-    """One clean row per id: most votes (null lowest), then highest rating."""
+    """One clean row per id: most votes (null lowest), then highest rating.
+
+    Rows still tied keep the largest of their other values, field by field.
+    """
     others = [c for c in CLEAN_TITLE_COLUMNS if c != "tconst"]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]),
-                    F.struct(F.col("numVotes"), F.col("averageRating"))).alias("_b")
-    return (titles.groupBy("tconst").agg(best)
-            .select("tconst", *[F.col(f"_b.{c}").alias(c) for c in others]))
+    return best_by_key(titles, ["tconst"], F.struct(F.col("numVotes"), F.col("averageRating")),
+                       others).select(*CLEAN_TITLE_COLUMNS)
 
 
 def genre_token_profile(raw_titles: DataFrame) -> DataFrame:

@@ -1,0 +1 @@
+"""Structured Streaming jobs: rating shard ingestion and the refresh feed."""
