@@ -29,10 +29,12 @@ def publish_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str] | None]]
     for name, df, partition_by in tables:
         path = f"{out_dir.rstrip('/')}/{name}"
         if partition_by:
-            # Cluster rows of one partition value (and season) together so each
-            # task writes few files, without sending a whole hot series to one task.
-            df = df.repartition(*[F.col(c) for c in partition_by],
-                                *([F.col("season")] if "season" in df.columns else []))
+            # Range-partition on the partition columns (then the other
+            # columns): each task holds a contiguous run of partition values,
+            # so most values are written as a single file, while a value with
+            # a huge share of the rows is still split over several tasks.
+            rest = [c for c in df.columns if c not in partition_by]
+            df = df.repartitionByRange(*[F.col(c) for c in [*partition_by, *rest[:2]]])
         write_table(df, path, partition_by)
         counts.append(read_table(spark, path).agg(F.count(F.lit(1)).alias("n_rows"))
                       .select(F.lit(name).alias("output"), "n_rows"))
