@@ -35,12 +35,11 @@ class Catalog:
                  materialize_clean: bool = True):
         self.spark = spark
         apply_session_conf(spark)
+        given = {"titles": titles, "episode_links": links, "episode_ratings": ratings,
+                 "rating_updates": feed}
         self.paths = {
-            "titles": list(titles) if titles else shard_paths(data_dir, "titles"),
-            "episode_links": list(links) if links else shard_paths(data_dir, "episode_links"),
-            "episode_ratings": (list(ratings) if ratings
-                                else shard_paths(data_dir, "episode_ratings")),
-            "rating_updates": list(feed) if feed else shard_paths(data_dir, "rating_updates"),
+            name: list(paths) if paths else (shard_paths(data_dir, name) if data_dir else [])
+            for name, paths in given.items()
         }
         self.materialize_clean = materialize_clean
         self._cache: dict[str, DataFrame] = {}
