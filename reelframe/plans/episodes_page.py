@@ -226,10 +226,13 @@ def season_rating_summary(ratings: DataFrame) -> DataFrame:
                  .alias("total_votes")))
 
 
-def series_vs_episode_rating(titles: DataFrame, links: DataFrame, ratings: DataFrame) -> DataFrame:
+def series_vs_episode_rating(titles: DataFrame, links: DataFrame, ratings: DataFrame,
+                             catalog: DataFrame | None = None,
+                             summary: DataFrame | None = None) -> DataFrame:
     """Each catalogue series' own rating beside the mean of its rated episodes."""
-    catalog = series_catalog(titles, links, ratings)
-    summary = series_summary(titles, links, ratings, catalog=catalog)
+    catalog = catalog if catalog is not None else series_catalog(titles, links, ratings)
+    summary = (summary if summary is not None
+               else series_summary(titles, links, ratings, catalog=catalog))
     episodes = (_rated_rows(ratings, catalog, None, None).groupBy("series")
                 .agg(F.avg("rating").alias("episode_mean"),
                      F.count(F.lit(1)).alias("n_episodes")))
@@ -241,11 +244,11 @@ def series_vs_episode_rating(titles: DataFrame, links: DataFrame, ratings: DataF
                     (F.col("episode_mean") - F.col("series_rating")).alias("gap")))
 
 
-def episode_count_reconciliation(titles: DataFrame, links: DataFrame,
-                                 ratings: DataFrame) -> DataFrame:
+def episode_count_reconciliation(titles: DataFrame, links: DataFrame, ratings: DataFrame,
+                                 summary: DataFrame | None = None) -> DataFrame:
     """Per catalogue series and season, linked episodes beside rated episodes."""
-    catalog = series_catalog(titles, links, ratings)
-    ids = series_summary(titles, links, ratings, catalog=catalog).select("series", "tconst")
+    summary = summary if summary is not None else series_summary(titles, links, ratings)
+    ids = summary.select("series", "tconst")
     linked = (links.where(F.col("episodeTconst").isNotNull())
               .join(ids.select(F.col("tconst").alias("parentTconst")), "parentTconst", "left_semi")
               .groupBy("parentTconst", F.col("seasonNumber").alias("season"))
@@ -296,59 +299,60 @@ def title_episodes(titles: DataFrame, links: DataFrame) -> DataFrame:
 # -- jobs over a delivery folder -------------------------------------------
 def _inputs(spark: SparkSession, data_dir: str):
     cat = Catalog(spark, data_dir)
-    return cat.titles(), cat.links(), cat.ratings()
+    return cat, cat.titles(), cat.links(), cat.ratings()
 
 
 def run_series_with_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, _ = _inputs(spark, data_dir)
+    _, titles, links, _ = _inputs(spark, data_dir)
     return series_with_episodes(titles, links)
 
 
 def run_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_catalog(*_inputs(spark, data_dir))
+    return Catalog(spark, data_dir).series_catalog()
 
 
 def run_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_summary(*_inputs(spark, data_dir))
+    return Catalog(spark, data_dir).series_summary()
 
 
 def run_episodes_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episodes_per_season(*_inputs(spark, data_dir))
+    cat, titles, links, ratings = _inputs(spark, data_dir)
+    return episodes_per_season(titles, links, ratings, summary=cat.series_summary())
 
 
 def run_season_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, ratings = _inputs(spark, data_dir)
-    return season_options(ratings, series_catalog(titles, links, ratings))
+    cat = Catalog(spark, data_dir)
+    return season_options(cat.ratings(), cat.series_catalog())
 
 
 def run_rated_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, ratings = _inputs(spark, data_dir)
-    return rated_episodes(ratings, series_catalog(titles, links, ratings))
+    cat = Catalog(spark, data_dir)
+    return rated_episodes(cat.ratings(), cat.series_catalog())
 
 
 def run_episode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, ratings = _inputs(spark, data_dir)
-    return episode_segments(ratings, series_catalog(titles, links, ratings))
+    cat = Catalog(spark, data_dir)
+    return episode_segments(cat.ratings(), cat.series_catalog())
 
 
 def run_best_episode_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, ratings = _inputs(spark, data_dir)
-    return best_episode_per_season(ratings, series_catalog(titles, links, ratings))
+    cat = Catalog(spark, data_dir)
+    return best_episode_per_season(cat.ratings(), cat.series_catalog())
 
 
 def run_season_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, ratings = _inputs(spark, data_dir)
-    return season_category_counts(ratings, series_catalog(titles, links, ratings))
+    cat = Catalog(spark, data_dir)
+    return season_category_counts(cat.ratings(), cat.series_catalog())
 
 
 def run_biggest_rating_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, ratings = _inputs(spark, data_dir)
-    return biggest_rating_swings(ratings, series_catalog(titles, links, ratings))
+    cat = Catalog(spark, data_dir)
+    return biggest_rating_swings(cat.ratings(), cat.series_catalog())
 
 
 def run_season_to_season_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, ratings = _inputs(spark, data_dir)
-    return season_to_season_change(ratings, series_catalog(titles, links, ratings))
+    cat = Catalog(spark, data_dir)
+    return season_to_season_change(cat.ratings(), cat.series_catalog())
 
 
 def run_season_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,11 +360,14 @@ def run_season_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_series_vs_episode_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_vs_episode_rating(*_inputs(spark, data_dir))
+    cat, titles, links, ratings = _inputs(spark, data_dir)
+    return series_vs_episode_rating(titles, links, ratings, catalog=cat.series_catalog(),
+                                    summary=cat.series_summary())
 
 
 def run_episode_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episode_count_reconciliation(*_inputs(spark, data_dir))
+    cat, titles, links, ratings = _inputs(spark, data_dir)
+    return episode_count_reconciliation(titles, links, ratings, summary=cat.series_summary())
 
 
 def run_approx_episode_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,5 +375,5 @@ def run_approx_episode_rating_median(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_title_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles, links, _ = _inputs(spark, data_dir)
+    _, titles, links, _ = _inputs(spark, data_dir)
     return title_episodes(titles, links)

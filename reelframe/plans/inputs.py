@@ -58,40 +58,59 @@ class Catalog:
         return read_feed(self.spark, self.paths["rating_updates"])
 
     # -- cleaned tables ---------------------------------------------------
-    def _store(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+    _SOURCES = {"titles": ["titles"], "title_quarantine": ["titles"],
+                "links": ["episode_links"], "link_quarantine": ["episode_links"],
+                "ratings": ["episode_ratings"], "feed": ["rating_updates"],
+                "series_catalog": ["titles", "episode_links", "episode_ratings"],
+                "series_summary": ["titles", "episode_links", "episode_ratings"]}
+
+    def _store(self, name: str, build, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Build a table once per delivery (written and read back) and keep it."""
         if name in self._cache:
             return self._cache[name]
+        df = build()
         if self.materialize_clean:
-            source = {"titles": "titles", "title_quarantine": "titles",
-                      "links": "episode_links", "link_quarantine": "episode_links",
-                      "ratings": "episode_ratings", "feed": "rating_updates"}[name]
-            key = fingerprint(self.spark, self.paths[source], name, "v1")
+            paths = [p for source in self._SOURCES[name] for p in self.paths[source]]
+            key = fingerprint(self.spark, paths, name, "v1")
             df = materialize(df, work_dir(self.spark, "clean", f"{name}-{key}"), partition_by)
         self._cache[name] = df
         return df
 
     def titles(self) -> DataFrame:
         """Clean titles, written once partitioned by ``titleType``."""
-        return self._store("titles", clean_titles(self.raw_titles()), ["titleType"])
+        return self._store("titles", lambda: clean_titles(self.raw_titles()), ["titleType"])
 
     def title_quarantine(self) -> DataFrame:
-        return self._store("title_quarantine", title_drop_reason(self.raw_titles()))
+        return self._store("title_quarantine", lambda: title_drop_reason(self.raw_titles()))
 
     def links(self) -> DataFrame:
         """Clean episode links, written once."""
-        return self._store("links", clean_episode_links(self.raw_links()))
+        return self._store("links", lambda: clean_episode_links(self.raw_links()))
 
     def link_quarantine(self) -> DataFrame:
-        return self._store("link_quarantine", link_drop_reason(self.raw_links()))
+        return self._store("link_quarantine", lambda: link_drop_reason(self.raw_links()))
 
     def ratings(self) -> DataFrame:
         """Typed episode ratings (no row dropped), written once."""
-        return self._store("ratings", type_episode_ratings(self.raw_ratings()))
+        return self._store("ratings", lambda: type_episode_ratings(self.raw_ratings()))
 
     def feed(self) -> DataFrame:
         """The refresh feed with redelivered copies removed, written once."""
-        deduped = self.raw_feed().dropDuplicates(["update_id"])
-        return self._store("feed", deduped)
+        return self._store("feed", lambda: self.raw_feed().dropDuplicates(["update_id"]))
+
+    # -- derived tables shared by the episode queries --------------------------
+    def series_catalog(self) -> DataFrame:
+        """Catalogue series names (small), built once per delivery."""
+        from reelframe.plans.episodes_page import series_catalog
+        return self._store("series_catalog",
+                           lambda: series_catalog(self.titles(), self.links(), self.ratings()))
+
+    def series_summary(self) -> DataFrame:
+        """Each catalogue name's resolved series and own rating, built once per delivery."""
+        from reelframe.plans.episodes_page import series_summary
+        return self._store("series_summary",
+                           lambda: series_summary(self.titles(), self.links(), self.ratings(),
+                                                  catalog=self.series_catalog()))
 
 
 __all__ = ["Catalog"]

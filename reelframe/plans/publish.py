@@ -65,8 +65,7 @@ def publish_trends_page(cat: Catalog, out_dir: str) -> DataFrame:
 
 def publish_episodes_page(cat: Catalog, out_dir: str) -> DataFrame:
     titles, links, ratings = cat.titles(), cat.links(), cat.ratings()
-    catalog = episodes_page.series_catalog(titles, links, ratings)
-    summary = episodes_page.series_summary(titles, links, ratings, catalog=catalog)
+    catalog, summary = cat.series_catalog(), cat.series_summary()
     return publish_tables([
         ("series_catalog", catalog, ["series"]),
         ("series_summary", summary, ["series"]),

@@ -38,9 +38,15 @@ def _validate(genres: Sequence[str] | None) -> None:
 
 
 def _genre_pairs(titles: DataFrame, title_type: str | None,
-                 genres: Sequence[str] | None) -> DataFrame:
-    """(title row, chosen genre) pairs: explicit genres, or the type's defaults."""
+                 genres: Sequence[str] | None, row_filter=None) -> DataFrame:
+    """(title row, chosen genre) pairs: explicit genres, or the type's defaults.
+
+    ``row_filter`` narrows the rows that give pairs; the default genres are
+    still those of every row of the type.
+    """
     chosen = _chosen_type(titles, title_type)
+    if row_filter is not None:
+        chosen = chosen.where(row_filter)
     if genres is not None:
         wanted = F.array(*[F.lit(g) for g in genres])
         # Keep only rows holding a chosen genre before exploding them.
@@ -80,7 +86,7 @@ def vote_weighted_genre_trend(titles: DataFrame, title_type: str | None = None,
                               min_count: int = 10) -> DataFrame:
     """Vote-weighted and plain mean rating per (year, chosen genre)."""
     _validate(genres)
-    pairs = _genre_pairs(titles.where(F.col("numVotes") > 0), title_type, genres)
+    pairs = _genre_pairs(titles, title_type, genres, row_filter=F.col("numVotes") > 0)
     return (pairs.groupBy(F.col("startYear").alias("year"), "genre")
             .agg((F.sum(F.col("averageRating") * F.col("numVotes")) / F.sum("numVotes"))
                  .alias("weighted_rating"),
