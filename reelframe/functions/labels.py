@@ -66,6 +66,19 @@ def type_label(title_type, labels: dict | None = None) -> Column:
     return t if expr is None else expr.otherwise(t)
 
 
+def type_of_label(label, labels: dict | None = None, all_label: str = ALL_LABEL) -> Column:
+    """A display label back to its title type; the 'all' label gives null.
+
+    Labels that are not display labels are type texts already and pass through.
+    """
+    labels = TYPE_LABELS if labels is None else labels
+    lab = _col(label)
+    expr = F.when(lab == F.lit(all_label), F.lit(None).cast("string"))
+    for code, text in labels.items():
+        expr = expr.when(lab == F.lit(text), F.lit(code))
+    return expr.otherwise(lab)
+
+
 def rating_category(rating, high: str = CATEGORY_HIGH, normal: str = CATEGORY_NORMAL,
                     low: str = CATEGORY_LOW) -> Column:
     """'Alto' from 7.0, 'Normal' from 4.0 to 6.9, otherwise 'Bajo' (6.95 is low)."""
@@ -91,5 +104,5 @@ def thousands(value, missing: str = "unknown") -> Column:
 
 
 __all__ = ["TYPE_LABELS", "ALL_LABEL", "CATEGORY_HIGH", "CATEGORY_NORMAL", "CATEGORY_LOW",
-           "PREFERRED_SERIES", "rating_bands", "parse_band", "band_of", "type_label",
+           "PREFERRED_SERIES", "rating_bands", "parse_band", "band_of", "type_label", "type_of_label",
            "rating_category", "one_decimal", "thousands"]

@@ -2,11 +2,12 @@
 
 from reelframe.operators.histogram import histogram, nice_widths
 from reelframe.operators.ranking import (
-    best_by_key, first_by_key, first_n_flag, share_of_total, top_k, top_k_per_group,
+    best_by_key, first_by_key, first_n_flag, order_by_total, share_of_total, top_k,
+    top_k_per_group,
 )
 from reelframe.operators.sequence import ordered_sequence
 from reelframe.operators.sketches import distinct_count_exact_when_small
 
 __all__ = ["histogram", "nice_widths", "best_by_key", "first_by_key", "first_n_flag",
-           "share_of_total", "top_k", "top_k_per_group", "ordered_sequence",
+           "order_by_total", "share_of_total", "top_k", "top_k_per_group", "ordered_sequence",
            "distinct_count_exact_when_small"]

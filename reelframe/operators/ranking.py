@@ -60,6 +60,19 @@ def share_of_total(df: DataFrame, count_col: str, within: Sequence[str] = (),
     return df.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(w))
 
 
+def order_by_total(df: DataFrame, label: str, value: str, total_col: str = "total",
+                   position_col: str = "position") -> DataFrame:
+    """Labels ordered by the sum of ``value`` over their rows, smallest total first.
+
+    This is the stacked view of a bar chart: rows sharing a label (titles
+    with the same name) add up into one bar.  The aggregate combines inside
+    each task; the ordering runs over one row per label.
+    """
+    totals = df.groupBy(label).agg(F.sum(value).alias(total_col))
+    w = Window.orderBy(F.col(total_col).asc(), F.col(label).asc())
+    return totals.withColumn(position_col, F.row_number().over(w) - 1)
+
+
 def first_n_flag(df: DataFrame, col: str, n: int, flag_col: str = "is_default") -> DataFrame:
     """Flag the first ``n`` values of a small, distinct column in code-point order."""
     w = Window.orderBy(F.col(col).asc())
@@ -67,4 +80,4 @@ def first_n_flag(df: DataFrame, col: str, n: int, flag_col: str = "is_default")
 
 
 __all__ = ["top_k", "top_k_per_group", "first_by_key", "best_by_key", "share_of_total",
-           "first_n_flag"]
+           "order_by_total", "first_n_flag"]
