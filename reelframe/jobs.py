@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "genre_share": ratings_page.run_genre_share,
     "genre_share_all_bands": ratings_page.run_genre_share_all_bands,
     "rating_band_counts": ratings_page.run_rating_band_counts,
+    "genre_share_by_type": ratings_page.run_genre_share_by_type,
     "top_titles": ratings_page.run_top_titles,
     "top_titles_by_type": ratings_page.run_top_titles_by_type,
     "top_titles_per_year": ratings_page.run_top_titles_per_year,
@@ -74,6 +75,8 @@ JOBS: dict[str, Job] = {
     "series_vs_episode_rating": episodes_page.run_series_vs_episode_rating,
     "episode_count_reconciliation": episodes_page.run_episode_count_reconciliation,
     "approx_episode_rating_median": episodes_page.run_approx_episode_rating_median,
+    "series_rating_trend": episodes_page.run_series_rating_trend,
+    "season_premiere_finale": episodes_page.run_season_premiere_finale,
     # series consistency checks
     "series_structure": series_checks.run_series_structure,
     "shared_series_names": series_checks.run_shared_series_names,

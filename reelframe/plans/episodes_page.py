@@ -268,6 +268,46 @@ def episode_count_reconciliation(titles: DataFrame, links: DataFrame, ratings: D
             .where((F.col("n_linked") > 0) | (F.col("n_rated") > 0)))
 
 
+def series_rating_trend(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Least-squares slope of episode rating over episode order, per catalogue series.
+
+    Episodes are ordered by season, then as ``rated_episodes`` orders them;
+    ``slope`` is the rating change per episode (null with fewer than two).
+    The fit needs only sums per series, which combine inside each task.
+    """
+    rows = _rated_rows(ratings, catalog, None, None)
+    seq = ordered_sequence(rows, ["series"], [F.col("season").asc(), *_episode_order()])
+    x, y = F.col("position").cast("double"), F.col("rating")
+    sums = seq.groupBy("series").agg(
+        F.count(F.lit(1)).alias("n_episodes"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
+        F.min_by("rating", "position").alias("first_rating"),
+        F.max_by("rating", "position").alias("last_rating"))
+    n = F.col("n_episodes")
+    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when((n >= 2) & (denom != 0),
+                   (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
+    return sums.select("series", "n_episodes", (F.col("sy") / n).alias("mean_rating"),
+                       slope.alias("slope"), "first_rating", "last_rating")
+
+
+def season_premiere_finale(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """First and last rated episode of every catalogue season and the rating change."""
+    rows = _rated_rows(ratings, catalog, None, None)
+    order = F.struct(F.col("episode"), F.col("rating"),
+                     F.coalesce(F.col("votes"), F.lit(2**62)).alias("v"))
+    ends = rows.groupBy("series", "season").agg(
+        F.min_by(F.struct("episode", "rating"), order).alias("p"),
+        F.max_by(F.struct("episode", "rating"), order).alias("f"),
+        F.count(F.lit(1)).alias("n_episodes"))
+    return ends.select("series", "season", "n_episodes",
+                       F.col("p.episode").alias("premiere_episode"),
+                       F.col("p.rating").alias("premiere_rating"),
+                       F.col("f.episode").alias("finale_episode"),
+                       F.col("f.rating").alias("finale_rating"),
+                       (F.col("f.rating") - F.col("p.rating")).alias("change"))
+
+
 def approx_episode_rating_median(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median episode rating per series name (rank error <= n / accuracy)."""
     rows = ratings.where(F.col("episode_averageRating").isNotNull())
@@ -370,6 +410,16 @@ def run_episode_count_reconciliation(spark: SparkSession, data_dir: str) -> Data
     return episode_count_reconciliation(titles, links, ratings, summary=cat.series_summary())
 
 
+def run_series_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = Catalog(spark, data_dir)
+    return series_rating_trend(cat.ratings(), cat.series_catalog())
+
+
+def run_season_premiere_finale(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = Catalog(spark, data_dir)
+    return season_premiere_finale(cat.ratings(), cat.series_catalog())
+
+
 def run_approx_episode_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_episode_rating_median(Catalog(spark, data_dir).ratings())
 

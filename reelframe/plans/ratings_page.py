@@ -129,6 +129,21 @@ def genre_share_all_bands(titles: DataFrame, genres: Sequence[str] | None = None
     return share_of_total(counts, "n_titles", ["band"]).select("band", "genre", "n_titles", "share")
 
 
+def genre_share_by_type(titles: DataFrame, band: str = DEFAULT_BAND,
+                        genres: Sequence[str] | None = None) -> DataFrame:
+    """``genre_share`` within one band for every title type at once; shares sum to 1 per type."""
+    _validate_count(genres, 3, 5)
+    pairs = _pieces(_in_band(titles.where(F.col("titleType").isNotNull()), band))
+    if genres is not None:
+        chosen = pairs.where(F.col("genre").isin(list(genres)))
+    else:
+        chosen = pairs.join(F.broadcast(_default_genres(titles, band)), "genre", "left_semi")
+    counts = (chosen.groupBy(F.col("titleType").alias("title_type"), "genre")
+              .agg(F.count(F.lit(1)).alias("n_titles")))
+    return share_of_total(counts, "n_titles", ["title_type"]).select(
+        "title_type", "genre", "n_titles", "share")
+
+
 def rating_band_counts(titles: DataFrame) -> DataFrame:
     """Titles per rating band (or 'none') and title type."""
     return (titles.select(F.coalesce(band_of(F.col("averageRating")), F.lit("none")).alias("band"),
@@ -239,6 +254,10 @@ def run_genre_share_all_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_share_all_bands(Catalog(spark, data_dir).titles())
 
 
+def run_genre_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_share_by_type(Catalog(spark, data_dir).titles())
+
+
 def run_rating_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_band_counts(Catalog(spark, data_dir).titles())
 

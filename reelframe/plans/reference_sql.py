@@ -579,7 +579,35 @@ SELECT d.tconst, d.titleType, d.primaryTitle, d.startYear, d.runtimeMinutes, d.g
 FROM dedup_titles d LEFT JOIN latest l USING (tconst)""")
 
 
+GENRE_SHARE_BY_TYPE_SQL = _with(["clean_titles", "band_pairs", "band_defaults"], """
+SELECT title_type, genre, count(*) AS n_titles,
+       count(*) / sum(count(*)) OVER (PARTITION BY title_type) AS share
+FROM (SELECT titleType AS title_type, unnest(string_split(genres, ',')) AS genre
+      FROM clean_titles
+      WHERE titleType IS NOT NULL AND averageRating >= 7.1 AND averageRating <= 8.0)
+WHERE genre IN (SELECT genre FROM band_defaults)
+GROUP BY ALL""")
+
+SEASON_PREMIERE_FINALE_SQL = _with(["rated_pos"], """
+SELECT series, season, count(*) AS n_episodes,
+       arg_min(episode, p) AS premiere_episode, arg_min(rating, p) AS premiere_rating,
+       arg_max(episode, p) AS finale_episode, arg_max(rating, p) AS finale_rating,
+       arg_max(rating, p) - arg_min(rating, p) AS change
+FROM (SELECT series, season, episode, rating, position AS p FROM rated_pos)
+GROUP BY series, season""")
+
+SERIES_RATING_TREND_SQL = _with(["rated"], """
+SELECT series, count(*) AS n_episodes, avg(rating) AS mean_rating, regr_slope(rating, pos) AS slope,
+       arg_min(rating, pos) AS first_rating, arg_max(rating, pos) AS last_rating
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY series
+                     ORDER BY season, episode, rating, votes NULLS LAST) - 1 AS DOUBLE) AS pos
+      FROM rated)
+GROUP BY series""")
+
 REFERENCE_SQL = {
+    "series_rating_trend": SERIES_RATING_TREND_SQL,
+    "genre_share_by_type": GENRE_SHARE_BY_TYPE_SQL,
+    "season_premiere_finale": SEASON_PREMIERE_FINALE_SQL,
     "load_titles": LOAD_TITLES_SQL,
     "load_episode_links": LOAD_EPISODE_LINKS_SQL,
     "load_episode_ratings": LOAD_EPISODE_RATINGS_SQL,

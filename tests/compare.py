@@ -26,7 +26,10 @@ def _norm(value, digits: int = 9):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return float(f"{value:.{digits}g}")
+        # Compare to nine decimals and nine significant digits, so that sums
+        # added up in a different order (and a zero that comes out as 1e-16)
+        # still compare equal.
+        return float(f"{round(value, digits):.{digits}g}")
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo else value
     if isinstance(value, dt.datetime):
