@@ -22,7 +22,8 @@ from reelframe.operators.sequence import ordered_sequence
 from reelframe.plans.inputs import Catalog
 from reelframe.plans.quality import dedupe_titles
 
-MAX_GENRES = 4096
+# Largest genre vocabulary the ridge fit accepts; its statistics grow with the square.
+MAX_GENRES = 1024
 
 
 # -- genre effects -----------------------------------------------------------

@@ -586,7 +586,7 @@ FROM (SELECT titleType AS title_type, unnest(string_split(genres, ',')) AS genre
       FROM clean_titles
       WHERE titleType IS NOT NULL AND averageRating >= 7.1 AND averageRating <= 8.0)
 WHERE genre IN (SELECT genre FROM band_defaults)
-GROUP BY ALL""")
+GROUP BY title_type, genre""")
 
 SEASON_PREMIERE_FINALE_SQL = _with(["rated_pos"], """
 SELECT series, season, count(*) AS n_episodes,

@@ -6,15 +6,14 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job of the package relies on: UTC time, adaptive execution
-# (runtime coalescing, skew-join splitting, broadcast conversion from measured
-# sizes) and partition values kept as text when a partitioned table is read back.
+# Settings every job of the package relies on: UTC time (days and hours of
+# timestamps are UTC days and hours) and adaptive execution (runtime
+# coalescing, skew-join splitting, broadcast conversion from measured sizes).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

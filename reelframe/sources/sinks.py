@@ -73,8 +73,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read a written table; with ``schema``, partition values keep its types."""
     reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
     df = reader.load(path)
@@ -92,14 +95,14 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     where ``df`` had them.
     """
     spark = df.sparkSession
-    columns = df.columns
+    columns, schema = df.columns, df.schema
     if not path_exists(spark, f"{path}/_SUCCESS"):
         staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
         write_table(df, staging, partition_by, mode="errorifexists")
         if not _rename(spark, staging, path):
             # Another writer finished first; its table holds the same rows.
             remove_own(spark, staging)
-    return read_table(spark, path, columns)
+    return read_table(spark, path, columns, schema=schema)
 
 
 __all__ = ["path_exists", "fingerprint", "write_table", "read_table", "materialize",

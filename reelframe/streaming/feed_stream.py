@@ -30,7 +30,7 @@ from reelframe.session import work_dir
 from reelframe.sources.readers import FEED_SCHEMA
 from reelframe.sources.sinks import fingerprint, path_exists, remove_own
 
-OUTPUT_BUCKETS = 64
+OUTPUT_BUCKETS = 256
 DEDUPE_HORIZON = "1 day"
 ALLOWED_LATENESS = "1 hour"
 LATEST_SCHEMA = ("tconst string, rating double, votes bigint, last_observed_at timestamp, "
@@ -98,7 +98,12 @@ def stream_latest_ratings(spark: SparkSession, feed_dir: str, table_dir: str, ch
     staging_root = f"{checkpoint}/staging"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table_dir, staging_root)
+        # The batch is read twice (its buckets, then its rows); keep it once.
+        batch.persist()
+        try:
+            upsert_batch(batch, table_dir, staging_root)
+        finally:
+            batch.unpersist()
 
     query = (state.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{checkpoint}/state")
