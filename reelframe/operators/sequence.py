@@ -8,6 +8,12 @@ and takes the previous row inside each partition, then repairs the first row
 of each partition from a small table holding one boundary row per partition.
 That table has at most ``num_partitions`` rows, a bound fixed by the caller,
 so it is broadcast.
+
+The range-partitioned rows are checkpointed to the shared checkpoint folder
+with their partition number.  Both the row pass and the boundary pass read
+that one materialised assignment; two independent range exchanges could
+sample different bounds and disagree.  The checkpoint also cuts the lineage,
+so a lost executor recomputes from the written rows.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.session import checkpoint_dir
+
 _PART = "_seq_part"
 _LPOS = "_seq_lpos"
 
@@ -35,8 +43,10 @@ def ordered_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_sort = [F.col(k).asc() for k in keys]
+    checkpoint_dir(spark)
     ranged = (df.repartitionByRange(n, *key_sort, *order)
-              .withColumn(_PART, F.spark_partition_id()))
+              .withColumn(_PART, F.spark_partition_id())
+              .checkpoint(eager=True))
 
     local_w = Window.partitionBy(_PART, *keys).orderBy(*order)
     local = ranged.withColumn(_LPOS, F.row_number().over(local_w) - 1)

@@ -140,13 +140,26 @@ def _episode_order():
     return [F.col("episode").asc(), F.col("rating").asc(), F.col("votes").asc_nulls_last()]
 
 
-def _sequenced(ratings: DataFrame, catalog: DataFrame, series: str | None,
-               season: int | None) -> DataFrame:
+def episode_sequence(ratings: DataFrame, catalog: DataFrame, series: str | None = None,
+                     season: int | None = None) -> DataFrame:
+    """Rated catalogue episodes with their position in the season and the previous episode.
+
+    Columns: series, season, episode, rating, votes, position, prev_episode,
+    prev_rating.  ``rated_episodes``, ``episode_segments`` and
+    ``biggest_rating_swings`` all derive from it, so a job can build it once.
+    """
     rows = _rated_rows(ratings, catalog, series, season)
     return ordered_sequence(rows, ["series", "season"], _episode_order(),
                             carry=["episode", "rating"])
 
 
+def _sequenced(ratings: DataFrame, catalog: DataFrame, series: str | None,
+               season: int | None, sequenced: DataFrame | None = None) -> DataFrame:
+    if sequenced is None:
+        return episode_sequence(ratings, catalog, series, season)
+    return _narrow(_narrow(sequenced, "series", series), "season", season)
+
+
 def _describe(df: DataFrame) -> DataFrame:
     description = F.concat(F.lit("Episode "), F.col("episode").cast("string"), F.lit(": "),
                            one_decimal(F.col("rating")), F.lit(" ("), F.col("category"),
@@ -155,18 +168,18 @@ def _describe(df: DataFrame) -> DataFrame:
 
 
 def rated_episodes(ratings: DataFrame, catalog: DataFrame, series: str | None = None,
-                   season: int | None = None) -> DataFrame:
+                   season: int | None = None, sequenced: DataFrame | None = None) -> DataFrame:
     """Rated episodes of each catalogue series and season, in order, with text."""
-    seq = _sequenced(ratings, catalog, series, season)
+    seq = _sequenced(ratings, catalog, series, season, sequenced)
     out = seq.withColumn("category", rating_category(F.col("rating")))
     return _describe(out).select("series", "season", "episode", "position", "rating", "votes",
                                  "category", "description")
 
 
 def episode_segments(ratings: DataFrame, catalog: DataFrame, series: str | None = None,
-                     season: int | None = None) -> DataFrame:
+                     season: int | None = None, sequenced: DataFrame | None = None) -> DataFrame:
     """Consecutive episode pairs per season; a pair takes the later category."""
-    seq = _sequenced(ratings, catalog, series, season)
+    seq = _sequenced(ratings, catalog, series, season, sequenced)
     return (seq.where(F.col("position") >= 1)
             .select("series", "season", F.col("position").alias("to_position"),
                     F.col("prev_episode").alias("from_episode"),
@@ -189,9 +202,10 @@ def season_category_counts(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_episodes")))
 
 
-def biggest_rating_swings(ratings: DataFrame, catalog: DataFrame, k: int = 100) -> DataFrame:
+def biggest_rating_swings(ratings: DataFrame, catalog: DataFrame, k: int = 100,
+                          sequenced: DataFrame | None = None) -> DataFrame:
     """The ``k`` largest rating jumps between consecutive episodes."""
-    seg = episode_segments(ratings, catalog).withColumn(
+    seg = episode_segments(ratings, catalog, sequenced=sequenced).withColumn(
         "delta", F.col("to_rating") - F.col("from_rating"))
     order = [F.abs(F.col("delta")).desc(), F.col("series").asc(), F.col("season").asc(),
              F.col("to_position").asc()]
@@ -367,12 +381,13 @@ def run_season_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rated_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    return rated_episodes(cat.ratings(), cat.series_catalog())
+    return rated_episodes(cat.ratings(), cat.series_catalog(), sequenced=cat.episode_sequence())
 
 
 def run_episode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    return episode_segments(cat.ratings(), cat.series_catalog())
+    return episode_segments(cat.ratings(), cat.series_catalog(),
+                            sequenced=cat.episode_sequence())
 
 
 def run_best_episode_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +402,8 @@ def run_season_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_biggest_rating_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    return biggest_rating_swings(cat.ratings(), cat.series_catalog())
+    return biggest_rating_swings(cat.ratings(), cat.series_catalog(),
+                                 sequenced=cat.episode_sequence())
 
 
 def run_season_to_season_change(spark: SparkSession, data_dir: str) -> DataFrame:

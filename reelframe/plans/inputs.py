@@ -62,7 +62,8 @@ class Catalog:
                 "links": ["episode_links"], "link_quarantine": ["episode_links"],
                 "ratings": ["episode_ratings"], "feed": ["rating_updates"],
                 "series_catalog": ["titles", "episode_links", "episode_ratings"],
-                "series_summary": ["titles", "episode_links", "episode_ratings"]}
+                "series_summary": ["titles", "episode_links", "episode_ratings"],
+                "episode_sequence": ["titles", "episode_links", "episode_ratings"]}
 
     def _store(self, name: str, build, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Build a table once per delivery (written and read back) and keep it."""
@@ -105,6 +106,12 @@ class Catalog:
         return self._store("series_catalog",
                            lambda: series_catalog(self.titles(), self.links(), self.ratings()))
 
+    def episode_sequence(self) -> DataFrame:
+        """Rated catalogue episodes in season order with their previous episode, built once."""
+        from reelframe.plans.episodes_page import episode_sequence
+        return self._store("episode_sequence",
+                           lambda: episode_sequence(self.ratings(), self.series_catalog()))
+
     def series_summary(self) -> DataFrame:
         """Each catalogue name's resolved series and own rating, built once per delivery."""
         from reelframe.plans.episodes_page import series_summary

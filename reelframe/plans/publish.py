@@ -2,28 +2,29 @@
 
 Each job cleans its inputs once (through ``Catalog``), writes every chart
 table under one output folder and returns one row per table: its name and
-the rows read back from the written files.  The counts are read from the
-files, so they also check that the writes completed.
+the number of rows written.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.plans import episodes_page, ratings_page, trends_page
 from reelframe.plans.inputs import Catalog
 from reelframe.session import work_dir
-from reelframe.sources.sinks import read_table, write_table
+from reelframe.sources.sinks import write_table
 
 
 def publish_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str] | None]],
                    out_dir: str) -> DataFrame:
-    """Write ``(name, df, partition_by)`` tables under ``out_dir``; return their row counts."""
+    """Write ``(name, df, partition_by)`` tables under ``out_dir``; return their row counts.
+
+    Rows are counted while they are written (a Spark ``Observation``), so no
+    second pass over the data or the written files is needed.
+    """
     spark = tables[0][1].sparkSession
     counts = []
     for name, df, partition_by in tables:
@@ -35,10 +36,10 @@ def publish_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str] | None]]
             # a huge share of the rows is still split over several tasks.
             rest = [c for c in df.columns if c not in partition_by]
             df = df.repartitionByRange(*[F.col(c) for c in [*partition_by, *rest[:2]]])
-        write_table(df, path, partition_by)
-        counts.append(read_table(spark, path).agg(F.count(F.lit(1)).alias("n_rows"))
-                      .select(F.lit(name).alias("output"), "n_rows"))
-    return reduce(DataFrame.unionByName, counts)
+        observed = Observation(f"written_{name}")
+        write_table(df.observe(observed, F.count(F.lit(1)).alias("n_rows")), path, partition_by)
+        counts.append((name, int(observed.get["n_rows"])))
+    return spark.createDataFrame(counts, "output string, n_rows bigint")
 
 
 def _out_dir(spark: SparkSession, page: str, out_dir: str | None) -> str:
@@ -71,8 +72,12 @@ def publish_episodes_page(cat: Catalog, out_dir: str) -> DataFrame:
         ("series_summary", summary, ["series"]),
         ("episodes_per_season",
          episodes_page.episodes_per_season(titles, links, ratings, summary=summary), ["series"]),
-        ("rated_episodes", episodes_page.rated_episodes(ratings, catalog), ["series"]),
-        ("episode_segments", episodes_page.episode_segments(ratings, catalog), ["series"]),
+        ("rated_episodes",
+         episodes_page.rated_episodes(ratings, catalog, sequenced=cat.episode_sequence()),
+         ["series"]),
+        ("episode_segments",
+         episodes_page.episode_segments(ratings, catalog, sequenced=cat.episode_sequence()),
+         ["series"]),
     ], out_dir)
 
 

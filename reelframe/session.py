@@ -54,22 +54,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the setting must name a shared folder (HDFS, object store);
     it is read from the session and never replaced.  Only a local-mode session
     without the setting gets a fresh private folder, so tests and single-machine
-    runs work without configuration.
+    runs work without configuration.  The folder is also made the context's
+    checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if value:
-        return value.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors "
-            "(for example an HDFS or object-store path)")
-    value = tempfile.mkdtemp(prefix="reelframe-")
-    spark.sparkContext.setCheckpointDir(value)
-    spark.conf.set("spark.checkpoint.dir", value)
-    return spark.sparkContext.getCheckpointDir() or value
+        if not (sc.master or "").startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; name a folder shared by all executors "
+                "(for example an HDFS or object-store path)")
+        value = tempfile.mkdtemp(prefix="reelframe-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
+    return value.rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

@@ -41,6 +41,19 @@ def test_ordered_sequence_matches_window(spark, parts):
     assert _sorted(got.select(*cols).collect()) == _sorted(want.select(*cols).collect())
 
 
+def test_ordered_sequence_with_payload_columns(spark):
+    # Columns used by neither the order nor the carried values still come out right.
+    rows = [(g, s, e, v, i, f"p{i}") for g, s, e, v, i in _skewed_rows(800, seed=3)]
+    df = spark.createDataFrame(rows, "g string, s int, e int, v int, id long, payload string")
+    order = [F.col("e").asc(), F.col("id").asc()]
+    got = ordered_sequence(df, ["g"], order, carry=["payload"], num_partitions=9)
+    w = Window.partitionBy("g").orderBy(*order)
+    want = (df.withColumn("position", F.row_number().over(w) - 1)
+            .withColumn("prev_payload", F.lag("payload").over(w)))
+    cols = ["g", "id", "payload", "position", "prev_payload"]
+    assert _sorted(got.select(*cols).collect()) == _sorted(want.select(*cols).collect())
+
+
 def test_ordered_sequence_splits_hot_group_over_partitions(spark):
     df = spark.createDataFrame(_skewed_rows(), "g string, s int, e int, v int, id long")
     order = [F.col("e").asc(), F.col("id").asc()]
