@@ -26,6 +26,10 @@ from reelframe.sources.readers import (
 from reelframe.sources.sinks import fingerprint, materialize
 
 
+# Read-back cleaned tables, per (session, table folder).
+_READ_BACK: dict[tuple[int, str], DataFrame] = {}
+
+
 class Catalog:
     """Raw and cleaned tables of one delivery."""
 
@@ -66,14 +70,25 @@ class Catalog:
                 "episode_sequence": ["titles", "episode_links", "episode_ratings"]}
 
     def _store(self, name: str, build, partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Build a table once per delivery (written and read back) and keep it."""
+        """Build a table once per delivery (written and read back) and keep it.
+
+        Read-back tables are kept per session, keyed by their folder (which
+        carries the input fingerprint), so later jobs in the same session skip
+        listing and reading the table's footers again.
+        """
         if name in self._cache:
             return self._cache[name]
-        df = build()
-        if self.materialize_clean:
+        if not self.materialize_clean:
+            df = build()
+        else:
             paths = [p for source in self._SOURCES[name] for p in self.paths[source]]
             key = fingerprint(self.spark, paths, name, "v1")
-            df = materialize(df, work_dir(self.spark, "clean", f"{name}-{key}"), partition_by)
+            path = work_dir(self.spark, "clean", f"{name}-{key}")
+            session_key = (id(self.spark), path)
+            df = _READ_BACK.get(session_key)
+            if df is None:
+                df = materialize(build(), path, partition_by)
+                _READ_BACK[session_key] = df
         self._cache[name] = df
         return df
 

@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -38,14 +40,17 @@ def build_session(app_name: str = "reelframe", master: str | None = None,
     return spark
 
 
+# The settings that are applied to an existing session as well: results
+# depend on them (UTC days and hours) or plans need them (adaptive execution).
+SESSION_CONF = ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
+                "spark.sql.adaptive.coalescePartitions.enabled",
+                "spark.sql.adaptive.skewJoin.enabled")
+
+
 def apply_session_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs rely on to an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql.") and key != "spark.sql.execution.arrow.pyspark.enabled":
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                pass
+    for key in SESSION_CONF:
+        spark.conf.set(key, DEFAULT_CONF[key])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
