@@ -69,11 +69,17 @@ def _bucket(c: str = "tconst") -> Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(OUTPUT_BUCKETS)).cast("int")
 
 
-def upsert_batch(changed: DataFrame, table_dir: str, staging_root: str) -> None:
-    """Replace the rows of ``changed`` titles in the bucketed table at ``table_dir``."""
-    spark = changed.sparkSession
-    changed = changed.withColumn("bucket", _bucket())
-    if path_exists(spark, f"{table_dir}/_SUCCESS") or path_exists(spark, table_dir):
+def upsert_batch(batch: DataFrame, table_dir: str, staging_root: str) -> None:
+    """Replace the rows of the batch's titles in the bucketed table at ``table_dir``.
+
+    The micro-batch is written once to a private staging folder, so the
+    stateful plan behind it runs once; the merge then reads that copy.
+    """
+    spark = batch.sparkSession
+    staging = f"{staging_root}/{uuid.uuid4().hex}"
+    batch.withColumn("bucket", _bucket()).write.mode("errorifexists").parquet(f"{staging}/changed")
+    changed = spark.read.schema(LATEST_SCHEMA).parquet(f"{staging}/changed")
+    if path_exists(spark, table_dir):
         touched = changed.select("bucket").distinct()
         current = (spark.read.schema(LATEST_SCHEMA).parquet(table_dir)
                    .join(touched, "bucket", "left_semi")
@@ -81,11 +87,10 @@ def upsert_batch(changed: DataFrame, table_dir: str, staging_root: str) -> None:
         merged = current.unionByName(changed)
     else:
         merged = changed
-    # Stage the merged buckets first: the table cannot be read and
-    # overwritten by the same job.
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-    (spark.read.schema(LATEST_SCHEMA).parquet(staging).write.mode("overwrite")
+    # Stage the merged buckets too: the table cannot be read and overwritten
+    # by the same job.
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{staging}/merged")
+    (spark.read.schema(LATEST_SCHEMA).parquet(f"{staging}/merged").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
     remove_own(spark, staging)
 
@@ -98,12 +103,7 @@ def stream_latest_ratings(spark: SparkSession, feed_dir: str, table_dir: str, ch
     staging_root = f"{checkpoint}/staging"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its buckets, then its rows); keep it once.
-        batch.persist()
-        try:
-            upsert_batch(batch, table_dir, staging_root)
-        finally:
-            batch.unpersist()
+        upsert_batch(batch, table_dir, staging_root)
 
     query = (state.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{checkpoint}/state")

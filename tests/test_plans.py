@@ -53,6 +53,8 @@ def test_sequence_broadcast_is_bounded_by_partitions(cat):
     titles, links, ratings = cat.titles(), cat.links(), cat.ratings()
     catalog = episodes_page.series_catalog(titles, links, ratings)
     df = episodes_page.rated_episodes(ratings, catalog)
-    plan = _optimized(df)
-    assert "RepartitionByExpression" in plan
+    plan = _plan(df)
+    # The range-partitioned rows are read back from their checkpoint, and the
+    # per-partition boundary table is the only broadcast built from them.
+    assert "_seq_part" in plan and "BroadcastHashJoin" in plan
     assert df.where(F.col("position") < 0).count() == 0
