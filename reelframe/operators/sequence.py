@@ -9,11 +9,11 @@ of each partition from a small table holding one boundary row per partition.
 That table has at most ``num_partitions`` rows, a bound fixed by the caller,
 so it is broadcast.
 
-The range-partitioned rows are checkpointed to the shared checkpoint folder
-with their partition number.  Both the row pass and the boundary pass read
-that one materialised assignment; two independent range exchanges could
-sample different bounds and disagree.  The checkpoint also cuts the lineage,
-so a lost executor recomputes from the written rows.
+The numbered rows are checkpointed to the shared checkpoint folder with
+their partition number.  Both the row pass and the boundary pass read that
+one materialised result; two independent range exchanges could sample
+different bounds and disagree.  The checkpoint also cuts the lineage, so a
+lost executor recomputes from the written rows.
 """
 
 from __future__ import annotations
@@ -43,15 +43,15 @@ def ordered_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_sort = [F.col(k).asc() for k in keys]
-    checkpoint_dir(spark)
     ranged = (df.repartitionByRange(n, *key_sort, *order)
-              .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+              .withColumn(_PART, F.spark_partition_id()))
 
     local_w = Window.partitionBy(_PART, *keys).orderBy(*order)
     local = ranged.withColumn(_LPOS, F.row_number().over(local_w) - 1)
     for c in carry:
         local = local.withColumn(f"_seq_lag_{c}", F.lag(c).over(local_w))
+    checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
 
     # One row per partition: its first key, and the last row of its last key
     # (its local position plus one is how many rows of that key it holds).

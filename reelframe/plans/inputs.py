@@ -26,8 +26,8 @@ from reelframe.sources.readers import (
 from reelframe.sources.sinks import fingerprint, materialize
 
 
-# Read-back cleaned tables, per (session, table folder).
-_READ_BACK: dict[tuple[int, str], DataFrame] = {}
+# Read-back cleaned tables, per (application, session, table folder).
+_READ_BACK: dict[tuple[str, int, str], DataFrame] = {}
 
 
 class Catalog:
@@ -84,7 +84,7 @@ class Catalog:
             paths = [p for source in self._SOURCES[name] for p in self.paths[source]]
             key = fingerprint(self.spark, paths, name, "v1")
             path = work_dir(self.spark, "clean", f"{name}-{key}")
-            session_key = (id(self.spark), path)
+            session_key = (self.spark.sparkContext.applicationId, id(self.spark), path)
             df = _READ_BACK.get(session_key)
             if df is None:
                 df = materialize(build(), path, partition_by)
