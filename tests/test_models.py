@@ -55,3 +55,21 @@ def test_clusters_cover_each_title_once(spark, sf0001):
     assert out["cluster"].nunique() <= 5
     sizes = out.groupby("cluster").size()
     assert (sizes == out.groupby("cluster")["cluster_size"].first()).all()
+
+
+def test_clusters_are_tighter_than_random_assignment(spark, sf0001):
+    titles = Catalog(spark, sf0001).titles()
+    out = models.title_genre_clusters(titles, k=5).toPandas()
+    genres = (titles.select("tconst", "genres").dropDuplicates(["tconst"]).toPandas()
+              .set_index("tconst")["genres"])
+    vocab = sorted({g for gs in genres for g in set(gs.split(","))})
+    feats = np.array([[1.0 if g in set(genres[t].split(",")) else 0.0 for g in vocab]
+                      + [r / 10.0] for t, r in zip(out["tconst"], out["rating"])])
+
+    def spread(labels):
+        return sum(((feats[labels == c] - feats[labels == c].mean(axis=0)) ** 2).sum()
+                   for c in np.unique(labels))
+
+    labels = out["cluster"].to_numpy()
+    shuffled = np.random.default_rng(0).permutation(labels)
+    assert spread(labels) < 0.8 * spread(shuffled)
