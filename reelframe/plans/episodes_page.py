@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelframe.functions.labels import (
     PREFERRED_SERIES, one_decimal, rating_category, thousands,
 )
+from reelframe.functions.stats import exact_mean
 from reelframe.operators.ranking import best_by_key, top_k
 from reelframe.operators.sequence import ordered_sequence
 from reelframe.plans.inputs import Catalog
@@ -216,7 +217,7 @@ def biggest_rating_swings(ratings: DataFrame, catalog: DataFrame, k: int = 100,
 def season_to_season_change(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mean episode rating per season and its change from the previous season."""
     per_season = (_rated_rows(ratings, catalog, None, None)
-                  .groupBy("series", "season").agg(F.avg("rating").alias("avg_rating")))
+                  .groupBy("series", "season").agg(exact_mean("rating").alias("avg_rating")))
     # After aggregation a series has one row per season, so a window per
     # series is small even for the longest-running series.
     w = Window.partitionBy("series").orderBy("season")
@@ -233,7 +234,7 @@ def season_rating_summary(ratings: DataFrame) -> DataFrame:
     return (rows.groupBy(F.col("series_primaryTitle").alias("series"),
                          F.col("seasonNumber").alias("season"))
             .agg(F.count(F.lit(1)).alias("n_episodes"),
-                 F.avg("episode_averageRating").alias("avg_rating"),
+                 exact_mean("episode_averageRating").alias("avg_rating"),
                  F.min("episode_averageRating").alias("min_rating"),
                  F.max("episode_averageRating").alias("max_rating"),
                  F.coalesce(F.sum("episode_numVotes"), F.lit(0)).cast("bigint")
@@ -248,7 +249,7 @@ def series_vs_episode_rating(titles: DataFrame, links: DataFrame, ratings: DataF
     summary = (summary if summary is not None
                else series_summary(titles, links, ratings, catalog=catalog))
     episodes = (_rated_rows(ratings, catalog, None, None).groupBy("series")
-                .agg(F.avg("rating").alias("episode_mean"),
+                .agg(exact_mean("rating").alias("episode_mean"),
                      F.count(F.lit(1)).alias("n_episodes")))
     return (catalog.select("series")
             .join(summary.select("series", F.col("rating").alias("series_rating")), "series", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.labels import TYPE_LABELS
 from reelframe.functions.parsing import split_tags
+from reelframe.functions.stats import exact_mean, exact_weighted_mean
 from reelframe.plans.inputs import Catalog
 
 TYPE_DEFAULT_GENRES = 3
@@ -65,7 +66,7 @@ def genre_trend(titles: DataFrame, title_type: str | None = None,
     _validate(genres)
     pairs = _genre_pairs(titles, title_type, genres)
     return (pairs.groupBy(F.col("startYear").alias("year"), "genre")
-            .agg(F.avg("averageRating").alias("avg_rating"),
+            .agg(exact_mean("averageRating").alias("avg_rating"),
                  F.count(F.lit(1)).alias("n_titles"))
             .where(F.col("n_titles") >= min_count))
 
@@ -76,7 +77,7 @@ def genre_trend_all_genres(titles: DataFrame, title_type: str | None = None,
     pairs = _chosen_type(titles, title_type).withColumn(
         "genre", F.explode(split_tags(F.col("genres"))))
     return (pairs.groupBy(F.col("startYear").alias("year"), "genre")
-            .agg(F.avg("averageRating").alias("avg_rating"),
+            .agg(exact_mean("averageRating").alias("avg_rating"),
                  F.count(F.lit(1)).alias("n_titles"))
             .where(F.col("n_titles") >= min_count))
 
@@ -88,9 +89,8 @@ def vote_weighted_genre_trend(titles: DataFrame, title_type: str | None = None,
     _validate(genres)
     pairs = _genre_pairs(titles, title_type, genres, row_filter=F.col("numVotes") > 0)
     return (pairs.groupBy(F.col("startYear").alias("year"), "genre")
-            .agg((F.sum(F.col("averageRating") * F.col("numVotes")) / F.sum("numVotes"))
-                 .alias("weighted_rating"),
-                 F.avg("averageRating").alias("avg_rating"),
+            .agg(exact_weighted_mean("averageRating", "numVotes").alias("weighted_rating"),
+                 exact_mean("averageRating").alias("avg_rating"),
                  F.sum("numVotes").cast("bigint").alias("total_votes"),
                  F.count(F.lit(1)).alias("n_titles"))
             .where(F.col("n_titles") >= min_count))
@@ -119,7 +119,7 @@ def format_comparison(titles: DataFrame, start: int | None = None, end: int | No
         cond = F.col("titleType") == code
         label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
     return (rows.groupBy(F.col("startYear").alias("year"), label.alias("format"))
-            .agg(F.avg("averageRating").alias("avg_rating"),
+            .agg(exact_mean("averageRating").alias("avg_rating"),
                  F.count(F.lit(1)).alias("n_titles"))
             .where(F.col("n_titles") >= min_count))
 
@@ -138,7 +138,7 @@ def decade_genre_stats(titles: DataFrame) -> DataFrame:
                           "averageRating")
     return (pairs.groupBy("decade", "genre")
             .agg(F.count(F.lit(1)).alias("n_titles"),
-                 F.avg("averageRating").alias("avg_rating"),
+                 exact_mean("averageRating").alias("avg_rating"),
                  F.min("averageRating").alias("min_rating"),
                  F.max("averageRating").alias("max_rating")))
 
@@ -155,7 +155,7 @@ def genre_pair_counts(titles: DataFrame) -> DataFrame:
                                       lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b")))))
     exploded = titles.select(F.explode(pairs).alias("p"), "averageRating")
     return (exploded.groupBy(F.col("p.genre_a").alias("genre_a"), F.col("p.genre_b").alias("genre_b"))
-            .agg(F.count(F.lit(1)).alias("n_titles"), F.avg("averageRating").alias("avg_rating")))
+            .agg(F.count(F.lit(1)).alias("n_titles"), exact_mean("averageRating").alias("avg_rating")))
 
 
 # -- jobs over a delivery folder -------------------------------------------
