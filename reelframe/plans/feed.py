@@ -182,7 +182,7 @@ def run_upsert_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
     titles = deduped_titles_table(cat)
     latest = latest_title_ratings(cat.feed())
-    key = fingerprint(spark, [*cat.paths["titles"], *cat.paths["rating_updates"]], "upsert", "v1")
+    key = fingerprint(spark, [*cat.paths["titles"], *cat.paths["rating_updates"]], "upsert")
     materialize(unknown_feed_titles(titles, latest),
                 work_dir(spark, "merge", f"title_ratings_rejects-{key}"))
     return materialize(upsert_title_ratings(titles, latest),

@@ -82,7 +82,7 @@ class Catalog:
             df = build()
         else:
             paths = [p for source in self._SOURCES[name] for p in self.paths[source]]
-            key = fingerprint(self.spark, paths, name, "v1")
+            key = fingerprint(self.spark, paths, name)
             path = work_dir(self.spark, "clean", f"{name}-{key}")
             session_key = (self.spark.sparkContext.applicationId, id(self.spark), path)
             df = _READ_BACK.get(session_key)

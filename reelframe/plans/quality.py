@@ -166,7 +166,7 @@ def run_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduped_titles_table(cat: Catalog) -> DataFrame:
     """The deduplicated titles table, written once and read back."""
-    key = fingerprint(cat.spark, cat.paths["titles"], "dedupe_titles", "v1")
+    key = fingerprint(cat.spark, cat.paths["titles"], "dedupe_titles")
     return materialize(dedupe_titles(cat.titles()),
                        work_dir(cat.spark, "clean", f"titles_deduped-{key}"))
 

@@ -11,6 +11,7 @@ where readers look for it.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 from collections.abc import Sequence
 
@@ -29,9 +30,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+_CODE_DIGEST: str | None = None
+
+
+def code_digest() -> str:
+    """A hash of this package's source, so tables built by other code are not reused."""
+    global _CODE_DIGEST
+    if _CODE_DIGEST is None:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        h = hashlib.sha256()
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(f for f in files if f.endswith(".py")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+        _CODE_DIGEST = h.hexdigest()[:12]
+    return _CODE_DIGEST
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str], *extra: str) -> str:
-    """A short hash of input paths, their sizes and modification times."""
-    h = hashlib.sha256()
+    """A short hash of input paths, their sizes and modification times, and the code."""
+    h = hashlib.sha256(code_digest().encode())
     for path in paths:
         fs, jpath = _jvm_fs(spark, path)
         h.update(path.encode())

@@ -59,7 +59,7 @@ def ingest_episode_ratings(spark: SparkSession, landing_dir: str, table_dir: str
 def run_ingest_episode_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the rating shards delivered in ``data_dir`` into a typed table."""
     source = f"{data_dir.rstrip('/')}/episode_ratings.parquet"
-    key = fingerprint(spark, [source], "ingest_ratings", "v1")
+    key = fingerprint(spark, [source], "ingest_ratings")
     base = work_dir(spark, "stream", f"episode_ratings-{key}")
     return ingest_episode_ratings(spark, data_dir.rstrip("/"), f"{base}/table",
                                   f"{base}/checkpoint", fmt="parquet",
