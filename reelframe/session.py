@@ -60,8 +60,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the setting must name a shared folder (HDFS, object store);
     it is read from the session and never replaced.  Only a local-mode session
     without the setting gets a fresh private folder, so tests and single-machine
-    runs work without configuration.  The folder is also made the context's
-    checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
+    runs work without configuration; it becomes the context's checkpoint
+    folder, where later calls find it.  The setting itself is a startup
+    setting and is never changed at run time.
     """
     sc = spark.sparkContext
     value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -71,7 +72,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; name a folder shared by all executors "
                 "(for example an HDFS or object-store path)")
         value = tempfile.mkdtemp(prefix="reelframe-")
-        spark.conf.set("spark.checkpoint.dir", value)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(value)
     return value.rstrip("/")
