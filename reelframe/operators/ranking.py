@@ -74,9 +74,16 @@ def order_by_total(df: DataFrame, label: str, value: str, total_col: str = "tota
 
 
 def first_n_flag(df: DataFrame, col: str, n: int, flag_col: str = "is_default") -> DataFrame:
-    """Flag the first ``n`` values of a small, distinct column in code-point order."""
-    w = Window.orderBy(F.col(col).asc())
-    return df.withColumn(flag_col, F.row_number().over(w) <= n)
+    """Flag the first ``n`` distinct values of ``col`` in code-point order.
+
+    The first ``n`` are taken with a top-k (each task keeps its own ``n``), and
+    that table of at most ``n`` rows is broadcast back, so no task ever holds
+    all the values.
+    """
+    firsts = (df.select(col).where(F.col(col).isNotNull()).distinct()
+              .orderBy(F.col(col).asc()).limit(n).withColumn(flag_col, F.lit(True)))
+    return (df.join(F.broadcast(firsts), col, "left")
+            .withColumn(flag_col, F.coalesce(F.col(flag_col), F.lit(False))))
 
 
 __all__ = ["top_k", "top_k_per_group", "first_by_key", "best_by_key", "share_of_total",

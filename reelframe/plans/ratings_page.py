@@ -16,7 +16,9 @@ from reelframe.functions.labels import (
 )
 from reelframe.functions.parsing import split_tags
 from reelframe.operators.histogram import histogram
-from reelframe.operators.ranking import best_by_key, share_of_total, top_k, top_k_per_group
+from reelframe.operators.ranking import (
+    best_by_key, first_n_flag, share_of_total, top_k, top_k_per_group,
+)
 from reelframe.operators.sketches import distinct_count_exact_when_small
 from reelframe.plans.inputs import Catalog
 
@@ -80,8 +82,7 @@ def genres_in_band(titles: DataFrame, band: str = DEFAULT_BAND,
                    n_default: int = BAND_DEFAULT_GENRES) -> DataFrame:
     """Distinct genres among titles in ``band``, the first ``n_default`` flagged."""
     genres = _pieces(_in_band(titles, band)).select("genre").distinct()
-    w = Window.orderBy(F.col("genre").asc())
-    return genres.select("genre", (F.row_number().over(w) <= n_default).alias("is_default"))
+    return first_n_flag(genres, "genre", n_default).select("genre", "is_default")
 
 
 def _validate_count(genres: Sequence[str] | None, lo: int, hi: int) -> None:
@@ -105,8 +106,10 @@ def genre_share(titles: DataFrame, band: str = DEFAULT_BAND,
 
 def _default_genres(titles: DataFrame, band: str) -> DataFrame:
     """The band's default genres (at most five rows), empty when fewer than three."""
-    defaults = genres_in_band(titles, band).where("is_default")
-    return (defaults.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
+    genres = _pieces(_in_band(titles, band)).select("genre").distinct()
+    firsts = genres.orderBy(F.col("genre").asc()).limit(BAND_DEFAULT_GENRES)
+    # At most five rows: the count over them decides whether a default exists.
+    return (firsts.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
             .where(F.col("_n") >= 3).select("genre"))
 
 

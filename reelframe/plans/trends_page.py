@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.labels import TYPE_LABELS
 from reelframe.functions.parsing import split_tags
 from reelframe.functions.stats import exact_mean, exact_weighted_mean
+from reelframe.operators.ranking import first_n_flag
 from reelframe.plans.inputs import Catalog
 
 TYPE_DEFAULT_GENRES = 3
@@ -29,8 +30,7 @@ def genres_of_type(titles: DataFrame, title_type: str | None = None,
     """Distinct genre pieces of a type (or all rows), the first ``n_default`` flagged."""
     genres = (_chosen_type(titles, title_type)
               .select(F.explode(split_tags(F.col("genres"))).alias("genre")).distinct())
-    w = Window.orderBy(F.col("genre").asc())
-    return genres.select("genre", (F.row_number().over(w) <= n_default).alias("is_default"))
+    return first_n_flag(genres, "genre", n_default).select("genre", "is_default")
 
 
 def _validate(genres: Sequence[str] | None) -> None:
@@ -54,7 +54,9 @@ def _genre_pairs(titles: DataFrame, title_type: str | None,
         chosen = chosen.where(F.arrays_overlap(split_tags(F.col("genres")), wanted))
         return (chosen.withColumn("genre", F.explode(split_tags(F.col("genres"))))
                 .where(F.col("genre").isin(list(genres))))
-    defaults = genres_of_type(titles, title_type).where("is_default").select("genre")
+    defaults = (_chosen_type(titles, title_type)
+                .select(F.explode(split_tags(F.col("genres"))).alias("genre")).distinct()
+                .orderBy(F.col("genre").asc()).limit(TYPE_DEFAULT_GENRES))
     exploded = chosen.withColumn("genre", F.explode(split_tags(F.col("genres"))))
     # The default table has at most three rows, so it is broadcast.
     return exploded.join(F.broadcast(defaults), "genre", "left_semi")
