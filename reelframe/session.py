@@ -85,11 +85,6 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "reelframe", *parts])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can reach a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = ["build_session", "apply_session_conf", "checkpoint_dir", "work_dir",
-           "local_path", "DEFAULT_CONF"]
+           "DEFAULT_CONF", "SESSION_CONF"]
 

@@ -124,6 +124,13 @@ def test_missing_path_and_column_fail_clearly(spark, delivery, tmp_path):
                 materialize_clean=False).raw_links()
 
 
+def test_missing_path_can_give_a_typed_empty_table(spark, tmp_path):
+    from reelframe.sources.readers import TITLE_COLUMNS, read_or_empty
+    empty = read_or_empty(spark, [str(tmp_path / "absent.csv")], TITLE_COLUMNS)
+    assert empty.count() == 0 and empty.columns == list(TITLE_COLUMNS)
+    assert clean_titles(empty).count() == 0
+
+
 def test_title_episodes_keeps_titles_without_links(cat):
     rows = E.title_episodes(cat.titles(), cat.links()).collect()
     assert len(rows) == 12

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelframe.operators.histogram import histogram
-from reelframe.operators.ranking import best_by_key, top_k, top_k_per_group
+from reelframe.operators.ranking import best_by_key, first_by_key, top_k, top_k_per_group
 from reelframe.operators.sequence import ordered_sequence
 from reelframe.operators.sketches import distinct_count_exact_when_small
 
@@ -76,6 +76,12 @@ def test_top_k_and_per_group(spark):
         assert [(r["k"], r["v"], r["id"]) for r in mine] == want
 
 
+def test_first_by_key(spark):
+    df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("b", 2, "z")], "k string, o int, v string")
+    got = sorted((r["k"], r["v"]) for r in first_by_key(df, ["k"], [F.col("o").asc()]).collect())
+    assert got == [("a", "y"), ("b", "z")]
+
+
 def test_best_by_key_ties_are_deterministic(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", 0, "z"), ("b", None, "q")],
                                "k string, r int, t string")
