@@ -142,7 +142,7 @@ def _episode_order():
 
 
 def episode_sequence(ratings: DataFrame, catalog: DataFrame, series: str | None = None,
-                     season: int | None = None) -> DataFrame:
+                     season: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """Rated catalogue episodes with their position in the season and the previous episode.
 
     Columns: series, season, episode, rating, votes, position, prev_episode,
@@ -151,7 +151,7 @@ def episode_sequence(ratings: DataFrame, catalog: DataFrame, series: str | None
     """
     rows = _rated_rows(ratings, catalog, series, season)
     return ordered_sequence(rows, ["series", "season"], _episode_order(),
-                            carry=["episode", "rating"])
+                            carry=["episode", "rating"], num_partitions=num_partitions)
 
 
 def _sequenced(ratings: DataFrame, catalog: DataFrame, series: str | None,
@@ -283,7 +283,8 @@ def episode_count_reconciliation(titles: DataFrame, links: DataFrame, ratings: D
             .where((F.col("n_linked") > 0) | (F.col("n_rated") > 0)))
 
 
-def series_rating_trend(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+def series_rating_trend(ratings: DataFrame, catalog: DataFrame,
+                        num_partitions: int | None = None) -> DataFrame:
     """Least-squares slope of episode rating over episode order, per catalogue series.
 
     Episodes are ordered by season, then as ``rated_episodes`` orders them;
@@ -291,7 +292,8 @@ def series_rating_trend(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     The fit needs only sums per series, which combine inside each task.
     """
     rows = _rated_rows(ratings, catalog, None, None)
-    seq = ordered_sequence(rows, ["series"], [F.col("season").asc(), *_episode_order()])
+    seq = ordered_sequence(rows, ["series"], [F.col("season").asc(), *_episode_order()],
+                           num_partitions=num_partitions)
     x, y = F.col("position").cast("double"), F.col("rating")
     sums = seq.groupBy("series").agg(
         F.count(F.lit(1)).alias("n_episodes"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
@@ -429,7 +431,8 @@ def run_episode_count_reconciliation(spark: SparkSession, data_dir: str) -> Data
 
 def run_series_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    return series_rating_trend(cat.ratings(), cat.series_catalog())
+    return series_rating_trend(cat.ratings(), cat.series_catalog(),
+                               num_partitions=cat.partitions_for("ratings"))
 
 
 def run_season_premiere_finale(spark: SparkSession, data_dir: str) -> DataFrame:

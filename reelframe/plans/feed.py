@@ -104,7 +104,8 @@ def late_update_report(reports: DataFrame, late_after: int = LATE_AFTER_SECONDS)
                  F.max("d").alias("max_delay_seconds")))
 
 
-def rating_change_events(reports: DataFrame, min_change_tenths: int = 5) -> DataFrame:
+def rating_change_events(reports: DataFrame, min_change_tenths: int = 5,
+                         num_partitions: int | None = None) -> DataFrame:
     """Reports whose rating moved by half a point or more from the title's previous one.
 
     Ratings are compared in tenths (rounded) so 0.5 exactly counts.  The
@@ -116,7 +117,7 @@ def rating_change_events(reports: DataFrame, min_change_tenths: int = 5) -> Data
     seq = ordered_sequence(rated, ["tconst"],
                            [F.col("observed_at").asc(), F.col("arrived_at").asc(),
                             F.col("update_id").asc()],
-                           carry=["update_id", "averageRating"])
+                           carry=["update_id", "averageRating"], num_partitions=num_partitions)
     tenths = F.abs(F.round(F.col("averageRating") * 10) - F.round(F.col("prev_averageRating") * 10))
     return (seq.where(F.col("position") >= 1).where(tenths >= min_change_tenths)
             .select("tconst", F.col("prev_update_id").alias("from_update_id"),
@@ -169,7 +170,8 @@ def run_late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rating_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_change_events(Catalog(spark, data_dir).feed())
+    cat = Catalog(spark, data_dir)
+    return rating_change_events(cat.feed(), num_partitions=cat.partitions_for("feed"))
 
 
 def run_upsert_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from reelframe.session import apply_session_conf, work_dir
 from reelframe.sources.readers import (
     read_feed, raw_episode_links, raw_episode_ratings, raw_titles, shard_paths,
 )
-from reelframe.sources.sinks import fingerprint, materialize
+from reelframe.sources.sinks import fingerprint, materialize, total_bytes
 
 
 # Read-back cleaned tables, per (application, session, table folder).
@@ -47,6 +47,7 @@ class Catalog:
         }
         self.materialize_clean = materialize_clean
         self._cache: dict[str, DataFrame] = {}
+        self._paths_written: dict[str, str] = {}
 
     # -- raw deliveries -------------------------------------------------
     def raw_titles(self) -> DataFrame:
@@ -89,9 +90,20 @@ class Catalog:
             if df is None:
                 df = materialize(build(), path, partition_by)
                 _READ_BACK[session_key] = df
+            self._paths_written[name] = path
         self._cache[name] = df
         return df
 
+    def partitions_for(self, name: str, target_bytes: int = 128 * 1024 * 1024) -> int:
+        """Partitions for a shuffle of the written table ``name``: about one per
+        ``target_bytes`` of Parquet, at most ``spark.sql.shuffle.partitions``."""
+        cap = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        path = self._paths_written.get(name)
+        if path is None:
+            return cap
+        size = total_bytes(self.spark, path)
+        return max(1, min(cap, -(-size // target_bytes)))
+
     def titles(self) -> DataFrame:
         """Clean titles, written once partitioned by ``titleType``."""
         return self._store("titles", lambda: clean_titles(self.raw_titles()), ["titleType"])
@@ -125,7 +137,8 @@ class Catalog:
         """Rated catalogue episodes in season order with their previous episode, built once."""
         from reelframe.plans.episodes_page import episode_sequence
         return self._store("episode_sequence",
-                           lambda: episode_sequence(self.ratings(), self.series_catalog()))
+                           lambda: episode_sequence(self.ratings(), self.series_catalog(),
+                                                    num_partitions=self.partitions_for("ratings")))
 
     def series_summary(self) -> DataFrame:
         """Each catalogue name's resolved series and own rating, built once per delivery."""

@@ -89,11 +89,11 @@ def _episode_rows(ratings: DataFrame) -> DataFrame:
                     F.col("episode_averageRating").alias("rating")))
 
 
-def _sequenced_episodes(ratings: DataFrame) -> DataFrame:
+def _sequenced_episodes(ratings: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Episodes per series in (season, episode, rating) order, numbered from 0."""
     return ordered_sequence(_episode_rows(ratings), ["series"],
                             [F.col("season").asc(), F.col("episode").asc(),
-                             F.col("rating").asc()])
+                             F.col("rating").asc()], num_partitions=num_partitions)
 
 
 def weighted_forecast(seq: DataFrame, half_life: float = 5.0) -> DataFrame:
@@ -109,9 +109,10 @@ def weighted_forecast(seq: DataFrame, half_life: float = 5.0) -> DataFrame:
                     F.col("_le.episode").alias("last_episode"), "predicted_rating"))
 
 
-def episode_rating_forecast(ratings: DataFrame, half_life: float = 5.0) -> DataFrame:
+def episode_rating_forecast(ratings: DataFrame, half_life: float = 5.0,
+                            num_partitions: int | None = None) -> DataFrame:
     """Predicted rating of each series' next episode from its rated episodes."""
-    return weighted_forecast(_sequenced_episodes(ratings), half_life)
+    return weighted_forecast(_sequenced_episodes(ratings, num_partitions), half_life)
 
 
 def forecast_backtest(ratings: DataFrame, half_life: float = 5.0) -> DataFrame:
@@ -177,7 +178,8 @@ def run_genre_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_episode_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episode_rating_forecast(Catalog(spark, data_dir).ratings())
+    cat = Catalog(spark, data_dir)
+    return episode_rating_forecast(cat.ratings(), num_partitions=cat.partitions_for("ratings"))
 
 
 def run_title_genre_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def orphan_episode_links(raw_titles: DataFrame, links: DataFrame) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
-def episode_numbering_gaps(links: DataFrame) -> DataFrame:
+def episode_numbering_gaps(links: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Maximal runs of missing episode numbers within each (series, season).
 
     The expected numbers run from 1 to the largest present; numbers below 1
@@ -83,7 +83,7 @@ def episode_numbering_gaps(links: DataFrame) -> DataFrame:
                .select("parentTconst", F.col("seasonNumber").alias("season"),
                        F.col("episodeNumber").alias("episode")).distinct())
     seq = ordered_sequence(present, ["parentTconst", "season"], [F.col("episode").asc()],
-                           carry=["episode"])
+                           carry=["episode"], num_partitions=num_partitions)
     prev = F.coalesce(F.col("prev_episode"), F.lit(0))
     return (seq.where(F.col("episode") - prev > 1)
             .select("parentTconst", "season",
@@ -130,7 +130,8 @@ def run_orphan_episode_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_episode_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episode_numbering_gaps(Catalog(spark, data_dir).links())
+    cat = Catalog(spark, data_dir)
+    return episode_numbering_gaps(cat.links(), num_partitions=cat.partitions_for("links"))
 
 
 def run_duplicate_episode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

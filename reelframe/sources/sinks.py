@@ -48,6 +48,12 @@ def code_digest() -> str:
     return _CODE_DIGEST
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes under ``path`` (0 when it does not exist)."""
+    fs, jpath = _jvm_fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength()) if fs.exists(jpath) else 0
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str], *extra: str) -> str:
     """A short hash of input paths, their sizes and modification times, and the code."""
     h = hashlib.sha256(code_digest().encode())
@@ -124,5 +130,5 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return read_table(spark, path, columns, schema=schema)
 
 
-__all__ = ["path_exists", "fingerprint", "write_table", "read_table", "materialize",
+__all__ = ["path_exists", "total_bytes", "fingerprint", "write_table", "read_table", "materialize",
            "remove_own"]
