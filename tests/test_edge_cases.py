@@ -151,6 +151,19 @@ def test_band_genres_and_shares(cat):
         R.genre_share(titles, genres=["a", "b", "c", "d", "e", "f"])
 
 
+def test_genre_share_all_bands_explicit_genres(cat):
+    rows = R.genre_share_all_bands(cat.titles(), genres=["Action", "Comedy", "Drama"]).collect()
+    by_band = {}
+    for r in rows:
+        by_band.setdefault(r["band"], []).append(r)
+    # t10 (1.0, Action), t11 (5.0, Drama), t09 (6.0, Comedy); t06 (10.0) has genre \N only.
+    assert set(by_band) == {"1.0 - 2.0", "4.1 - 5.0", "5.1 - 6.0", "7.1 - 8.0"}
+    for band_rows in by_band.values():
+        assert sum(r["share"] for r in band_rows) == pytest.approx(1.0)
+    seven = {r["genre"]: r["n_titles"] for r in by_band["7.1 - 8.0"]}
+    assert seven == {"Action": 1, "Comedy": 1, "Drama": 3}
+
+
 def test_top_titles_floor_nulls_and_tie_break(cat):
     rows = R.top_titles(cat.titles()).orderBy("rank").collect()
     assert [r["tconst"] for r in rows] == ["t06", "t01", "t02"]

@@ -77,3 +77,18 @@ def test_hourly_counts_stream_emits_closed_hours_once(spark, sf0001, scratch_dir
                      closed.orderBy("window_start").toPandas(), "hours")
     last_open = batch.agg(F.max("window_start")).first()[0]
     assert rerun.where(F.col("window_start") == last_open).count() == 0
+
+
+def test_ingest_reads_csv_landing_files(spark, scratch_dir):
+    # Made-up rating rows in a CSV landing file: a quoted name, a season written 2.0,
+    # a missing episode number, empty rating and votes.
+    landing = os.path.join(scratch_dir, "csv_landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "part-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write("series_primaryTitle,seasonNumber,episodeNumber,episode_averageRating,episode_numVotes\n"
+                 "Twin,1,1,7.0,1234\nTwin,2.0,\\N,,10\n\"Say \"\"Hi\"\"\",1,2,6.95,\n")
+    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
+    out = ingest.ingest_episode_ratings(spark, landing, table, ckpt, fmt="csv")
+    rows = sorted(out.collect(), key=lambda r: (r[0], r[1] or 0, r[2] or 0))
+    assert [tuple(r) for r in rows] == [
+        ('Say "Hi"', 1, 2, 6.95, None), ("Twin", 1, 1, 7.0, 1234), ("Twin", 2, None, None, 10)]
