@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "year_options": trends_page.run_year_options,
     "format_comparison": trends_page.run_format_comparison,
     "type_year_counts": trends_page.run_type_year_counts,
+    "runtime_trend": trends_page.run_runtime_trend,
     "decade_genre_stats": trends_page.run_decade_genre_stats,
     "genre_pair_counts": trends_page.run_genre_pair_counts,
     # episodes page

@@ -604,7 +604,14 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY series
       FROM rated)
 GROUP BY series""")
 
+RUNTIME_TREND_SQL = _with(["clean_titles"], """
+SELECT startYear AS year, titleType AS title_type, avg(runtimeMinutes) AS avg_runtime,
+       min(runtimeMinutes) AS min_runtime, max(runtimeMinutes) AS max_runtime, count(*) AS n_titles
+FROM clean_titles WHERE runtimeMinutes IS NOT NULL
+GROUP BY startYear, titleType HAVING count(*) >= 10""")
+
 REFERENCE_SQL = {
+    "runtime_trend": RUNTIME_TREND_SQL,
     "series_rating_trend": SERIES_RATING_TREND_SQL,
     "genre_share_by_type": GENRE_SHARE_BY_TYPE_SQL,
     "season_premiere_finale": SEASON_PREMIERE_FINALE_SQL,

@@ -126,6 +126,21 @@ def format_comparison(titles: DataFrame, start: int | None = None, end: int | No
             .where(F.col("n_titles") >= min_count))
 
 
+def runtime_trend(titles: DataFrame, min_count: int = 10) -> DataFrame:
+    """Mean, smallest and largest runtime per (year, type) of titles with a runtime.
+
+    Groups with fewer than ``min_count`` titles are left out; null types form
+    their own group.
+    """
+    rows = titles.where(F.col("runtimeMinutes").isNotNull())
+    return (rows.groupBy(F.col("startYear").alias("year"), F.col("titleType").alias("title_type"))
+            .agg(exact_mean("runtimeMinutes").alias("avg_runtime"),
+                 F.min("runtimeMinutes").alias("min_runtime"),
+                 F.max("runtimeMinutes").alias("max_runtime"),
+                 F.count(F.lit(1)).alias("n_titles"))
+            .where(F.col("n_titles") >= min_count))
+
+
 def type_year_counts(titles: DataFrame) -> DataFrame:
     """Rows and distinct titles per (year, type); null types form their own group."""
     return (titles.groupBy(F.col("startYear").alias("year"), F.col("titleType").alias("title_type"))
@@ -185,6 +200,10 @@ def run_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_comparison(Catalog(spark, data_dir).titles())
 
 
+def run_runtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runtime_trend(Catalog(spark, data_dir).titles())
+
+
 def run_type_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_year_counts(Catalog(spark, data_dir).titles())
 
