@@ -31,6 +31,8 @@ from reelframe.sources.readers import FEED_SCHEMA
 from reelframe.sources.sinks import fingerprint, path_exists, remove_own
 
 OUTPUT_BUCKETS = 256
+# Files taken per micro-batch, so a backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
 DEDUPE_HORIZON = "1 day"
 ALLOWED_LATENESS = "1 hour"
 LATEST_SCHEMA = ("tconst string, rating double, votes bigint, last_observed_at timestamp, "
@@ -38,7 +40,7 @@ LATEST_SCHEMA = ("tconst string, rating double, votes bigint, last_observed_at t
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The feed as a stream of Parquet files landing in ``feed_dir``."""
     reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
     if file_glob:
@@ -97,7 +99,7 @@ def upsert_batch(batch: DataFrame, table_dir: str, staging_root: str) -> None:
 
 def stream_latest_ratings(spark: SparkSession, feed_dir: str, table_dir: str, checkpoint: str,
                           file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Run the latest-ratings stream over all landed feed files; return the table."""
     state = latest_state(feed_stream(spark, feed_dir, file_glob, max_files_per_trigger))
     staging_root = f"{checkpoint}/staging"
@@ -144,7 +146,7 @@ def hourly_counts_batch(reports: DataFrame) -> DataFrame:
 
 def hourly_update_counts(spark: SparkSession, feed_dir: str, table_dir: str, checkpoint: str,
                          file_glob: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Run the hourly counts stream over all landed files; return the closed windows."""
     counts = hourly_counts(feed_stream(spark, feed_dir, file_glob, max_files_per_trigger))
     query = (counts.writeStream.outputMode("append").format("parquet")

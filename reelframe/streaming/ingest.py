@@ -19,12 +19,17 @@ from reelframe.session import work_dir
 from reelframe.sources.readers import RATING_COLUMNS, text_schema
 from reelframe.sources.sinks import fingerprint
 
+# Files taken per micro-batch: a backlog of landed files is worked off in
+# bounded batches instead of one batch of everything.
+MAX_FILES_PER_TRIGGER = 1000
+
 TYPED_RATINGS_SCHEMA = ("series_primaryTitle string, seasonNumber int, episodeNumber int, "
                         "episode_averageRating double, episode_numVotes bigint")
 
 
 def ratings_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
-                   file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                   file_glob: str | None = None,
+                   max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """A typed stream over rating shard files landing in ``landing_dir``."""
     reader = spark.readStream.schema(text_schema(RATING_COLUMNS)).format(
         "csv" if fmt in ("csv", "tsv") else fmt)
@@ -40,7 +45,7 @@ def ratings_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
 
 def ingest_episode_ratings(spark: SparkSession, landing_dir: str, table_dir: str,
                            checkpoint: str, fmt: str = "parquet", file_glob: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Append every landed file not yet taken to ``table_dir``; return the table.
 
     Runs with an available-now trigger: it takes all files present, commits
