@@ -19,11 +19,14 @@ from reelframe.sources.sinks import write_table
 
 
 def publish_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str] | None]],
-                   out_dir: str) -> DataFrame:
+                   out_dir: str, num_partitions: int | None = None) -> DataFrame:
     """Write ``(name, df, partition_by)`` tables under ``out_dir``; return their row counts.
 
     Rows are counted while they are written (a Spark ``Observation``), so no
-    second pass over the data or the written files is needed.
+    second pass over the data or the written files is needed.  Partitioned
+    tables are range-partitioned into ``num_partitions`` tasks (default: the
+    shuffle partition count); sizing it to the data avoids many near-empty
+    tasks, each with its own files and commit.
     """
     spark = tables[0][1].sparkSession
     counts = []
@@ -35,7 +38,9 @@ def publish_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str] | None]]
             # so most values are written as a single file, while a value with
             # a huge share of the rows is still split over several tasks.
             rest = [c for c in df.columns if c not in partition_by]
-            df = df.repartitionByRange(*[F.col(c) for c in [*partition_by, *rest[:2]]])
+            cols = [F.col(c) for c in [*partition_by, *rest[:2]]]
+            df = (df.repartitionByRange(num_partitions, *cols) if num_partitions
+                  else df.repartitionByRange(*cols))
         observed = Observation(f"written_{name}")
         write_table(df.observe(observed, F.count(F.lit(1)).alias("n_rows")), path, partition_by)
         counts.append((name, int(observed.get["n_rows"])))
@@ -78,7 +83,7 @@ def publish_episodes_page(cat: Catalog, out_dir: str) -> DataFrame:
         ("episode_segments",
          episodes_page.episode_segments(ratings, catalog, sequenced=cat.episode_sequence()),
          ["series"]),
-    ], out_dir)
+    ], out_dir, num_partitions=cat.partitions_for("ratings"))
 
 
 def run_publish_ratings_page(spark: SparkSession, data_dir: str,
