@@ -3,6 +3,7 @@
     python -m reelframe list
     python -m reelframe run genre_trend --data /path/to/delivery --show 20
     python -m reelframe run top_titles --data /path/to/delivery --out /path/out --format csv
+    python -m reelframe run rated_episodes --data /path/to/delivery --explain
 
 ``--data`` is a folder holding ``titles.parquet``, ``episode_links.parquet``,
 ``episode_ratings.parquet`` and ``rating_updates.parquet``.  Cleaned inputs
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result to this new folder")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     run.add_argument("--master", help="Spark master (default: the environment's)")
     args = parser.parse_args(argv)
 
@@ -39,11 +41,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"reelframe-{args.job}", master=args.master)
     result = JOBS[args.job](spark, args.data)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         write_table(result, args.out, fmt=args.format)
     if args.show:
         result.show(args.show, truncate=False)
-    if not args.out and not args.show:
+    if not args.out and not args.show and not args.explain:
         result.write.format("noop").mode("overwrite").save()
     return 0
 

@@ -16,3 +16,8 @@ def test_run_writes_result(spark, sf0001, scratch_dir):
     assert main(["run", "top_titles", "--data", sf0001, "--out", out, "--format", "csv"]) == 0
     written = spark.read.option("header", True).csv(out)
     assert written.columns == ["rank", "tconst", "title", "year", "genres", "rating", "votes"]
+
+
+def test_explain_prints_the_plan(spark, sf0001, capsys):
+    assert main(["run", "genre_trend", "--data", sf0001, "--explain"]) == 0
+    assert "Physical Plan" in capsys.readouterr().out
