@@ -7,7 +7,9 @@ with DuckDB over the same files and compares them with the Spark jobs.  They
 are a specification, not an execution path: the jobs never run them.
 
 Queries whose answer is approximate or not fixed (sketches, model fits,
-streams, writers) have no entry here; their tests check bounds and laws.
+writers) have no entry here; their tests check bounds and laws.  The
+streaming jobs have entries for their final result once every file has been
+read.
 """
 
 from __future__ import annotations
@@ -610,7 +612,17 @@ SELECT startYear AS year, titleType AS title_type, avg(runtimeMinutes) AS avg_ru
 FROM clean_titles WHERE runtimeMinutes IS NOT NULL
 GROUP BY startYear, titleType HAVING count(*) >= 10""")
 
+HOURLY_UPDATE_COUNTS_SQL = _with(["reports"], """
+SELECT date_trunc('hour', observed_at) AS window_start, count(*) AS n_reports,
+       count(DISTINCT tconst) AS n_titles
+FROM reports
+WHERE arrived_at < date_trunc('hour', observed_at) + INTERVAL 2 HOUR
+GROUP BY 1""")
+
 REFERENCE_SQL = {
+    "ingest_episode_ratings_stream": LOAD_EPISODE_RATINGS_SQL,
+    "stream_latest_ratings": LATEST_TITLE_RATINGS_SQL,
+    "hourly_update_counts_stream": HOURLY_UPDATE_COUNTS_SQL,
     "runtime_trend": RUNTIME_TREND_SQL,
     "series_rating_trend": SERIES_RATING_TREND_SQL,
     "genre_share_by_type": GENRE_SHARE_BY_TYPE_SQL,
