@@ -619,7 +619,29 @@ FROM reports
 WHERE arrived_at < date_trunc('hour', observed_at) + INTERVAL 2 HOUR
 GROUP BY 1""")
 
+def _counts(tables: list[tuple[str, str]]) -> str:
+    """Row counts of several queries, one (output, n_rows) row each."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS output, (SELECT count(*) FROM ({sql})) AS n_rows"
+        for name, sql in tables)
+
+
+PUBLISH_RATINGS_PAGE_SQL = _counts([("rating_histogram", RATING_HISTOGRAM_SQL),
+                                    ("genre_share", GENRE_SHARE_SQL),
+                                    ("top_titles", TOP_TITLES_SQL)])
+PUBLISH_TRENDS_PAGE_SQL = _counts([("genre_trend", GENRE_TREND_SQL),
+                                   ("format_comparison", FORMAT_COMPARISON_SQL),
+                                   ("year_options", YEAR_OPTIONS_SQL)])
+PUBLISH_EPISODES_PAGE_SQL = _counts([("series_catalog", SERIES_CATALOG_SQL),
+                                     ("series_summary", SERIES_SUMMARY_SQL),
+                                     ("episodes_per_season", EPISODES_PER_SEASON_SQL),
+                                     ("rated_episodes", RATED_EPISODES_SQL),
+                                     ("episode_segments", EPISODE_SEGMENTS_SQL)])
+
 REFERENCE_SQL = {
+    "publish_ratings_page": PUBLISH_RATINGS_PAGE_SQL,
+    "publish_trends_page": PUBLISH_TRENDS_PAGE_SQL,
+    "publish_episodes_page": PUBLISH_EPISODES_PAGE_SQL,
     "ingest_episode_ratings_stream": LOAD_EPISODE_RATINGS_SQL,
     "stream_latest_ratings": LATEST_TITLE_RATINGS_SQL,
     "hourly_update_counts_stream": HOURLY_UPDATE_COUNTS_SQL,
