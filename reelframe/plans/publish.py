@@ -18,29 +18,42 @@ from reelframe.session import work_dir
 from reelframe.sources.sinks import write_table
 
 
-def publish_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str] | None]],
-                   out_dir: str, num_partitions: int | None = None) -> DataFrame:
-    """Write ``(name, df, partition_by)`` tables under ``out_dir``; return their row counts.
+# Published tables with a series column are laid out in folders by a hash
+# bucket of the series name.  Names can be thousands of characters long, more
+# than a folder name may hold, and there are millions of them at full scale;
+# the buckets keep every folder name short and their number fixed, and a
+# reader looking for one series reads one bucket.
+SERIES_BUCKETS = 256
+BUCKET_COLUMN = "series_bucket"
+
+
+def series_bucket(col: str = "series") -> F.Column:
+    """The folder bucket of a series name (0 to ``SERIES_BUCKETS - 1``)."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(SERIES_BUCKETS)).cast("int")
 
-    Rows are counted while they are written (a Spark ``Observation``), so no
-    second pass over the data or the written files is needed.  Partitioned
-    tables are range-partitioned into ``num_partitions`` tasks (default: the
-    shuffle partition count); sizing it to the data avoids many near-empty
-    tasks, each with its own files and commit.
+
+def publish_tables(tables: Sequence[tuple[str, DataFrame, str | None]],
+                   out_dir: str, num_partitions: int | None = None) -> DataFrame:
+    """Write ``(name, df, cluster_col)`` tables under ``out_dir``; return their row counts.
+
+    A table with a ``cluster_col`` gets a ``series_bucket`` folder column
+    computed from it and is range-partitioned by (bucket, cluster column), so
+    each task writes a contiguous run of buckets and a bucket holding a huge
+    series is still split over several tasks.  ``num_partitions`` sizes that
+    (default: the shuffle partition count).  Rows are counted while they are
+    written (a Spark ``Observation``), with no second pass.
     """
     spark = tables[0][1].sparkSession
     counts = []
-    for name, df, partition_by in tables:
+    for name, df, cluster_col in tables:
         path = f"{out_dir.rstrip('/')}/{name}"
-        if partition_by:
-            # Range-partition on the partition columns (then the other
-            # columns): each task holds a contiguous run of partition values,
-            # so most values are written as a single file, while a value with
-            # a huge share of the rows is still split over several tasks.
-            rest = [c for c in df.columns if c not in partition_by]
-            cols = [F.col(c) for c in [*partition_by, *rest[:2]]]
+        partition_by = None
+        if cluster_col:
+            df = df.withColumn(BUCKET_COLUMN, series_bucket(cluster_col))
+            cols = [F.col(BUCKET_COLUMN), F.col(cluster_col)]
             df = (df.repartitionByRange(num_partitions, *cols) if num_partitions
                   else df.repartitionByRange(*cols))
+            partition_by = [BUCKET_COLUMN]
         observed = Observation(f"written_{name}")
         write_table(df.observe(observed, F.count(F.lit(1)).alias("n_rows")), path, partition_by)
         counts.append((name, int(observed.get["n_rows"])))
@@ -73,16 +86,16 @@ def publish_episodes_page(cat: Catalog, out_dir: str) -> DataFrame:
     titles, links, ratings = cat.titles(), cat.links(), cat.ratings()
     catalog, summary = cat.series_catalog(), cat.series_summary()
     return publish_tables([
-        ("series_catalog", catalog, ["series"]),
-        ("series_summary", summary, ["series"]),
+        ("series_catalog", catalog, "series"),
+        ("series_summary", summary, "series"),
         ("episodes_per_season",
-         episodes_page.episodes_per_season(titles, links, ratings, summary=summary), ["series"]),
+         episodes_page.episodes_per_season(titles, links, ratings, summary=summary), "series"),
         ("rated_episodes",
          episodes_page.rated_episodes(ratings, catalog, sequenced=cat.episode_sequence()),
-         ["series"]),
+         "series"),
         ("episode_segments",
          episodes_page.episode_segments(ratings, catalog, sequenced=cat.episode_sequence()),
-         ["series"]),
+         "series"),
     ], out_dir, num_partitions=cat.partitions_for("ratings"))
 
 

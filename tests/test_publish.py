@@ -41,4 +41,6 @@ def test_episodes_page(spark, sf0001, scratch_dir):
     _check(spark, out, "rated_episodes", episodes_page.rated_episodes(ratings, catalog))
     _check(spark, out, "episode_segments", episodes_page.episode_segments(ratings, catalog))
     assert os.path.isdir(os.path.join(out, "rated_episodes"))
-    assert any(d.startswith("series=") for d in os.listdir(os.path.join(out, "rated_episodes")))
+    folders = os.listdir(os.path.join(out, "rated_episodes"))
+    assert any(d.startswith("series_bucket=") for d in folders)
+    assert all(len(d) < 30 for d in folders)
