@@ -248,3 +248,25 @@ def test_clean_functions_are_pure_dataframe_functions(cat):
     assert clean_titles(raw).count() == 9
     assert clean_episode_links(cat.raw_links()).count() == 8
     assert os.path.exists(cat.paths["titles"][0])
+
+
+def test_type_options_known_only_and_exact_types(spark):
+    # Made-up titles with a type that differs only by case and one with a trailing space.
+    rows = [("a", "movie"), ("b", "Movie"), ("c", "tvSeries "), ("d", "tvSeries"), ("e", None),
+            ("f", "short")]
+    df = spark.createDataFrame(rows, "tconst string, titleType string")
+    every = [(r["position"], r["title_type"], r["label"])
+             for r in R.title_type_options(df).orderBy("position").collect()]
+    assert every == [(0, None, "Todos"), (1, "movie", "Películas"), (2, "tvSeries", "Series"),
+                     (3, "Movie", "Movie"), (4, "short", "short"), (5, "tvSeries ", "tvSeries ")]
+    known = [r["title_type"] for r in R.title_type_options(df, known_only=True)
+             .orderBy("position").collect()]
+    assert known == [None, "movie", "tvSeries"]
+
+
+def test_ridge_fit_refuses_an_oversized_vocabulary(spark, monkeypatch):
+    from reelframe.plans import models
+    monkeypatch.setattr(models, "MAX_GENRES", 2)
+    df = spark.createDataFrame([("a", "A,B,C", 5.0)], "tconst string, genres string, averageRating double")
+    with pytest.raises(ValueError):
+        models.genre_rating_effects(df)
