@@ -35,12 +35,11 @@ def _chunks(plain: str) -> Column:
 
 
 def _recipes(docs: DataFrame, id_col: str, text_col: str, seed: int) -> DataFrame:
-    first = F.transform("chunks", lambda c: chunk_ids.hash_pair(c, seed)[0])
-    second = F.transform("chunks", lambda c: chunk_ids.hash_pair(c, seed)[1])
+    recipe = F.flatten(F.transform("chunks", lambda c: F.array(*chunk_ids.hash_pair(c, seed))))
     return (docs.select(F.col(id_col).alias("id"), F.length(text_col).alias("chars"), _plain(text_col).alias("plain"))
             .select("id", "chars", "plain", _chunks("plain").alias("chunks"))
             .select("id", F.coalesce("chars", F.lit(0)).alias("chars"), F.sha2("plain", 256).alias("sha256"),
-                    F.concat(first, second).alias("recipe")))
+                    recipe.alias("recipe")))
 
 
 def _distinct_chunks(docs: DataFrame, text_col: str, seed: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import chunk_ids
-from .tables import free_name, read, settle
+from .tables import free_name, let, read, settle
 
 ROLL = 2
 # One line in so many ends a chunk.
@@ -28,23 +28,25 @@ SPREAD = 2
 LONG = 200
 
 
-def _chunked(docs: DataFrame, text_col: str) -> DataFrame:
-    """Add ``_chunks``, the text cut into runs of lines; without text, no chunk."""
-    def ends(line: Column, i: Column) -> Column:
-        window = [F.get(F.col("_hashes"), i - F.lit(k)) for k in range(ROLL)]
-        following = F.coalesce(F.length(F.get(F.col("_lines"), i + 1)), F.lit(LONG))
-        return ((F.length(line) >= LONG) | (following >= LONG)
-                | (F.pmod(F.xxhash64(*window), F.lit(SPREAD)) == 0))
+def chunked(text: Column) -> Column:
+    """The text cut into runs of lines; null without text."""
+    def ends(lines: Column, hashes: Column) -> Column:
+        """How many lines stand before each cut."""
+        def end(line: Column, i: Column) -> Column:
+            rolled = F.xxhash64(*[F.get(hashes, i - F.lit(k)) for k in range(ROLL)])
+            following = F.coalesce(F.length(F.get(lines, i + 1)), F.lit(LONG))
+            return F.when((F.length(line) >= LONG) | (following >= LONG) | (F.pmod(rolled, F.lit(SPREAD)) == 0), i + 1)
+        return F.filter(F.transform(lines, end), lambda i: i.isNotNull())
 
-    def chunk(end: Column, i: Column) -> Column:
-        before = F.when(i == 0, F.lit(0)).otherwise(F.get(F.col("_ends"), i - 1))
-        return F.array_join(F.slice("_lines", before + 1, end - before), "\n")
+    def cut(lines: Column, stops: Column) -> Column:
+        def chunk(stop: Column, i: Column) -> Column:
+            start = F.when(i == 0, F.lit(0)).otherwise(F.get(stops, i - 1))
+            return F.array_join(F.slice(lines, start + 1, stop - start), "\n")
+        return F.transform(stops, chunk)
 
-    lines = docs.withColumn("_lines", F.split(F.col(text_col), "\n"))
-    lines = lines.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-    marked = lines.withColumn("_ends", F.filter(
-        F.transform("_lines", lambda line, i: F.when(ends(line, i), i + 1)), lambda i: i.isNotNull()))
-    return marked.withColumn("_chunks", F.transform("_ends", chunk)).drop("_lines", "_hashes", "_ends")
+    return let(F.split(text, "\n"), lambda lines: let(
+        let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: ends(lines, hashes)),
+        lambda stops: cut(lines, stops)))
 
 
 def _counted(chunk: Column) -> Column:
@@ -52,8 +54,8 @@ def _counted(chunk: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, id_col: str, text_col: str, seed: int, *more: str) -> DataFrame:
-    chunks = (_chunked(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-              .select("id", F.posexplode("_chunks").alias("pos", "chunk")).where(_counted(F.col("chunk"))))
+    chunks = (docs.select(F.col(id_col).alias("id"), F.posexplode(chunked(F.col(text_col))).alias("pos", "chunk"))
+              .where(_counted(F.col("chunk"))))
     first, second = chunk_ids.hash_pair(F.col("chunk"), seed)
     return chunks.select("id", "pos", first.alias("id1"), second.alias("id2"), *more)
 
@@ -88,17 +90,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     joined = docs.join(copies.select(F.col("id").alias(key), F.col("at").alias(at)), F.col(id_col) == F.col(key), "left")
     places = F.col(at)
 
-    def between(i: Column) -> Column:
-        """The chunks after removed chunk i - 1 and before removed chunk i."""
-        start = F.when(i == 0, F.lit(0)).otherwise(F.get(places, i - 1) + 1)
-        stop = F.coalesce(F.get(places, i), F.size("_chunks"))
-        return F.slice("_chunks", start + 1, stop - start)
+    def left(chunks: Column) -> Column:
+        """The chunks between one removed chunk and the next, put together."""
+        def between(i: Column) -> Column:
+            start = F.when(i == 0, F.lit(0)).otherwise(F.get(places, i - 1) + 1)
+            return F.slice(chunks, start + 1, F.coalesce(F.get(places, i), F.size(chunks)) - start)
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(places)), between)), "\n")
 
-    left = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(places)), between)), "\n")
-    text = F.when(places.isNull(), F.col(text_col)).otherwise(left)
+    text = F.when(places.isNull(), F.col(text_col)).otherwise(let(chunked(F.col(text_col)), left))
     removed = F.when(places.isNull(), F.lit(0)).otherwise(F.size(places)).cast("long")
     names = [c for c in docs.columns if c != "removed_chunks"]
-    return _chunked(joined, text_col).select(
+    return joined.select(
         *[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in names], removed.alias("removed_chunks"))
 
 
