@@ -36,9 +36,10 @@ from .words import NON_SPACE, blocks, mix, split_words, window_hashes
 VALUES = 64
 TREES = 32
 DEPTH = 4
-NEIGHBOURS = 16
+NEIGHBOURS = 8
 # Of the 8 values after the shared prefix, so many must agree for a pair to be checked.
-# Documents of similarity 0.8 fall short in about one tree of 800.
+# Documents of similarity 0.8 share a prefix and agree so far in about one tree of three,
+# so all 32 trees miss a pair in a few cases of a million.
 AGREE = 6
 
 _rng = np.random.default_rng(7)
@@ -119,7 +120,7 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbours(threshold: float, edges: bool):
     """Pair the rows of a sorted partition; with ``edges``, also return its outermost rows."""
-    names = ["prefix", "rest", "id", "n"]
+    names, parts = ["prefix", "rest", "id", "n"], round(threshold * 1000)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = head = None
@@ -133,7 +134,7 @@ def _neighbours(threshold: float, edges: bool):
                 same = np.frombuffer((x[1] ^ y[1]).tobytes(), np.uint8).reshape(-1, 8) == 0
                 agree = same.sum(axis=1)
                 small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
-                fits = (x[0] == y[0]) & (agree >= AGREE) & (small >= threshold * large) & (x[2] != y[2])
+                fits = (x[0] == y[0]) & (agree >= AGREE) & (1000 * small >= parts * large) & (x[2] != y[2])
                 fits[:max(0, kept - step)] = False   # already paired with the batch before
                 found.append(np.stack([np.maximum(x[2], y[2]), np.minimum(x[2], y[2]), agree])[:, fits])
             found = np.concatenate(found, axis=1)
