@@ -42,6 +42,14 @@ class Words(NamedTuple):
     hash: np.ndarray    # 64-bit hash of the lower-cased word
     data: np.ndarray    # all bytes of the block
     rows: int           # texts in the block
+    sums: np.ndarray    # running hash of ``data``
+
+    def heads(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first ``size`` bytes of all longer words, and those words' numbers."""
+        longer = np.flatnonzero(self.end - self.start > size)
+        start = self.start[longer]
+        known = self.sums[start + size] - self.sums[start]
+        return mix(known * _power(_BASE_INVERSE, len(self.sums))[start] + np.uint64(size)), longer
 
     def text(self, i: int, j: int) -> bytes:
         """Words i to j (exclusive), lower-cased, with one space between."""
@@ -108,7 +116,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     np.cumsum(_CODES[data] * _power(_BASE, n)[:n] if n else data, out=sums[1:], dtype=np.uint64)
     hashes = mix((sums[end] - sums[start]) * _power(_BASE_INVERSE, n + 1)[start])
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, at)))
-    return Words(row, start, end, hashes, data, len(texts))
+    return Words(row, start, end, hashes, data, len(texts), sums)
 
 
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
