@@ -14,22 +14,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _exact_if(fits: Column, exact: Column, plain: Column) -> Column:
+    """The exact value where every value of the group fits the decimal type, else the double one."""
+    return F.when(fits, exact).otherwise(plain)
+
+
 def exact_sum(c) -> Column:
     """Sum of a decimal-valued double column, added exactly, as a double."""
-    return F.sum(_col(c).cast(EXACT_TYPE)).cast("double")
+    col = _col(c)
+    exact = col.try_cast(EXACT_TYPE)
+    return _exact_if(F.count(exact) == F.count(col), F.sum(exact).cast("double"), F.sum(col))
 
 
 def exact_mean(c) -> Column:
     """Plain mean of non-null values: an exact decimal sum divided once in double."""
     col = _col(c)
-    return F.sum(col.cast(EXACT_TYPE)).cast("double") / F.count(col)
+    exact = col.try_cast(EXACT_TYPE)
+    return _exact_if(F.count(exact) == F.count(col), F.sum(exact).cast("double") / F.count(col), F.avg(col))
 
 
 def exact_weighted_mean(value, weight) -> Column:
     """sum(value * weight) / sum(weight), with the numerator summed exactly."""
     v, w = _col(value), _col(weight)
-    return (F.sum(v.cast(EXACT_TYPE) * w.cast("decimal(20,0)")).cast("double")
-            / F.sum(w).cast("double"))
+    exact = v.try_cast(EXACT_TYPE)
+    total = F.sum(w).cast("double")
+    return _exact_if(F.count(exact) == F.count(v), F.sum(exact * w.cast("decimal(20,0)")).cast("double") / total,
+                     F.sum(v * w) / total)
 
 
 __all__ = ["exact_sum", "exact_mean", "exact_weighted_mean"]

@@ -96,15 +96,14 @@ class Catalog:
 
     def partitions_for(self, name: str, target_bytes: int = 128 * 1024 * 1024) -> int:
         """Partitions for a shuffle of the written table ``name``: about one per
-        ``target_bytes`` of Parquet, at least the context's default parallelism
-        (every core busy) and at most ``spark.sql.shuffle.partitions``."""
-        cap = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ``target_bytes`` of Parquet, and at least the context's default
+        parallelism (every core busy)."""
         path = self._paths_written.get(name)
         if path is None:
-            return cap
+            return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         size = total_bytes(self.spark, path)
         floor = self.spark.sparkContext.defaultParallelism
-        return max(1, min(cap, max(floor, -(-size // target_bytes))))
+        return max(1, floor, -(-size // target_bytes))
 
     def titles(self) -> DataFrame:
         """Clean titles, written once partitioned by ``titleType``."""

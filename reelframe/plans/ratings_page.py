@@ -82,7 +82,7 @@ def genres_in_band(titles: DataFrame, band: str = DEFAULT_BAND,
                    n_default: int = BAND_DEFAULT_GENRES) -> DataFrame:
     """Distinct genres among titles in ``band``, the first ``n_default`` flagged."""
     genres = _pieces(_in_band(titles, band)).select("genre").distinct()
-    return first_n_flag(genres, "genre", n_default).select("genre", "is_default")
+    return first_n_flag(genres, "genre", n_default).select("genre", "is_default").orderBy("genre")
 
 
 def _validate_count(genres: Sequence[str] | None, lo: int, hi: int) -> None:

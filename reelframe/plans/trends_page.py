@@ -30,7 +30,7 @@ def genres_of_type(titles: DataFrame, title_type: str | None = None,
     """Distinct genre pieces of a type (or all rows), the first ``n_default`` flagged."""
     genres = (_chosen_type(titles, title_type)
               .select(F.explode(split_tags(F.col("genres"))).alias("genre")).distinct())
-    return first_n_flag(genres, "genre", n_default).select("genre", "is_default")
+    return first_n_flag(genres, "genre", n_default).select("genre", "is_default").orderBy("genre")
 
 
 def _validate(genres: Sequence[str] | None) -> None:
@@ -101,7 +101,9 @@ def vote_weighted_genre_trend(titles: DataFrame, title_type: str | None = None,
 def year_options(titles: DataFrame) -> DataFrame:
     """Every year from the first to the last release year, empty years included."""
     bounds = titles.agg(F.min("startYear").alias("lo"), F.max("startYear").alias("hi"))
-    years = bounds.select(F.explode(F.sequence("lo", "hi")).alias("year"))
+    # A stray year far away makes many rows, so they are made a thousand at a time, in many tasks.
+    blocks = bounds.select("hi", F.explode(F.sequence("lo", "hi", F.lit(1000))).alias("first")).repartition("first")
+    years = blocks.select(F.explode(F.sequence("first", F.least(F.col("first") + 999, "hi"))).alias("year"))
     return years.select(F.col("year").cast("int").alias("year"))
 
 

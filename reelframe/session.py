@@ -79,10 +79,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint folder for tables the jobs write."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return "/".join([base.rstrip("/"), "reelframe", *parts])
+    return "/".join([checkpoint_dir(spark), "reelframe", *parts])
 
 
 __all__ = ["build_session", "apply_session_conf", "checkpoint_dir", "work_dir",

@@ -30,6 +30,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+#: Names the folder of a published table.
+CURRENT = "_CURRENT"
+
 _CODE_DIGEST: str | None = None
 
 
@@ -61,10 +64,12 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], *extra: str) -> str:
         fs, jpath = _jvm_fs(spark, path)
         h.update(path.encode())
         if fs.exists(jpath):
-            summary = fs.getContentSummary(jpath)
-            status = fs.getFileStatus(jpath)
-            h.update(f"{summary.getLength()}:{summary.getFileCount()}:"
-                     f"{status.getModificationTime()}".encode())
+            files = fs.listFiles(jpath, True)
+            found = []
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     for item in extra:
         h.update(str(item).encode())
     return h.hexdigest()[:16]
@@ -79,6 +84,25 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath = _jvm_fs(spark, path)
+    out = fs.create(jpath, False)
+    out.writeBytes(text)
+    out.close()
+
+
+def _published(spark: SparkSession, path: str) -> str | None:
+    """The folder below ``path`` that holds the published table."""
+    fs, jpath = _jvm_fs(spark, f"{path}/{CURRENT}")
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created itself in the same run."""
     fs, jpath = _jvm_fs(spark, path)
@@ -114,20 +138,25 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` once and return the table read back.
 
-    A complete table already at ``path`` (one with ``_SUCCESS``) is read
-    instead of being rebuilt, so ``path`` should carry a fingerprint of the
-    inputs.  Columns keep their order; partition columns are moved back to
-    where ``df`` had them.
+    A complete table already at ``path`` is read instead of being rebuilt, so
+    ``path`` should carry a fingerprint of the inputs.  Every writer has a
+    folder of its own below ``path`` and publishes it by moving a small file
+    that names it into place, so jobs that start together each read a whole
+    table.  Columns keep their order; partition columns are moved back to where
+    ``df`` had them.
     """
     spark = df.sparkSession
     columns, schema = df.columns, df.schema
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-        write_table(df, staging, partition_by, mode="errorifexists")
-        if not _rename(spark, staging, path):
-            # Another writer finished first; its table holds the same rows.
-            remove_own(spark, staging)
-    return read_table(spark, path, columns, schema=schema)
+    current = _published(spark, path)
+    if current is None:
+        own = f"table-{uuid.uuid4().hex[:12]}"
+        write_table(df, f"{path}/{own}", partition_by, mode="errorifexists")
+        _write_text(spark, f"{path}/{own}.name", own)
+        if not _rename(spark, f"{path}/{own}.name", f"{path}/{CURRENT}"):
+            # Another writer published first; its table holds the same rows.
+            remove_own(spark, f"{path}/{own}.name")
+        current = _published(spark, path)
+    return read_table(spark, f"{path}/{current}", columns, schema=schema)
 
 
 __all__ = ["path_exists", "total_bytes", "fingerprint", "write_table", "read_table", "materialize",

@@ -1,10 +1,9 @@
 """Structured Streaming jobs over the rating refresh feed.
 
 ``stream_latest_ratings`` keeps every title's current rating and votes.
-Redelivered copies are dropped by a streaming deduplication on
-(update_id, arrived_at) whose state is evicted once the arrival watermark
-passes; copies share every value, so a copy arriving after that is late and
-dropped too.  A streaming aggregation per title then keeps, in the
+Redelivered copies are dropped by a streaming deduplication on update_id.  Its
+state keeps every id: files can be read in any order, so no watermark could
+tell a copy from a report that comes late.  A streaming aggregation per title then keeps, in the
 checkpointed state store, the last non-null rating and votes by report order
 (observed_at, arrived_at, update_id), the latest observation time and the
 report count.  A late report observed earlier than one already seen sorts
@@ -29,11 +28,11 @@ from pyspark.sql import functions as F
 from reelframe.session import work_dir
 from reelframe.sources.readers import FEED_SCHEMA
 from reelframe.sources.sinks import fingerprint, path_exists, remove_own
+from reelframe.streaming.ingest import MAX_FILE_AGE
 
 OUTPUT_BUCKETS = 256
 # Files taken per micro-batch, so a backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 1000
-DEDUPE_HORIZON = "1 day"
 ALLOWED_LATENESS = "1 hour"
 LATEST_SCHEMA = ("tconst string, rating double, votes bigint, last_observed_at timestamp, "
                  "n_reports bigint, bucket int")
@@ -42,7 +41,7 @@ LATEST_SCHEMA = ("tconst string, rating double, votes bigint, last_observed_at t
 def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The feed as a stream of Parquet files landing in ``feed_dir``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(FEED_SCHEMA).format("parquet").option("maxFileAge", MAX_FILE_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -57,8 +56,7 @@ def _last(value: str) -> Column:
 
 def latest_state(stream: DataFrame) -> DataFrame:
     """Per-title running state of the deduplicated feed (update output mode)."""
-    deduped = (stream.withWatermark("arrived_at", DEDUPE_HORIZON)
-               .dropDuplicates(["update_id", "arrived_at"]))
+    deduped = stream.dropDuplicates(["update_id"])
     return (deduped.groupBy("tconst")
             .agg(_last("averageRating").alias("_r"), _last("numVotes").alias("_v"),
                  F.max("observed_at").alias("last_observed_at"),
@@ -157,16 +155,17 @@ def hourly_update_counts(spark: SparkSession, feed_dir: str, table_dir: str, che
         .parquet(table_dir)
 
 
-def _feed_paths(spark: SparkSession, data_dir: str):
+def _feed_path(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The feed, one file or a folder of part files, and its fingerprint."""
     source = f"{data_dir.rstrip('/')}/rating_updates.parquet"
-    return data_dir.rstrip("/"), "rating_updates.parquet", fingerprint(spark, [source], "feed_stream")
+    return source, fingerprint(spark, [source], "feed_stream")
 
 
 def run_stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per title, maintained by the feed stream."""
-    feed_dir, glob, key = _feed_paths(spark, data_dir)
+    feed, key = _feed_path(spark, data_dir)
     base = work_dir(spark, "stream", f"latest_ratings-{key}")
-    return stream_latest_ratings(spark, feed_dir, f"{base}/table", f"{base}/checkpoint", glob)
+    return stream_latest_ratings(spark, feed, f"{base}/table", f"{base}/checkpoint")
 
 
 def run_hourly_update_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,10 +176,10 @@ def run_hourly_update_counts_stream(spark: SparkSession, data_dir: str) -> DataF
     can no longer change, so they are closed from the same per-report rules
     and added to the emitted hours.
     """
-    feed_dir, glob, key = _feed_paths(spark, data_dir)
+    feed, key = _feed_path(spark, data_dir)
     base = work_dir(spark, "stream", f"hourly_counts-{key}")
-    emitted = hourly_update_counts(spark, feed_dir, f"{base}/table", f"{base}/checkpoint", glob)
-    reports = spark.read.schema(FEED_SCHEMA).parquet(f"{feed_dir}/{glob}")
+    emitted = hourly_update_counts(spark, feed, f"{base}/table", f"{base}/checkpoint")
+    reports = spark.read.schema(FEED_SCHEMA).parquet(feed)
     still_open = (hourly_counts_batch(reports)
                   .join(emitted.select("window_start"), "window_start", "left_anti"))
     return emitted.unionByName(still_open)

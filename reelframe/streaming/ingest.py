@@ -10,8 +10,6 @@ loses nor repeats a file's rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans.cleaning import type_episode_ratings
@@ -22,6 +20,7 @@ from reelframe.sources.sinks import fingerprint
 # Files taken per micro-batch: a backlog of landed files is worked off in
 # bounded batches instead of one batch of everything.
 MAX_FILES_PER_TRIGGER = 1000
+MAX_FILE_AGE = "36500d"
 
 TYPED_RATINGS_SCHEMA = ("series_primaryTitle string, seasonNumber int, episodeNumber int, "
                         "episode_averageRating double, episode_numVotes bigint")
@@ -36,6 +35,8 @@ def ratings_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
     if fmt in ("csv", "tsv"):
         reader = (reader.option("header", True).option("sep", "\t" if fmt == "tsv" else ",")
                   .option("escape", '"'))
+    # Files count as new however old they are when they land.
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -66,6 +67,5 @@ def run_ingest_episode_ratings_stream(spark: SparkSession, data_dir: str) -> Dat
     source = f"{data_dir.rstrip('/')}/episode_ratings.parquet"
     key = fingerprint(spark, [source], "ingest_ratings")
     base = work_dir(spark, "stream", f"episode_ratings-{key}")
-    return ingest_episode_ratings(spark, data_dir.rstrip("/"), f"{base}/table",
-                                  f"{base}/checkpoint", fmt="parquet",
-                                  file_glob=os.path.basename(source))
+    # The table is one file or a folder of part files.
+    return ingest_episode_ratings(spark, source, f"{base}/table", f"{base}/checkpoint", fmt="parquet")
