@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from reelframe.session import work_dir
 from reelframe.sources.readers import FEED_SCHEMA
 from reelframe.sources.sinks import fingerprint, path_exists, remove_own
-from reelframe.streaming.ingest import MAX_FILE_AGE
+from reelframe.streaming.ingest import MAX_FILE_AGE, landing_place
 
 OUTPUT_BUCKETS = 256
 # Files taken per micro-batch, so a backlog is worked off in bounded batches.
@@ -164,8 +164,9 @@ def _feed_path(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 def run_stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rating per title, maintained by the feed stream."""
     feed, key = _feed_path(spark, data_dir)
+    folder, name = landing_place(spark, feed)
     base = work_dir(spark, "stream", f"latest_ratings-{key}")
-    return stream_latest_ratings(spark, feed, f"{base}/table", f"{base}/checkpoint")
+    return stream_latest_ratings(spark, folder, f"{base}/table", f"{base}/checkpoint", name)
 
 
 def run_hourly_update_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +178,9 @@ def run_hourly_update_counts_stream(spark: SparkSession, data_dir: str) -> DataF
     and added to the emitted hours.
     """
     feed, key = _feed_path(spark, data_dir)
+    folder, name = landing_place(spark, feed)
     base = work_dir(spark, "stream", f"hourly_counts-{key}")
-    emitted = hourly_update_counts(spark, feed, f"{base}/table", f"{base}/checkpoint")
+    emitted = hourly_update_counts(spark, folder, f"{base}/table", f"{base}/checkpoint", name)
     reports = spark.read.schema(FEED_SCHEMA).parquet(feed)
     still_open = (hourly_counts_batch(reports)
                   .join(emitted.select("window_start"), "window_start", "left_anti"))

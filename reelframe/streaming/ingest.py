@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelframe.plans.cleaning import type_episode_ratings
 from reelframe.session import work_dir
 from reelframe.sources.readers import RATING_COLUMNS, text_schema
-from reelframe.sources.sinks import fingerprint
+from reelframe.sources.sinks import _jvm_fs, fingerprint
 
 # Files taken per micro-batch: a backlog of landed files is worked off in
 # bounded batches instead of one batch of everything.
@@ -44,6 +44,15 @@ def ratings_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
     return type_episode_ratings(reader.load(landing_dir))
 
 
+def landing_place(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """The folder to watch for ``table``, and the file's name where it is a single file."""
+    fs, path = _jvm_fs(spark, table)
+    if fs.getFileStatus(path).isFile():
+        folder, _, name = table.rpartition("/")
+        return folder, name
+    return table, None
+
+
 def ingest_episode_ratings(spark: SparkSession, landing_dir: str, table_dir: str,
                            checkpoint: str, fmt: str = "parquet", file_glob: str | None = None,
                            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -67,5 +76,5 @@ def run_ingest_episode_ratings_stream(spark: SparkSession, data_dir: str) -> Dat
     source = f"{data_dir.rstrip('/')}/episode_ratings.parquet"
     key = fingerprint(spark, [source], "ingest_ratings")
     base = work_dir(spark, "stream", f"episode_ratings-{key}")
-    # The table is one file or a folder of part files.
-    return ingest_episode_ratings(spark, source, f"{base}/table", f"{base}/checkpoint", fmt="parquet")
+    folder, name = landing_place(spark, source)
+    return ingest_episode_ratings(spark, folder, f"{base}/table", f"{base}/checkpoint", file_glob=name)
