@@ -8,15 +8,17 @@ sets reaches a threshold; linked documents form a group.
    groups of copies cost nothing further on.
 2. The forest: ``TREES`` orders of the signature's values.  In each, the
    representatives are sorted by their values in that order, and each is paired
-   with the ``NEIGHBOURS`` rows that follow it while they share at least the
-   first ``DEPTH`` values.  Sorting puts longest common prefixes side by side,
-   so the depth adapts: where few documents share a prefix all of them are
-   paired, where many do only those that agree further.  A link between two
-   documents of a crowded region is missed if they are further apart than that
-   in every tree and no other document joins them; this is rare.
+   with the ``NEARBY`` rows before it while they share at least the first
+   ``DEPTH`` values.  Sorting puts longest common prefixes side by side, so the
+   depth adapts: where few documents share a prefix all of them are paired,
+   where many do only those that agree further.
 3. Pairs are confirmed on the full shingle sets, in two steps.  First each
    document's most similar smaller partner, which joins nearly every group;
    then all pairs whose ends are still in different groups.
+4. In crowded regions a link can lie further apart.  So the forest is searched
+   again with ``BEYOND`` neighbours that skip the rows of a document's own
+   group.  A large group then counts as nothing between two documents, and
+   every document beside it is compared with its members.
 
 The sorted rows are range-partitioned, so a crowded prefix spreads over many
 tasks; the few rows at partition edges are paired in a second small pass.
@@ -38,7 +40,8 @@ from .words import NON_SPACE, blocks, mix, split_words, window_hashes
 VALUES = 128
 TREES = 32
 DEPTH = 4
-NEIGHBOURS = 32
+NEARBY = 4
+BEYOND = 32
 # Of the 8 values after the shared prefix, so many must agree for a pair to be checked.
 # All 32 trees together miss about 6 of 100,000 pairs whose similarity is exactly 0.8,
 # and fewer of those that are more similar.
@@ -88,14 +91,14 @@ def _signatures(size: int):
                 n = np.diff(at)
                 full = np.flatnonzero(n)
                 keys = np.zeros((2, len(n)), np.uint64)
-                values = np.zeros((len(n), VALUES), np.uint32)
+                values = np.zeros((len(n), VALUES), np.uint16)
                 if len(full):
                     start = at[:-1][full]
                     for k, salt in enumerate((11, 29)):
                         keys[k, full] = np.add.reduceat(mix(hashes + np.uint64(salt)), start)
                     for k in range(VALUES):
                         least = np.minimum.reduceat((hashes ^ _FLIP[k]) * _MULTIPLY[k], start)
-                        values[full, k] = least >> np.uint64(32)
+                        values[full, k] = (least >> np.uint64(24)).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n.astype(np.int64)), *(pa.array(k.view(np.int64)) for k in keys),
                      pa.array([v.tobytes() for v in values], pa.binary())],
@@ -103,80 +106,103 @@ def _signatures(size: int):
     return sign
 
 
+_PLACE = ["prefix", "rest", "id", "n", "label"]
+
+
 def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per representative and tree: its place in that tree's order."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, VALUES)
-        ids, n = batch.column("id").to_numpy(), batch.column("n").to_numpy()
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
+        same = [batch.column(c) for c in ("id", "n", "label")]
         for tree, order in enumerate(_ORDERS):
-            prefix = np.full(len(ids), tree, np.uint64)
+            prefix = np.full(len(values), tree, np.uint64)
             for k in order[:DEPTH]:
                 prefix = mix(prefix * np.uint64(31) + values[:, k])
             rest = np.ascontiguousarray(values[:, order[DEPTH:]].astype(np.uint8))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(prefix.view(np.int64)), pa.array(rest.view(">i8")[:, 0].astype(np.int64)),
-                 pa.array(ids), pa.array(n)], ["prefix", "rest", "id", "n"])
+                [pa.array(prefix.view(np.int64)), pa.array(rest.view(">i8")[:, 0].astype(np.int64)), *same], _PLACE)
 
 
-def _neighbours(threshold: float, edges: bool):
-    """Pair the rows of a sorted partition; with ``edges``, also return its outermost rows."""
-    names, parts = ["prefix", "rest", "id", "n"], round(threshold * 1000)
+def _neighbours(threshold: float, count: int, edges: bool):
+    """Pair each row of a sorted partition with the ``count`` rows of other groups before it.
+
+    With ``edges``, also return the partition's outermost rows.
+    """
+    parts = round(threshold * 1000)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = head = None
+        head = tail = np.zeros((len(_PLACE), 0), np.int64)
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in names])
-            kept = 0 if tail is None else tail.shape[1]
-            rows = rows if tail is None else np.concatenate([tail, rows], axis=1)
-            found = []
-            for step in range(1, NEIGHBOURS + 1):
-                x, y = rows[:, :-step], rows[:, step:]
+            if not batch.num_rows:
+                continue
+            fresh = np.stack([batch.column(c).to_numpy() for c in _PLACE])
+            rows = np.concatenate([tail, fresh], axis=1)
+            prefix, label = rows[0], rows[4]
+            # Where the run of rows of one group that a row stands in begins.
+            new = np.append(True, label[1:] != label[:-1])
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            here = np.arange(tail.shape[1], rows.shape[1])
+            before, found = here, []
+            for _ in range(count):
+                here, before = here[before > 0], before[before > 0] - 1
+                before = np.where(label[before] == label[here], first[before] - 1, before)
+                near = (before >= 0) & (prefix[before] == prefix[here])
+                here, before = here[near], before[near]
+                x, y = rows[:, before], rows[:, here]
                 same = np.frombuffer((x[1] ^ y[1]).tobytes(), np.uint8).reshape(-1, 8) == 0
                 agree = same.sum(axis=1)
                 small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
-                fits = (x[0] == y[0]) & (agree >= AGREE) & (1000 * small >= parts * large) & (x[2] != y[2])
-                fits[:max(0, kept - step)] = False   # already paired with the batch before
+                fits = (agree >= AGREE) & (1000 * small >= parts * large)
                 found.append(np.stack([np.maximum(x[2], y[2]), np.minimum(x[2], y[2]), agree])[:, fits])
-            found = np.concatenate(found, axis=1)
-            yield _pair_rows(found, None)
-            if head is None or head.shape[1] < NEIGHBOURS:
-                fresh = rows[:, kept:]
-                head = fresh[:, :NEIGHBOURS] if head is None else np.concatenate([head, fresh], 1)[:, :NEIGHBOURS]
-            tail = rows[:, -NEIGHBOURS:]
-        if edges and tail is not None:
+            yield _pair_rows(np.concatenate(found, axis=1), None)
+            head = _outermost(np.concatenate([head, fresh], axis=1), count, 1)
+            tail = _outermost(rows, count, -1)
+        if edges and tail.shape[1]:
             yield _pair_rows(None, np.unique(np.concatenate([head, tail], axis=1), axis=1))
     return pairs
 
 
+def _outermost(rows: np.ndarray, count: int, step: int) -> np.ndarray:
+    """The first ``count`` rows and the first ``count`` of other groups than the first row's.
+
+    With ``step`` -1, the last ones.
+    """
+    other = np.flatnonzero(rows[4] != rows[4][::step][0])
+    return rows[:, np.union1d(np.arange(rows.shape[1])[::step][:count], other[::step][:count])]
+
+
 def _pair_rows(pairs: np.ndarray | None, edge: np.ndarray | None) -> pa.RecordBatch:
     n = (pairs if edge is None else edge).shape[1]
     none = [pa.nulls(n, pa.int64())]
     columns = [pa.array(x) for x in (pairs if edge is None else edge)]
-    return pa.RecordBatch.from_arrays(columns + none * 4 if edge is None else none * 3 + columns,
-                                      ["a", "b", "agree", "prefix", "rest", "id", "n"])
+    return pa.RecordBatch.from_arrays(columns + none * 5 if edge is None else none * 3 + columns,
+                                      ["a", "b", "agree", *_PLACE])
 
 
-_PAIR_SCHEMA = "a long, b long, agree long, prefix long, rest long, id long, n long"
+_PLACE_SCHEMA = ", ".join(f"{c} long" for c in _PLACE)
+_PAIR_SCHEMA = f"a long, b long, agree long, {_PLACE_SCHEMA}"
 
 
-def candidate_pairs(representatives: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a > b`` that are neighbours in some tree, with the agreement summed over trees."""
-    rows = representatives.select("id", "n", "signature").mapInArrow(
-        _plant, "prefix long, rest long, id long, n long")
+def candidate_pairs(sets: DataFrame, threshold: float, count: int) -> DataFrame:
+    """Pairs ``a > b`` of different ``label`` that are neighbours in some tree.
+
+    ``agree`` is their agreement summed over the trees.
+    """
+    rows = sets.select("id", "n", "label", "signature").mapInArrow(_plant, _PLACE_SCHEMA)
     order = ["prefix", "rest", "id"]
     found = settle(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_neighbours(threshold, True), _PAIR_SCHEMA))
-    # Outermost rows only: 2 * NEIGHBOURS for each partition.
-    edges = (found.where("a is null").select("prefix", "rest", "id", "n").coalesce(1)
-             .sortWithinPartitions(*order).mapInArrow(_neighbours(threshold, False), _PAIR_SCHEMA))
+                   .mapInArrow(_neighbours(threshold, count, True), _PAIR_SCHEMA))
+    # Outermost rows only: at most 4 * count for each partition.
+    edges = (found.where("a is null").select(*_PLACE).coalesce(1)
+             .sortWithinPartitions(*order).mapInArrow(_neighbours(threshold, count, False), _PAIR_SCHEMA))
     return (found.where("a is not null").unionByName(edges).groupBy("a", "b")
             .agg(F.sum("agree").alias("agree")))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets are at least ``threshold`` similar."""
+    """The groups ``a`` and ``b`` of the pairs whose full shingle sets are at least ``threshold`` similar."""
     parts = round(threshold * 1000)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,11 +216,12 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) -> D
                     both.sort()
                     shared = int(np.count_nonzero(both[1:] == both[:-1]))
                     keep.append(shared > 0 and 1000 * shared >= parts * (len(both) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(c).filter(pa.array(keep, pa.bool_())) for c in ("group_a", "group_b")], ["a", "b"])
 
     texts = [docs.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
-    return pairs.select("a", "b").join(texts[0], "a").join(texts[1], "b").select(
-        "a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    return pairs.join(texts[0], "a").join(texts[1], "b").select(
+        "group_a", "group_b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -210,33 +237,28 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = settle(texts.mapInArrow(_signatures(shingle),
                                      "id long, n long, key1 long, key2 long, signature binary"))
-    sets = (signed.where("n > 0 and id is not null").groupBy("n", "key1", "key2")
-            .agg(F.min(F.struct("id", "signature")).alias("x")).select("n", "key1", "key2", "x.*"))
-    sets = settle(sets)
-    pairs = settle(candidate_pairs(sets, threshold))
-    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
-    groups = settle(connected_components(confirm(nearest, texts, shingle, threshold)))
-    for end in "ab":
-        pairs = _relabel(pairs, groups, end)
-    rest = confirm(pairs.where("group_a != group_b"), texts, shingle, threshold)
-    for end in "ab":
-        rest = _relabel(rest, groups, end)
-    joined = connected_components(rest.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    member = sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
-        "n", "key1", "key2", F.coalesce("component", "id").alias("node"))
-    member = member.join(joined, "node", "left").select(
-        "n", "key1", "key2", F.coalesce("component", "node").alias("group"))
+    sets = settle(signed.where("n > 0 and id is not null").groupBy("n", "key1", "key2")
+                  .agg(F.min(F.struct("id", "signature")).alias("x")).select("n", "key1", "key2", "x.*"))
+
+    def link(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Merge the groups that a confirmed pair joins."""
+        for end in "ab":
+            pairs = pairs.join(groups.select(F.col("id").alias(end), F.col("label").alias(f"group_{end}")), end)
+        merged = connected_components(confirm(pairs.where("group_a != group_b"), texts, shingle, threshold))
+        return settle(groups.join(merged.withColumnRenamed("node", "label"), "label", "left")
+                      .select("id", F.coalesce("component", "label").alias("label")))
+
+    groups = sets.select("id", F.col("id").alias("label"))
+    pairs = settle(candidate_pairs(sets.withColumn("label", F.col("id")), threshold, NEARBY))
+    groups = link(groups, pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b")))
+    groups = link(groups, pairs)
+    groups = link(groups, candidate_pairs(sets.join(groups, "id"), threshold, BEYOND))
+    member = sets.join(groups, "id").select("n", "key1", "key2", F.col("label").alias("group"))
     return signed.select("id", "n", "key1", "key2").join(member, ["n", "key1", "key2"], "left").select(
         "id", F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("group"))
 
 
-def _relabel(pairs: DataFrame, groups: DataFrame, end: str) -> DataFrame:
-    """Add the group of one end of each pair."""
-    names = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    return pairs.join(names, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-
-
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """Keep one document of every near-duplicate group, the one with the smallest id."""
     groups = group_near_duplicates(docs, id_col, **options).where("id != group").select(
