@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import (
-    episodes_page, feed, models, publish, quality, ratings_page, series_checks, trends_page,
+    episodes_page, feed, models, publish, quality, ratings_page, series_checks, title_links, trends_page,
 )
 from reelframe.streaming import feed_stream, ingest
 
@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "rating_band_counts": ratings_page.run_rating_band_counts,
     "genre_share_by_type": ratings_page.run_genre_share_by_type,
     "top_titles": ratings_page.run_top_titles,
+    "top_titles_chart": ratings_page.run_top_titles_chart,
     "top_titles_by_type": ratings_page.run_top_titles_by_type,
     "top_titles_per_year": ratings_page.run_top_titles_per_year,
     "genre_frequency": ratings_page.run_genre_frequency,
@@ -60,6 +61,9 @@ JOBS: dict[str, Job] = {
     "runtime_trend": trends_page.run_runtime_trend,
     "decade_genre_stats": trends_page.run_decade_genre_stats,
     "genre_pair_counts": trends_page.run_genre_pair_counts,
+    "genre_popularity_trend": trends_page.run_genre_popularity_trend,
+    "link_episode_ratings": title_links.run_link_episode_ratings,
+    "similar_titles": title_links.run_similar_titles,
     # episodes page
     "series_with_episodes": episodes_page.run_series_with_episodes,
     "series_catalog": episodes_page.run_series_catalog,
@@ -94,9 +98,11 @@ JOBS: dict[str, Job] = {
     "rating_as_of": feed.run_rating_as_of,
     "late_update_report": feed.run_late_update_report,
     "rating_change_events": feed.run_rating_change_events,
+    "title_rating_history": feed.run_title_rating_history,
     # models
     "genre_rating_effects": models.run_genre_rating_effects,
     "episode_rating_forecast": models.run_episode_rating_forecast,
+    "episode_rating_forecast_backtest": models.run_episode_rating_forecast_backtest,
     "title_genre_clusters": models.run_title_genre_clusters,
     # publishing
     "publish_ratings_page": publish.run_publish_ratings_page,

@@ -1,6 +1,6 @@
 """Reusable DataFrame operators built from Spark's own relational operators."""
 
-from reelframe.operators.histogram import histogram, nice_widths
+from reelframe.operators.histogram import histogram
 from reelframe.operators.ranking import (
     best_by_key, first_by_key, first_n_flag, order_by_total, share_of_total, top_k,
     top_k_per_group,
@@ -8,6 +8,6 @@ from reelframe.operators.ranking import (
 from reelframe.operators.sequence import ordered_sequence
 from reelframe.operators.sketches import distinct_count_exact_when_small
 
-__all__ = ["histogram", "nice_widths", "best_by_key", "first_by_key", "first_n_flag",
+__all__ = ["histogram", "best_by_key", "first_by_key", "first_n_flag",
            "order_by_total", "share_of_total", "top_k", "top_k_per_group", "ordered_sequence",
            "distinct_count_exact_when_small"]

@@ -1,11 +1,11 @@
-"""Equal-width histograms with a round bin width, computed in exact decimals.
+"""Equal-width histograms with a round bin width and exact decimal edges.
 
 The input is first reduced to counts per (group, value), a partial
 aggregation that shrinks the data before any shuffle; widths and bins are
-then computed on that small table.  Bin edges are exact: values are cast to
-decimals (a double such as 7.1 becomes exactly 7.1) and divided by a width
-of the form 1, 2 or 5 times a power of ten by multiplying with its exact
-decimal inverse, so 0.3 / 0.1 is 3 and not 2.999...
+then computed on that small table.  A width is a whole number times a power of
+ten, so each edge is one division of whole numbers: the double nearest to the
+exact decimal.  Values are compared with those edges, so 0.3 falls in the bin
+that starts at 0.3, and 7.4999999 stays below 7.5.
 """
 
 from __future__ import annotations
@@ -13,36 +13,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VALUE_TYPE = "decimal(19,6)"
-INVERSE_TYPE = "decimal(17,9)"
-WIDTH_TYPE = "decimal(19,6)"
 
+def _power_of_ten(exponent: Column) -> Column:
+    return F.pow(F.lit(10.0), exponent)
 
-def nice_widths(min_exp: int = -6, max_exp: int = 8) -> list[Decimal]:
-    """Candidate widths 1, 2 and 5 times 10**e, ascending."""
-    out = []
-    for e in range(min_exp, max_exp + 1):
-        for m in (1, 2, 5):
-            out.append(Decimal(m).scaleb(e))
-    return out
 
+def _edge(k: Column, width: Column, origin: Decimal) -> Column:
+    """``origin + k * width`` for a width struct of ``digits`` and ``exponent``."""
+    places = max(0, -origin.as_tuple().exponent)
+    scale = F.greatest(-width["exponent"], F.lit(places))
+    whole = (F.lit(float(origin.scaleb(places))) * _power_of_ten(scale - places)
+             + k * width["digits"] * _power_of_ten(scale + width["exponent"]))
+    return whole / _power_of_ten(scale)
 
-def _width_choice(lo, hi, origin: Decimal, max_bins: int):
-    """Smallest candidate width giving at most ``max_bins`` bins over [lo, hi]."""
-    cands = F.array(*[F.struct(F.lit(str(w)).cast(WIDTH_TYPE).alias("w"),
-                               F.lit(str(Decimal(1) / w)).cast(INVERSE_TYPE).alias("inv"))
-                      for w in nice_widths()])
-    o = F.lit(str(origin)).cast(VALUE_TYPE)
 
-    def fits(s):
-        return (F.floor((hi - o) * s["inv"]) - F.floor((lo - o) * s["inv"]) + 1) <= max_bins
+def _bin(value: Column, width: Column, origin: Decimal) -> Column:
+    """The number of the bin that holds ``value``: a first guess, moved by one where an edge says so."""
+    guess = F.rint((value - float(origin)) / _edge(F.lit(1.0), width, Decimal(0)))
+    return (F.when(value < _edge(guess, width, origin), guess - 1)
+            .when(value >= _edge(guess + 1, width, origin), guess + 1).otherwise(guess))
 
-    chosen = F.element_at(F.filter(cands, fits), 1)
-    one = F.struct(F.lit("1").cast(WIDTH_TYPE).alias("w"), F.lit("1").cast(INVERSE_TYPE).alias("inv"))
-    return F.when(lo == hi, one).otherwise(chosen)
+
+def _round_width(lo: Column, hi: Column, origin: Decimal, max_bins: int) -> Column:
+    """The smallest of 1, 2 or 5 times a power of ten giving at most ``max_bins`` bins over [lo, hi]."""
+    power = F.floor(F.log10((hi - lo) / max_bins)).cast("int")
+    widths = F.array(*[F.struct(F.lit(digits).alias("digits"), (power + step).alias("exponent"))
+                       for step in range(-1, 4) for digits in (1.0, 2.0, 5.0)])
+    fitting = F.filter(widths, lambda w: _bin(hi, w, origin) - _bin(lo, w, origin) + 1 <= max_bins)
+    one = F.struct(F.lit(1.0).alias("digits"), F.lit(0).alias("exponent"))
+    return F.when(lo == hi, one).otherwise(F.get(fitting, F.lit(0)))
 
 
 def histogram(df: DataFrame, value_col: str, group_cols: Sequence[str] = (), max_bins: int = 20,
@@ -56,38 +58,31 @@ def histogram(df: DataFrame, value_col: str, group_cols: Sequence[str] = (), max
     ``bin_start``, ``bin_end``, ``n`` (the rows in the bin).  Null values are
     ignored.
     """
-    origin_d = Decimal(str(origin))
+    start = Decimal(str(origin))
     groups = list(group_cols)
     # A constant group stands in when no group columns are given, so the
     # one-row width table joins on a key instead of as a cross product.
     keys = groups or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
     counted = (base.where(F.col(value_col).isNotNull())
-               .groupBy(*keys, F.col(value_col).cast(VALUE_TYPE).alias("_v"))
+               .groupBy(*keys, F.col(value_col).cast("double").alias("_v"))
                .agg(F.count(F.lit(1)).alias("_n")))
-    o = F.lit(str(origin_d)).cast(VALUE_TYPE)
     if width is None:
-        stats = counted.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        stats = stats.select(*keys, _width_choice(F.col("_lo"), F.col("_hi"), origin_d,
-                                                  max_bins).alias("_w"))
-        binned = counted.join(stats, keys, "inner")
-        binned = binned.withColumn("_k", F.floor((F.col("_v") - o) * F.col("_w.inv")))
-        binned = binned.withColumn("_width", F.col("_w.w"))
+        ranges = counted.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        widths = ranges.select(*keys, _round_width(F.col("_lo"), F.col("_hi"), start, max_bins).alias("_w"))
+        sized = counted.join(widths, keys)
     else:
-        w = Decimal(str(width))
-        if w <= 0:
+        given = Decimal(str(width))
+        if given <= 0:
             raise ValueError("width must be positive")
-        wl = F.lit(str(w)).cast(WIDTH_TYPE)
-        binned = counted.withColumn("_width", wl).withColumn(
-            "_k", F.floor((F.col("_v") - o) / wl))
-    out = (binned.groupBy(*keys, "_width", "_k")
-           .agg(F.sum("_n").alias("n"))
-           .select(*groups,
-                   F.col("_width").cast("double").alias("width"),
-                   (o + F.col("_k") * F.col("_width")).cast("double").alias("bin_start"),
-                   (o + (F.col("_k") + 1) * F.col("_width")).cast("double").alias("bin_end"),
-                   F.col("n").cast("bigint").alias("n")))
-    return out
-
-
-__all__ = ["histogram", "nice_widths"]
+        exponent = given.as_tuple().exponent
+        sized = counted.withColumn("_w", F.struct(F.lit(float(given.scaleb(-exponent))).alias("digits"),
+                                                  F.lit(exponent).alias("exponent")))
+    w, k = F.col("_w"), F.col("_k")
+    return (sized.groupBy(*keys, "_w", _bin(F.col("_v"), w, start).alias("_k"))
+            .agg(F.sum("_n").cast("bigint").alias("n"))
+            .select(*groups, _edge(F.lit(1.0), w, Decimal(0)).alias("width"), _edge(k, w, start).alias("bin_start"),
+                    _edge(k + 1, w, start).alias("bin_end"), "n"))
+
+
+__all__ = ["histogram"]

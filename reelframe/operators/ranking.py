@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.functions.stats import exact_sum
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their rank from 1.
@@ -61,14 +63,14 @@ def share_of_total(df: DataFrame, count_col: str, within: Sequence[str] = (),
 
 
 def order_by_total(df: DataFrame, label: str, value: str, total_col: str = "total",
-                   position_col: str = "position") -> DataFrame:
-    """Labels ordered by the sum of ``value`` over their rows, smallest total first.
+                   position_col: str = "position", count_col: str = "n") -> DataFrame:
+    """Labels ordered by the sum of ``value`` over their ``n`` rows, smallest total first.
 
     This is the stacked view of a bar chart: rows sharing a label (titles
     with the same name) add up into one bar.  The aggregate combines inside
     each task; the ordering runs over one row per label.
     """
-    totals = df.groupBy(label).agg(F.sum(value).alias(total_col))
+    totals = df.groupBy(label).agg(exact_sum(value).alias(total_col), F.count(F.lit(1)).alias(count_col))
     w = Window.orderBy(F.col(total_col).asc(), F.col(label).asc())
     return totals.withColumn(position_col, F.row_number().over(w) - 1)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.operators.ranking import top_k
@@ -126,6 +126,41 @@ def rating_change_events(reports: DataFrame, min_change_tenths: int = 5,
                     F.col("averageRating").alias("to_rating")))
 
 
+def title_rating_history(reports: DataFrame) -> DataFrame:
+    """From when to when each title had which rating and votes, from deduplicated reports.
+
+    A title's state is its last known rating and votes; a row spans the
+    instants over which it stays the same, and the current one has no
+    ``valid_to``.  Days are worked through apart, each starting from the state
+    the days before left, so the reports of one busy title spread over tasks.
+    """
+    day, by_day = ["tconst", "day"], Window.partitionBy("tconst").orderBy("day")
+    within = Window.partitionBy("tconst", "day").orderBy("valid_from")
+    known = (reports.groupBy("tconst", F.col("observed_at").alias("valid_from"))
+             .agg(last_non_null("averageRating").alias("rating"), last_non_null("numVotes").alias("votes"))
+             .withColumn("day", F.to_date("valid_from")))
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("valid_from"))).alias(f"day_{c}")
+              for c in ("rating", "votes")]
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    opening = known.groupBy(*day).agg(*latest).select(
+        *day, F.last("day_rating", True).over(before).alias("old_rating"),
+        F.last("day_votes", True).over(before).alias("old_votes"), (F.row_number().over(by_day) == 1).alias("new"))
+    states = known.join(opening, day).select(
+        *day, "valid_from", "new", "old_rating", "old_votes", F.row_number().over(within).alias("at"),
+        *[F.coalesce(F.last(c, True).over(within), f"old_{c}").alias(c) for c in ("rating", "votes")])
+
+    def same(c: str) -> Column:
+        return F.col(c).eqNullSafe(F.when(F.col("at") == 1, F.col(f"old_{c}")).otherwise(F.lag(c).over(within)))
+
+    begins = ~(same("rating") & same("votes")) | (F.col("new") & (F.col("at") == 1))
+    runs = states.withColumn("begins", begins).where("begins")
+    later = runs.groupBy(*day).agg(F.min("valid_from").alias("first")).select(
+        *day, F.lead("first").over(by_day).alias("next_day"))
+    return runs.join(later, day).select(
+        "tconst", "valid_from", F.coalesce(F.lead("valid_from").over(within), "next_day").alias("valid_to"),
+        "rating", "votes")
+
+
 def upsert_title_ratings(titles: DataFrame, latest: DataFrame) -> DataFrame:
     """Deduplicated titles with the feed's latest non-null rating and votes merged in."""
     feed = latest.select("tconst", F.col("rating").alias("_r"), F.col("votes").alias("_v"),
@@ -174,6 +209,13 @@ def run_rating_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_change_events(cat.feed(), num_partitions=cat.partitions_for("feed"))
 
 
+def run_title_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history table of a delivery's feed and return it."""
+    cat = Catalog(spark, data_dir)
+    key = fingerprint(spark, cat.paths["rating_updates"], "title_rating_history")
+    return materialize(title_rating_history(cat.feed()), work_dir(spark, "history", f"title_ratings-{key}"))
+
+
 def run_upsert_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the deduplicated titles; write the table and its rejects.
 

@@ -14,17 +14,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.parsing import split_tags
+from reelframe.functions.stats import exact_mean
 from reelframe.operators.sequence import ordered_sequence
 from reelframe.plans.inputs import Catalog
 from reelframe.plans.quality import dedupe_titles
 
-# Largest genre vocabulary the ridge fit accepts; its statistics grow with the square.
-MAX_GENRES = 1024
-
 
 # -- genre effects -----------------------------------------------------------
 def genre_statistics(titles: DataFrame):
@@ -47,13 +45,11 @@ def genre_rating_effects(titles: DataFrame, alpha: float = 1.0) -> DataFrame:
     """Ridge coefficients of each genre; the null-genre row holds the intercept.
 
     Minimises sum((y - b - sum(w_g))^2) + alpha * sum(w_g^2); b is not
-    penalised.  Columns: genre, coefficient, n_titles.
+    penalised.  Columns: genre, coefficient, n_titles.  The driver holds one
+    number for each pair of genres.
     """
     spark = titles.sparkSession
     totals, per_genre, co = genre_statistics(titles)
-    n_genres = per_genre.count()
-    if n_genres > MAX_GENRES:
-        raise ValueError(f"{n_genres} distinct genres exceed the limit of {MAX_GENRES}")
     tot = totals.first()
     genres = per_genre.orderBy("genre").collect()
     names = [r["genre"] for r in genres]
@@ -89,47 +85,48 @@ def _episode_rows(ratings: DataFrame) -> DataFrame:
                     F.col("episode_averageRating").alias("rating")))
 
 
-def _sequenced_episodes(ratings: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Episodes per series in (season, episode, rating) order, numbered from 0."""
-    return ordered_sequence(_episode_rows(ratings), ["series"],
-                            [F.col("season").asc(), F.col("episode").asc(),
-                             F.col("rating").asc()], num_partitions=num_partitions)
+def _from_the_end(episodes: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Episodes per series, the last one numbered 0."""
+    return ordered_sequence(episodes, ["series"], [F.col("season").desc(), F.col("episode").desc(),
+                                                   F.col("rating").desc()], num_partitions=num_partitions)
 
 
-def weighted_forecast(seq: DataFrame, half_life: float = 5.0) -> DataFrame:
-    """Exponentially weighted mean per series; the last episode weighs most."""
-    last = seq.groupBy("series").agg(F.max("position").alias("_last"))
-    w = F.pow(F.lit(0.5), (F.col("_last") - F.col("position")) / F.lit(half_life))
-    return (seq.join(last, "series")
-            .groupBy("series")
-            .agg((F.sum(w * F.col("rating")) / F.sum(w)).alias("predicted_rating"),
-                 F.count(F.lit(1)).alias("n_episodes"),
-                 F.max(F.struct("season", "episode")).alias("_le"))
-            .select("series", "n_episodes", F.col("_le.season").alias("last_season"),
-                    F.col("_le.episode").alias("last_episode"), "predicted_rating"))
+def _forecast(half_life: float, after: int = 0) -> Column:
+    """Exponentially weighted mean rating; the episode numbered ``after`` weighs most, later ones nothing."""
+    age = F.col("position") - after
+    weight = F.when(age >= 0, F.pow(F.lit(0.5), age / F.lit(half_life)))
+    return F.sum(weight * F.col("rating")) / F.sum(weight)
 
 
 def episode_rating_forecast(ratings: DataFrame, half_life: float = 5.0,
                             num_partitions: int | None = None) -> DataFrame:
     """Predicted rating of each series' next episode from its rated episodes."""
-    return weighted_forecast(_sequenced_episodes(ratings, num_partitions), half_life)
+    return (_from_the_end(_episode_rows(ratings), num_partitions).groupBy("series")
+            .agg(F.count(F.lit(1)).alias("n_episodes"), F.max(F.struct("season", "episode")).alias("last"),
+                 _forecast(half_life).alias("predicted_rating"))
+            .select("series", "n_episodes", F.col("last.season").alias("last_season"),
+                    F.col("last.episode").alias("last_episode"), "predicted_rating"))
 
 
-def forecast_backtest(ratings: DataFrame, half_life: float = 5.0) -> DataFrame:
+def episode_rating_forecast_backtest(ratings: DataFrame, half_life: float = 5.0,
+                                     num_partitions: int | None = None) -> DataFrame:
     """Hold out each series' last episode and forecast it from the earlier ones.
 
-    Returns series, actual, predicted and the series' plain earlier mean, for
-    comparing the forecast's error with the naive mean's.
+    ``previous_rating``, the rating of the episode just before, is the naive
+    forecast to compare with.  An episode rated in several rows counts once,
+    with their mean.
     """
-    seq = _sequenced_episodes(ratings)
-    last = seq.groupBy("series").agg(F.max("position").alias("_last"))
-    seq = seq.join(last, "series")
-    held = seq.where(F.col("position") == F.col("_last")).select(
-        "series", F.col("rating").alias("actual"))
-    earlier = seq.where(F.col("position") < F.col("_last")).drop("_last")
-    pred = weighted_forecast(earlier, half_life).select("series", "predicted_rating")
-    mean = earlier.groupBy("series").agg(F.avg("rating").alias("mean_rating"))
-    return held.join(pred, "series").join(mean, "series")
+    episodes = _episode_rows(ratings).groupBy("series", "season", "episode").agg(exact_mean("rating").alias("rating"))
+    at = F.col("position")
+    tested = (_from_the_end(episodes, num_partitions).groupBy("series")
+              .agg(F.max(F.struct("season", "episode")).alias("last"), (F.count(F.lit(1)) - 1).alias("n_earlier"),
+                   F.max(F.when(at == 1, F.col("rating"))).alias("previous_rating"),
+                   F.max(F.when(at == 0, F.col("rating"))).alias("actual_rating"),
+                   _forecast(half_life, after=1).alias("predicted_rating"))
+              .where(F.col("n_earlier") > 0))
+    return tested.select("series", "last.season", "last.episode", "n_earlier", "previous_rating", "actual_rating",
+                         "predicted_rating",
+                         F.abs(F.col("predicted_rating") - F.col("actual_rating")).alias("abs_error"))
 
 
 # -- title clusters ------------------------------------------------------------
@@ -147,7 +144,8 @@ def title_genre_clusters(titles: DataFrame, k: int = 8, rating_weight: float = 1
             .select("tconst", "primaryTitle", "averageRating",
                     F.array_distinct(split_tags(F.col("genres"))).alias("genre_list"))
             .withColumn("rating_feature", F.col("averageRating") / F.lit(10.0) * rating_weight))
-    vec = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0)
+    vec = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0,
+                          vocabSize=2**31 - 1)
     vec_model = vec.fit(base)
     feats = VectorAssembler(inputCols=["genre_vec", "rating_feature"], outputCol="features")
     data = feats.transform(vec_model.transform(base))
@@ -182,6 +180,11 @@ def run_episode_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return episode_rating_forecast(cat.ratings(), num_partitions=cat.partitions_for("ratings"))
 
 
+def run_episode_rating_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    cat = Catalog(spark, data_dir)
+    return episode_rating_forecast_backtest(cat.ratings(), num_partitions=cat.partitions_for("ratings"))
+
+
 def run_title_genre_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_genre_clusters(Catalog(spark, data_dir).titles())
 

@@ -27,9 +27,9 @@ SERIES_BUCKETS = 256
 BUCKET_COLUMN = "series_bucket"
 
 
-def series_bucket(col: str = "series") -> F.Column:
+def series_bucket(col: str | F.Column = "series") -> F.Column:
     """The folder bucket of a series name (0 to ``SERIES_BUCKETS - 1``)."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(SERIES_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(col), F.lit(SERIES_BUCKETS)).cast("int")
 
 
 def publish_tables(tables: Sequence[tuple[str, DataFrame, str | None]],
@@ -60,6 +60,17 @@ def publish_tables(tables: Sequence[tuple[str, DataFrame, str | None]],
     return spark.createDataFrame(counts, "output string, n_rows bigint")
 
 
+def read_published(spark: SparkSession, out_dir: str, name: str, series: str | None = None) -> DataFrame:
+    """A published table with the columns of its query.
+
+    With ``series``, only that series' rows, read from its bucket's folder alone.
+    """
+    table = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+    if series is not None:
+        table = table.where((F.col("series") == series) & (F.col(BUCKET_COLUMN) == series_bucket(F.lit(series))))
+    return table.drop(BUCKET_COLUMN)
+
+
 def _out_dir(spark: SparkSession, page: str, out_dir: str | None) -> str:
     return out_dir or work_dir(spark, "publish", f"{page}-{uuid.uuid4().hex[:12]}")
 

@@ -61,11 +61,15 @@ def duplicate_titles(raw_titles: DataFrame) -> DataFrame:
 def dedupe_titles(titles: DataFrame) -> DataFrame:
     """One clean row per id: most votes (null lowest), then highest rating.
 
-    Rows still tied keep the largest of their other values, field by field.
+    Of rows still tied, the one with the smallest values stays, compared column
+    by column with nulls last.
     """
     others = [c for c in CLEAN_TITLE_COLUMNS if c != "tconst"]
-    return best_by_key(titles, ["tconst"], F.struct(F.col("numVotes"), F.col("averageRating")),
-                       others).select(*CLEAN_TITLE_COLUMNS)
+    # Smallest first: the complement of a number of votes turns its order around.
+    order = F.struct(F.col("numVotes").isNull(), F.bitwise_not("numVotes"), -F.col("averageRating"),
+                     *[x for c in others for x in (F.col(c).isNull(), F.col(c))])
+    return (titles.groupBy("tconst").agg(F.min_by(F.struct(*others), order).alias("row"))
+            .select("tconst", "row.*").select(*CLEAN_TITLE_COLUMNS))
 
 
 def genre_token_profile(raw_titles: DataFrame) -> DataFrame:

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.labels import (
-    ALL_LABEL, TYPE_LABELS, band_of, parse_band, type_label,
+    ALL_LABEL, TYPE_LABELS, band_of, parse_band, type_label, type_of_label,
 )
 from reelframe.functions.parsing import split_tags
 from reelframe.operators.histogram import histogram
 from reelframe.operators.ranking import (
-    best_by_key, first_n_flag, share_of_total, top_k, top_k_per_group,
+    best_by_key, first_n_flag, order_by_total, share_of_total, top_k, top_k_per_group,
 )
 from reelframe.operators.sketches import distinct_count_exact_when_small
 from reelframe.plans.inputs import Catalog
@@ -170,7 +170,7 @@ def _top_candidates(titles: DataFrame, min_votes: int, group_cols: Sequence[str]
     return best_by_key(cand, keys, F.struct("rating", "votes"), values)
 
 
-def top_titles(titles: DataFrame, title_type: str = "movie", min_votes: int = 5000,
+def top_titles(titles: DataFrame, title_type: str | Column = "movie", min_votes: int = 5000,
                k: int = 30) -> DataFrame:
     """The ``k`` best titles of a type by rating, then votes, then id."""
     chosen = titles.where(F.col("titleType") == title_type)
@@ -180,6 +180,14 @@ def top_titles(titles: DataFrame, title_type: str = "movie", min_votes: int = 50
                          "rating", "votes")
 
 
+def top_titles_chart(titles: DataFrame, type_label: str = "Películas", min_votes: int = 5000,
+                     k: int = 30) -> DataFrame:
+    """The top titles as stacked bars: one per name, ordered by the sum of its ratings."""
+    top = top_titles(titles, type_of_label(F.lit(type_label)), min_votes, k)
+    bars = order_by_total(top.where(F.col("title").isNotNull()), "title", "rating", "total_rating", count_col="n_titles")
+    return bars.select("position", "title", "total_rating", "n_titles")
+
+
 def top_titles_by_type(titles: DataFrame, min_votes: int = 5000, k: int = 30) -> DataFrame:
     """``top_titles`` for every type at once; ranks restart per type."""
     typed = titles.where(F.col("titleType").isNotNull()).withColumnRenamed("titleType", "title_type")
@@ -269,6 +277,10 @@ def run_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_titles(Catalog(spark, data_dir).titles())
 
 
+def run_top_titles_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_titles_chart(Catalog(spark, data_dir).titles())
+
+
 def run_top_titles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_titles_by_type(Catalog(spark, data_dir).titles())
 

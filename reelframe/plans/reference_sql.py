@@ -14,9 +14,10 @@ read.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from reelframe.functions.labels import rating_bands
 from reelframe.functions.parsing import MISSING_TOKENS
-from reelframe.operators.histogram import nice_widths
 
 _DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _INT = r"[+-]?[0-9]+"
@@ -127,9 +128,8 @@ WHERE (SELECT count(DISTINCT genre) FROM band_pairs) >= 3""",
     "dedup_titles": """
 SELECT * FROM clean_titles
 QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY numVotes DESC NULLS LAST,
-                           averageRating DESC NULLS LAST, titleType DESC NULLS LAST,
-                           primaryTitle DESC NULLS LAST, startYear DESC NULLS LAST,
-                           runtimeMinutes DESC NULLS LAST, genres DESC NULLS LAST) = 1""",
+                           averageRating DESC NULLS LAST, titleType NULLS LAST, primaryTitle NULLS LAST,
+                           startYear NULLS LAST, runtimeMinutes NULLS LAST, genres NULLS LAST) = 1""",
     "latest": """
 SELECT tconst,
        arg_max(averageRating, (observed_at, arrived_at, update_id))
@@ -177,7 +177,8 @@ def _thousands(x: str) -> str:
     return f"coalesce(format('{{:,}}', {x}), 'unknown')"
 
 
-_CANDS = ", ".join(f"({w}::DECIMAL(19,6), {1 / w}::DECIMAL(17,9))" for w in nice_widths())
+_WIDTHS = [Decimal(m).scaleb(e) for e in range(-6, 9) for m in (1, 2, 5)]
+_CANDS = ", ".join(f"({w}::DECIMAL(19,6), {1 / w}::DECIMAL(17,9))" for w in _WIDTHS)
 
 
 def _hist(group: str | None) -> str:
@@ -638,7 +639,73 @@ PUBLISH_EPISODES_PAGE_SQL = _counts([("series_catalog", SERIES_CATALOG_SQL),
                                      ("rated_episodes", RATED_EPISODES_SQL),
                                      ("episode_segments", EPISODE_SEGMENTS_SQL)])
 
+TOP_TITLES_CHART_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_rating, title) - 1 AS INTEGER) AS position, title, total_rating, n_titles
+FROM (SELECT title, CAST(sum(CAST(rating AS DECIMAL(18, 6))) AS DOUBLE) AS total_rating, count(*) AS n_titles
+      FROM ({TOP_TITLES_SQL}) WHERE title IS NOT NULL GROUP BY title)"""
+
+GENRE_POPULARITY_TREND_SQL = _with(["pairs"], """
+, votes AS (SELECT CAST(floor(year / 10) * 10 AS INTEGER) AS decade, genre, CAST(sum(numVotes) AS BIGINT) AS total_votes
+            FROM pairs WHERE numVotes IS NOT NULL GROUP BY ALL),
+shares AS (SELECT *, total_votes / nullif(sum(total_votes) OVER (PARTITION BY decade), 0) AS vote_share FROM votes)
+SELECT s.*, p.vote_share AS previous_share
+FROM shares s LEFT JOIN shares p ON p.genre = s.genre AND p.decade = s.decade - 10""")
+
+TITLE_RATING_HISTORY_SQL = _with(["reports"], """
+, states AS (
+  SELECT tconst, observed_at, last_value(averageRating IGNORE NULLS) OVER w AS rating,
+         last_value(numVotes IGNORE NULLS) OVER w AS votes
+  FROM reports
+  WINDOW w AS (PARTITION BY tconst ORDER BY observed_at, arrived_at, update_id ROWS UNBOUNDED PRECEDING)
+  QUALIFY row_number() OVER (PARTITION BY tconst, observed_at ORDER BY arrived_at DESC, update_id DESC) = 1),
+runs AS (
+  SELECT * FROM states
+  WINDOW t AS (PARTITION BY tconst ORDER BY observed_at)
+  QUALIFY row_number() OVER t = 1 OR rating IS DISTINCT FROM lag(rating) OVER t OR votes IS DISTINCT FROM lag(votes) OVER t)
+SELECT tconst, observed_at AS valid_from, lead(observed_at) OVER (PARTITION BY tconst ORDER BY observed_at) AS valid_to,
+       rating, votes FROM runs""")
+
+LINK_EPISODE_RATINGS_SQL = _with(["clean_titles", "clean_links", "typed_ratings"], """
+, found AS (
+  SELECT lower(trim(primaryTitle, ' ')) AS name, seasonNumber, episodeNumber, count(DISTINCT (tconst, episodeTconst)) AS n,
+         min(tconst) AS series, min(episodeTconst) AS episode
+  FROM clean_titles JOIN clean_links ON parentTconst = tconst WHERE episodeTconst IS NOT NULL GROUP BY ALL)
+SELECT r.*, CASE WHEN n = 1 THEN 'matched' WHEN n > 1 THEN 'ambiguous' ELSE 'unmatched' END AS status,
+       coalesce(n, 0) AS n_candidates, CASE WHEN n = 1 THEN series END AS series_tconst,
+       CASE WHEN n = 1 THEN episode END AS episode_tconst
+FROM typed_ratings r LEFT JOIN found f ON f.name = lower(trim(series_primaryTitle, ' '))
+ AND f.seasonNumber = r.seasonNumber AND f.episodeNumber = r.episodeNumber""")
+
+SIMILAR_TITLES_SQL = _with(["dedup_titles"], """
+, t AS (SELECT tconst, titleType, averageRating, numVotes, list_distinct(string_split(genres, ',')) AS g FROM dedup_titles),
+pairs AS (SELECT a.tconst, b.tconst AS similar_tconst, b.averageRating, b.numVotes,
+                 len(list_intersect(a.g, b.g)) AS common, common / (len(a.g) + len(b.g) - common) AS similarity
+          FROM t a JOIN t b ON a.titleType = b.titleType AND a.tconst <> b.tconst AND b.numVotes >= 5000
+           AND list_has_any(a.g, b.g))
+SELECT tconst, CAST(row_number() OVER (PARTITION BY tconst ORDER BY similarity DESC, averageRating DESC, numVotes DESC,
+                                       similar_tconst) AS INTEGER) AS rank, similar_tconst, similarity
+FROM pairs QUALIFY rank <= 10""")
+
+EPISODE_RATING_FORECAST_BACKTEST_SQL = _with(["typed_ratings"], """
+, episodes AS (
+  SELECT series_primaryTitle AS series, seasonNumber AS season, episodeNumber AS episode, avg(episode_averageRating) AS rating
+  FROM typed_ratings WHERE season IS NOT NULL AND episode IS NOT NULL AND episode_averageRating IS NOT NULL GROUP BY ALL),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY season DESC, episode DESC) - 1 AS age FROM episodes)
+SELECT series, any_value(season) FILTER (WHERE age = 0) AS season, any_value(episode) FILTER (WHERE age = 0) AS episode,
+       count(*) - 1 AS n_earlier, any_value(rating) FILTER (WHERE age = 1) AS previous_rating,
+       any_value(rating) FILTER (WHERE age = 0) AS actual_rating,
+       sum(rating * pow(0.5, age / 5)) FILTER (WHERE age > 0) / sum(pow(0.5, age / 5)) FILTER (WHERE age > 0) AS predicted_rating,
+       abs(predicted_rating - actual_rating) AS abs_error
+FROM numbered GROUP BY series HAVING count(*) > 1""")
+
 REFERENCE_SQL = {
+    "top_titles_chart": TOP_TITLES_CHART_SQL,
+    "genre_popularity_trend": GENRE_POPULARITY_TREND_SQL,
+    "title_rating_history": TITLE_RATING_HISTORY_SQL,
+    "link_episode_ratings": LINK_EPISODE_RATINGS_SQL,
+    "similar_titles": SIMILAR_TITLES_SQL,
+    "episode_rating_forecast_backtest": EPISODE_RATING_FORECAST_BACKTEST_SQL,
     "publish_ratings_page": PUBLISH_RATINGS_PAGE_SQL,
     "publish_trends_page": PUBLISH_TRENDS_PAGE_SQL,
     "publish_episodes_page": PUBLISH_EPISODES_PAGE_SQL,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.labels import TYPE_LABELS
@@ -112,6 +112,10 @@ def format_comparison(titles: DataFrame, start: int | None = None, end: int | No
     """Mean rating per year for movies and for series within [start, end]."""
     if start is not None and end is not None and start > end:
         raise ValueError(f"start year {start} is after end year {end}")
+    if (start is None) != (end is None):   # the open side ends with the data
+        bound = titles.agg(F.min("startYear") if start is None else F.max("startYear")).first()[0]
+        if bound is not None and (start is None and bound > end or end is None and start > bound):
+            raise ValueError(f"no year from {bound if start is None else start} to {bound if end is None else end}")
     labels = TYPE_LABELS if labels is None else labels
     rows = titles.where(F.col("titleType").isin(list(labels)))
     if start is not None:
@@ -162,6 +166,18 @@ def decade_genre_stats(titles: DataFrame) -> DataFrame:
                  F.max("averageRating").alias("max_rating")))
 
 
+def genre_popularity_trend(titles: DataFrame) -> DataFrame:
+    """Each genre's share of all votes per decade, beside its share ten years earlier."""
+    votes = (titles.where(F.col("numVotes").isNotNull())
+             .select((F.floor(F.col("startYear") / 10) * 10).cast("int").alias("decade"),
+                     F.explode(split_tags(F.col("genres"))).alias("genre"), "numVotes")
+             .groupBy("decade", "genre").agg(F.sum("numVotes").alias("total_votes")))
+    share = F.try_divide("total_votes", F.sum("total_votes").over(Window.partitionBy("decade")))
+    earlier = Window.partitionBy("genre").orderBy("decade").rangeBetween(-10, -10)
+    return votes.withColumn("vote_share", share).withColumn(
+        "previous_share", F.first("vote_share").over(earlier))
+
+
 def genre_pair_counts(titles: DataFrame) -> DataFrame:
     """Rows holding both genres of each pair, and their mean rating.
 
@@ -214,5 +230,9 @@ def run_decade_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return decade_genre_stats(Catalog(spark, data_dir).titles())
 
 
+def run_genre_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_popularity_trend(Catalog(spark, data_dir).titles())
+
+
 def run_genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_pair_counts(Catalog(spark, data_dir).titles())

@@ -32,13 +32,18 @@ def test_ridge_matches_direct_solution(spark):
 
 def test_forecast_beats_global_mean_on_held_out_episodes(spark, sf001):
     ratings = Catalog(spark, sf001).ratings()
-    bt = models.forecast_backtest(ratings).toPandas()
+    bt = models.episode_rating_forecast_backtest(ratings).toPandas()
     assert len(bt) > 100
     global_mean = (ratings.where(F.col("episode_averageRating").isNotNull())
                    .agg(F.avg("episode_averageRating")).first()[0])
-    err_model = (bt["actual"] - bt["predicted_rating"]).abs().mean()
-    err_global = (bt["actual"] - global_mean).abs().mean()
-    assert err_model < err_global
+    err_global = (bt["actual_rating"] - global_mean).abs().mean()
+    err_previous = (bt["actual_rating"] - bt["previous_rating"]).abs().mean()
+    assert bt["abs_error"].mean() < min(err_global, err_previous)
+
+
+def test_ridge_takes_thousands_of_genres(spark):
+    titles = spark.range(5000).selectExpr("concat('g', id) AS genres", "CAST(id % 10 AS DOUBLE) AS averageRating")
+    assert models.genre_rating_effects(titles).count() == 5001
 
 
 def test_forecast_one_row_per_series(spark, sf001):

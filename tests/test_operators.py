@@ -96,7 +96,7 @@ def _floor(x):
 def _nice_width(lo, hi, max_bins):
     if lo == hi:
         return Decimal(1)
-    for e in range(-6, 9):
+    for e in range(-6, 25):
         for m in (1, 2, 5):
             w = Decimal(m).scaleb(e)
             if _floor(hi / w) - _floor(lo / w) + 1 <= max_bins:
@@ -110,6 +110,9 @@ def _nice_width(lo, hi, max_bins):
     ["11.2", "1.0", "3.3"],
     ["4.0", "4.0"],
     ["-2.5", "3.0", "0.0"],
+    ["7.4999999", "7.5", "1.0", "10.0"],
+    ["7.1", "1e12", "3.0"],
+    ["7.1", "1e20"],
 ])
 def test_histogram_matches_exact_decimals(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "r double")

@@ -40,6 +40,11 @@ def test_episodes_page(spark, sf0001, scratch_dir):
     _check(spark, out, "series_catalog", catalog)
     _check(spark, out, "rated_episodes", episodes_page.rated_episodes(ratings, catalog))
     _check(spark, out, "episode_segments", episodes_page.episode_segments(ratings, catalog))
+    read = publish.read_published(spark, out, "series_catalog")
+    assert read.columns == catalog.columns
+    assert_same_rows(read.toPandas(), catalog.toPandas(), "series_catalog")
+    name = catalog.first()["series"]
+    assert [r["series"] for r in publish.read_published(spark, out, "series_catalog", name).collect()] == [name]
     assert os.path.isdir(os.path.join(out, "rated_episodes"))
     folders = os.listdir(os.path.join(out, "rated_episodes"))
     assert any(d.startswith("series_bucket=") for d in folders)
