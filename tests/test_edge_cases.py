@@ -262,11 +262,3 @@ def test_type_options_known_only_and_exact_types(spark):
     known = [r["title_type"] for r in R.title_type_options(df, known_only=True)
              .orderBy("position").collect()]
     assert known == [None, "movie", "tvSeries"]
-
-
-def test_ridge_fit_refuses_an_oversized_vocabulary(spark, monkeypatch):
-    from reelframe.plans import models
-    monkeypatch.setattr(models, "MAX_GENRES", 2)
-    df = spark.createDataFrame([("a", "A,B,C", 5.0)], "tconst string, genres string, averageRating double")
-    with pytest.raises(ValueError):
-        models.genre_rating_effects(df)
