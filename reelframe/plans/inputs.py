@@ -1,7 +1,7 @@
 """The catalogue's inputs for one delivery folder, cleaned once and reused.
 
-``Catalog(spark, data_dir)`` reads ``<data_dir>/<table>.parquet`` (or a list
-of shard paths per table) and exposes the raw and the cleaned tables.  The
+``Catalog(spark, data_dir)`` reads ``<data_dir>/<table>.parquet``, or the
+table's CSV and tab-separated shards there (or a list of shard paths per table), and exposes the raw and the cleaned tables.  The
 cleaned tables are written once under the shared checkpoint folder, in a
 folder named by a fingerprint of the input files (paths, sizes, modification
 times), and every later query reads that written table: typed Parquet with
@@ -21,7 +21,7 @@ from reelframe.plans.cleaning import (
 )
 from reelframe.session import apply_session_conf, work_dir
 from reelframe.sources.readers import (
-    read_feed, raw_episode_links, raw_episode_ratings, raw_titles, shard_paths,
+    LINK_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, read_feed, read_text_shards, shard_paths,
 )
 from reelframe.sources.sinks import fingerprint, materialize, total_bytes
 
@@ -36,28 +36,32 @@ class Catalog:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
                  titles: Sequence[str] | None = None, links: Sequence[str] | None = None,
                  ratings: Sequence[str] | None = None, feed: Sequence[str] | None = None,
-                 materialize_clean: bool = True):
+                 materialize_clean: bool = True, missing_ok: bool = False):
         self.spark = spark
         apply_session_conf(spark)
         given = {"titles": titles, "episode_links": links, "episode_ratings": ratings,
                  "rating_updates": feed}
         self.paths = {
-            name: list(paths) if paths else (shard_paths(data_dir, name) if data_dir else [])
+            name: list(paths) if paths else (shard_paths(spark, data_dir, name) if data_dir else [])
             for name, paths in given.items()
         }
         self.materialize_clean = materialize_clean
+        self.missing_ok = missing_ok   # missing text files count as empty
         self._cache: dict[str, DataFrame] = {}
         self._paths_written: dict[str, str] = {}
 
     # -- raw deliveries -------------------------------------------------
+    def _raw(self, name: str, columns: Sequence[str]) -> DataFrame:
+        return read_text_shards(self.spark, self.paths[name], columns, missing_ok=self.missing_ok)
+
     def raw_titles(self) -> DataFrame:
-        return raw_titles(self.spark, self.paths["titles"])
+        return self._raw("titles", TITLE_COLUMNS)
 
     def raw_links(self) -> DataFrame:
-        return raw_episode_links(self.spark, self.paths["episode_links"])
+        return self._raw("episode_links", LINK_COLUMNS)
 
     def raw_ratings(self) -> DataFrame:
-        return raw_episode_ratings(self.spark, self.paths["episode_ratings"])
+        return self._raw("episode_ratings", RATING_COLUMNS)
 
     def raw_feed(self) -> DataFrame:
         return read_feed(self.spark, self.paths["rating_updates"])

@@ -2,17 +2,15 @@
 
 from reelframe.sources.readers import (
     FEED_SCHEMA, LINK_COLUMNS, RATING_COLUMNS, TITLE_COLUMNS, MissingColumnError,
-    MissingInputError, raw_episode_links, raw_episode_ratings, raw_titles, read_feed,
-    read_or_empty, read_text_shards, shard_paths, table_path, text_schema,
+    MissingInputError, read_feed, read_or_empty, read_text_shards, shard_paths, table_path, text_schema,
 )
 from reelframe.sources.sinks import (
-    fingerprint, materialize, path_exists, read_table, remove_own, write_table,
+    data_files, fingerprint, materialize, path_exists, read_table, remove_own, write_table,
 )
 
 __all__ = [
     "FEED_SCHEMA", "LINK_COLUMNS", "RATING_COLUMNS", "TITLE_COLUMNS", "MissingColumnError",
-    "MissingInputError", "raw_episode_links", "raw_episode_ratings", "raw_titles",
-    "read_feed", "read_or_empty", "read_text_shards", "shard_paths", "table_path",
-    "text_schema", "fingerprint", "materialize", "path_exists", "read_table", "remove_own",
+    "MissingInputError", "read_feed", "read_or_empty", "read_text_shards", "shard_paths", "table_path",
+    "text_schema", "data_files", "fingerprint", "materialize", "path_exists", "read_table", "remove_own",
     "write_table",
 ]

@@ -8,12 +8,15 @@ pass is needed.  Parquet, CSV and tab-separated shards are supported.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelframe.sources.sinks import _jvm_fs, path_exists
+
 # Column names of the three raw deliveries, in delivery order.
 TITLE_COLUMNS = ("tconst", "titleType", "primaryTitle", "startYear", "runtimeMinutes",
                  "genres", "averageRating", "numVotes")
@@ -61,62 +64,72 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def _read_one(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, paths: Sequence[str], fmt: str) -> DataFrame:
     try:
         if fmt == "parquet":
-            return spark.read.parquet(path)
+            return spark.read.parquet(*paths)
         sep = "\t" if fmt == "tsv" else ","
         # Headers name the columns; every value stays text.  Doubled quotes
-        # escape a quote; empty fields stay empty text so that missing-value
-        # rules are applied by the cleaning step, not by the reader.
+        # escape a quote, and a quoted cell may hold line breaks.  Quoted empty
+        # fields stay empty text, others are null.  A file whose header
+        # differs from the first one's is an error, not read by position.
         return (spark.read.option("header", True).option("sep", sep)
-                .option("quote", '"').option("escape", '"')
-                .option("inferSchema", False).option("nullValue", None)
-                .option("emptyValue", "").csv(path))
+                .option("quote", '"').option("escape", '"').option("multiLine", True)
+                .option("inferSchema", False).option("enforceSchema", False)
+                .option("nullValue", None).option("emptyValue", "").csv(list(paths)))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise MissingInputError(f"input path does not exist: {path}") from exc
+            raise MissingInputError(f"input path does not exist: {', '.join(paths)}") from exc
         raise
 
 
 def read_text_shards(spark: SparkSession, paths, columns: Sequence[str],
-                     fmt: str | None = None) -> DataFrame:
+                     fmt: str | None = None, missing_ok: bool = False) -> DataFrame:
     """Read one or more shards as one table of text columns, matched by name.
 
-    Raises ``MissingInputError`` for a missing path and ``MissingColumnError``
-    when a shard lacks one of ``columns``.  Extra columns are ignored.
+    Shards with the same columns in the same order are read in one scan.
+    Raises ``MissingInputError`` for a missing path, or with ``missing_ok``
+    leaves it out (a typed empty table if none is left), and
+    ``MissingColumnError`` when a shard lacks one of ``columns``.  Extra columns
+    are ignored.  One task reads a whole CSV or tab-separated file, since only
+    its start tells which line breaks are quoted: cut large deliveries into many
+    files.
     """
-    frames = []
-    for path in _as_list(paths):
-        df = _read_one(spark, path, _format_of(path, fmt))
-        present = set(df.columns)
-        missing = [c for c in columns if c not in present]
+    paths = _as_list(paths)
+    if not paths and not missing_ok:
+        raise ValueError("no input paths given")
+    layouts: dict[tuple[str, str], list[str]] = {}
+    for path in paths:
+        kind = _format_of(path, fmt)
+        try:
+            schema = _read(spark, [path], kind).schema
+        except MissingInputError:
+            if missing_ok:
+                continue
+            raise
+        missing = [c for c in columns if c not in schema.names]
         if missing:
             raise MissingColumnError(f"{path} lacks required column(s) {missing}; "
-                                     f"it has {sorted(present)}")
-        frames.append(df.select(*[F.col(c).cast("string").alias(c) for c in columns]))
+                                     f"it has {sorted(schema.names)}")
+        layouts.setdefault((kind, schema.json()), []).append(path)
+    frames = [_read(spark, group, kind).select(*[F.col(c).cast("string").alias(c) for c in columns])
+              for (kind, _), group in layouts.items()]
     if not frames:
-        raise ValueError("no input paths given")
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.unionByName(other)
-    return out
+        return spark.createDataFrame([], text_schema(columns))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_or_empty(spark: SparkSession, paths, columns: Sequence[str],
                   fmt: str | None = None) -> DataFrame:
-    """As ``read_text_shards``, but a missing path gives a typed empty table."""
-    try:
-        return read_text_shards(spark, paths, columns, fmt)
-    except MissingInputError:
-        return spark.createDataFrame([], text_schema(columns))
+    """As ``read_text_shards``, but missing paths count as empty."""
+    return read_text_shards(spark, paths, columns, fmt, missing_ok=True)
 
 
 def read_feed(spark: SparkSession, paths) -> DataFrame:
     """Read the rating refresh feed (Parquet) with its typed columns."""
     frames = []
     for path in _as_list(paths):
-        df = _read_one(spark, path, "parquet")
+        df = _read(spark, [path], "parquet")
         frames.append(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                                   for f in FEED_SCHEMA.fields]))
     out = frames[0]
@@ -130,23 +143,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def raw_titles(spark: SparkSession, paths) -> DataFrame:
-    return read_text_shards(spark, paths, TITLE_COLUMNS)
-
-
-def raw_episode_links(spark: SparkSession, paths, fmt: str | None = None) -> DataFrame:
-    return read_text_shards(spark, paths, LINK_COLUMNS, fmt)
+def shard_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where ``data_dir`` holds the table ``name``.
 
-
-def raw_episode_ratings(spark: SparkSession, paths, fmt: str | None = None) -> DataFrame:
-    return read_text_shards(spark, paths, RATING_COLUMNS, fmt)
-
-
-def shard_paths(data_dir: str, name: str) -> list[str]:
-    return [table_path(data_dir, name)]
+    That is ``<name>.parquet``, or without it every ``<name>.csv``, ``<name>.tsv``,
+    ``<name>-*.csv`` and ``<name>-*.tsv``.
+    """
+    whole = table_path(data_dir, name)
+    if path_exists(spark, whole):
+        return [whole]
+    fs, pattern = _jvm_fs(spark, f"{data_dir.rstrip('/')}/{name}{{,-*}}.{{csv,tsv}}")
+    return sorted(str(s.getPath()) for s in fs.globStatus(pattern) or []) or [whole]
 
 
 __all__ = ["TITLE_COLUMNS", "LINK_COLUMNS", "RATING_COLUMNS", "FEED_SCHEMA",
            "MissingInputError", "MissingColumnError", "text_schema", "read_text_shards",
-           "read_or_empty", "read_feed", "table_path", "raw_titles", "raw_episode_links",
-           "raw_episode_ratings", "shard_paths"]
+           "read_or_empty", "read_feed", "table_path", "shard_paths"]

@@ -57,19 +57,30 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(jpath).getLength()) if fs.exists(jpath) else 0
 
 
+def _files(spark: SparkSession, path: str) -> list:
+    """The status of every file under ``path`` (none when it does not exist)."""
+    fs, jpath = _jvm_fs(spark, path)
+    found = []
+    if fs.exists(jpath):
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            found.append(files.next())
+    return found
+
+
+def data_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The files that a read of ``paths`` takes in."""
+    return [str(f.getPath()) for path in paths for f in _files(spark, path)
+            if not f.getPath().getName().startswith(("_", "."))]
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str], *extra: str) -> str:
     """A short hash of input paths, their sizes and modification times, and the code."""
     h = hashlib.sha256(code_digest().encode())
     for path in paths:
-        fs, jpath = _jvm_fs(spark, path)
         h.update(path.encode())
-        if fs.exists(jpath):
-            files = fs.listFiles(jpath, True)
-            found = []
-            while files.hasNext():
-                status = files.next()
-                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-            h.update("\n".join(sorted(found)).encode())
+        h.update("\n".join(sorted(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}"
+                                  for f in _files(spark, path))).encode())
     for item in extra:
         h.update(str(item).encode())
     return h.hexdigest()[:16]
@@ -159,5 +170,5 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return read_table(spark, f"{path}/{current}", columns, schema=schema)
 
 
-__all__ = ["path_exists", "total_bytes", "fingerprint", "write_table", "read_table", "materialize",
+__all__ = ["path_exists", "total_bytes", "data_files", "fingerprint", "write_table", "read_table", "materialize",
            "remove_own"]
