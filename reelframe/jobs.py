@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import (
-    episodes_page, feed, models, publish, quality, ratings_page, series_checks, title_links, trends_page,
+    dashboard, episodes_page, feed, models, publish, quality, ratings_page, series_checks, title_links, trends_page,
 )
 from reelframe.streaming import feed_stream, ingest
 
@@ -104,10 +104,12 @@ JOBS: dict[str, Job] = {
     "episode_rating_forecast": models.run_episode_rating_forecast,
     "episode_rating_forecast_backtest": models.run_episode_rating_forecast_backtest,
     "title_genre_clusters": models.run_title_genre_clusters,
+    "title_genre_cluster_profile": models.run_title_genre_cluster_profile,
     # publishing
     "publish_ratings_page": publish.run_publish_ratings_page,
     "publish_trends_page": publish.run_publish_trends_page,
     "publish_episodes_page": publish.run_publish_episodes_page,
+    "refresh_dashboard": dashboard.run_refresh_dashboard,
     # streaming
     "ingest_episode_ratings_stream": ingest.run_ingest_episode_ratings_stream,
     "stream_latest_ratings": feed_stream.run_stream_latest_ratings,

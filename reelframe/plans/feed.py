@@ -216,6 +216,17 @@ def run_title_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(title_rating_history(cat.feed()), work_dir(spark, "history", f"title_ratings-{key}"))
 
 
+def merged_titles_table(cat: Catalog) -> DataFrame:
+    """The deduplicated titles with the feed merged in, written once with its rejects."""
+    titles = deduped_titles_table(cat)
+    latest = latest_title_ratings(cat.feed())
+    key = fingerprint(cat.spark, [*cat.paths["titles"], *cat.paths["rating_updates"]], "upsert")
+    materialize(unknown_feed_titles(titles, latest),
+                work_dir(cat.spark, "merge", f"title_ratings_rejects-{key}"))
+    return materialize(upsert_title_ratings(titles, latest),
+                       work_dir(cat.spark, "merge", f"title_ratings-{key}"))
+
+
 def run_upsert_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the deduplicated titles; write the table and its rejects.
 
@@ -223,11 +234,4 @@ def run_upsert_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     so running the merge again with the same feed finds the table already
     written and changes nothing.
     """
-    cat = Catalog(spark, data_dir)
-    titles = deduped_titles_table(cat)
-    latest = latest_title_ratings(cat.feed())
-    key = fingerprint(spark, [*cat.paths["titles"], *cat.paths["rating_updates"]], "upsert")
-    materialize(unknown_feed_titles(titles, latest),
-                work_dir(spark, "merge", f"title_ratings_rejects-{key}"))
-    return materialize(upsert_title_ratings(titles, latest),
-                       work_dir(spark, "merge", f"title_ratings-{key}"))
+    return merged_titles_table(Catalog(spark, data_dir))

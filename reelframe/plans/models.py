@@ -8,7 +8,7 @@
 * ``episode_rating_forecast`` predicts each series' next episode rating as an
   exponentially weighted mean of its earlier episodes, most recent first.
 * ``title_genre_clusters`` groups titles with Spark ML's distributed k-means
-  on genre indicators and rating.
+  on genre indicators and rating; ``title_genre_cluster_profile`` describes the groups.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.parsing import split_tags
-from reelframe.functions.stats import exact_mean
+from reelframe.functions.stats import exact_mean, exact_weighted_mean
 from reelframe.operators.sequence import ordered_sequence
 from reelframe.plans.inputs import Catalog
 from reelframe.plans.quality import dedupe_titles
+from reelframe.session import checkpoint_dir
 
 
 # -- genre effects -----------------------------------------------------------
@@ -130,6 +131,23 @@ def episode_rating_forecast_backtest(ratings: DataFrame, half_life: float = 5.0,
 
 
 # -- title clusters ------------------------------------------------------------
+def _clustered(rows: DataFrame, k: int, rating_weight: float, seed: int, max_iter: int,
+               weight: str | None = None) -> DataFrame:
+    """``rows`` with the ``cluster`` of their ``genre_list`` and ``averageRating``."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import CountVectorizer, VectorAssembler
+
+    data = rows.withColumn("rating_feature", F.col("averageRating") / F.lit(10.0) * rating_weight)
+    vec = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0,
+                          vocabSize=2**31 - 1)
+    feats = VectorAssembler(inputCols=["genre_vec", "rating_feature"], outputCol="features")
+    data = feats.transform(vec.fit(data).transform(data))
+    means = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster")
+    if weight:
+        means.setWeightCol(weight)
+    return means.fit(data).transform(data).select(*rows.columns, F.col("cluster").cast("int"))
+
+
 def title_genre_clusters(titles: DataFrame, k: int = 8, rating_weight: float = 1.0,
                          seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Cluster titles on genre indicators and rating with distributed k-means.
@@ -137,22 +155,10 @@ def title_genre_clusters(titles: DataFrame, k: int = 8, rating_weight: float = 1
     One row per title id (its most-voted clean row), with its cluster, the
     cluster's size and mean rating and its three most frequent genres.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import CountVectorizer, VectorAssembler
-
     base = (dedupe_titles(titles)
             .select("tconst", "primaryTitle", "averageRating",
-                    F.array_distinct(split_tags(F.col("genres"))).alias("genre_list"))
-            .withColumn("rating_feature", F.col("averageRating") / F.lit(10.0) * rating_weight))
-    vec = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0,
-                          vocabSize=2**31 - 1)
-    vec_model = vec.fit(base)
-    feats = VectorAssembler(inputCols=["genre_vec", "rating_feature"], outputCol="features")
-    data = feats.transform(vec_model.transform(base))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(data)
-    assigned = model.transform(data).select("tconst", "primaryTitle", "averageRating",
-                                            "genre_list", F.col("cluster").cast("int"))
+                    F.array_distinct(split_tags(F.col("genres"))).alias("genre_list")))
+    assigned = _clustered(base, k, rating_weight, seed, max_iter)
     # Cluster profiles: at most k rows, joined back by broadcast.
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"),
                                             F.avg("averageRating").alias("cluster_avg_rating"))
@@ -170,6 +176,40 @@ def title_genre_clusters(titles: DataFrame, k: int = 8, rating_weight: float = 1
                     F.col("averageRating").alias("rating")))
 
 
+PROFILE_SCHEMA = ("cluster int, n_titles bigint, mean_rating double, top_genres array<string>, "
+                  "genre_counts array<struct<genre:string,n_titles:bigint>>")
+
+
+def title_genre_cluster_profile(titles: DataFrame, k: int = 8, rating_weight: float = 1.0,
+                                seed: int = 42, max_iter: int = 30) -> DataFrame:
+    """Size, mean rating and genres of each cluster of titles, repeated rows counted.
+
+    Rows alike in genres and rating are clustered as one weighted point.  The
+    points are written in a fixed order, so the same data and seed give the
+    same clusters however the titles are stored.
+    """
+    spark = titles.sparkSession
+    if titles.isEmpty():
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    checkpoint_dir(spark)
+    key = ["genres", "averageRating"]
+    points = (titles.groupBy(*key).agg(F.count(F.lit(1)).alias("n_titles"))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *key).sortWithinPartitions(*key)
+              .select("averageRating", "n_titles", F.array_distinct(split_tags(F.col("genres"))).alias("genre_list"))
+              .checkpoint())
+    assigned = _clustered(points, k, rating_weight, seed, max_iter, weight="n_titles")
+    sizes = assigned.groupBy("cluster").agg(F.sum("n_titles").alias("n_titles"),
+                                            exact_weighted_mean("averageRating", "n_titles").alias("mean_rating"))
+    # One entry per genre and cluster, most frequent first.
+    counts = (assigned.select("cluster", "n_titles", F.explode("genre_list").alias("genre"))
+              .groupBy("cluster", "genre").agg(F.sum("n_titles").alias("n"))
+              .groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "genre"))).alias("g"))
+              .select("cluster", F.transform("g", lambda x: F.struct(x["genre"].alias("genre"), (-x["n"]).alias("n_titles")))
+                      .alias("genre_counts")))
+    return sizes.join(counts, "cluster").select(
+        "cluster", "n_titles", "mean_rating", F.slice("genre_counts.genre", 1, 3).alias("top_genres"), "genre_counts")
+
+
 # -- jobs over a delivery folder -------------------------------------------
 def run_genre_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_rating_effects(Catalog(spark, data_dir).titles())
@@ -188,3 +228,6 @@ def run_episode_rating_forecast_backtest(spark: SparkSession, data_dir: str) ->
 def run_title_genre_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_genre_clusters(Catalog(spark, data_dir).titles())
 
+
+def run_title_genre_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return title_genre_cluster_profile(Catalog(spark, data_dir).titles())

@@ -8,7 +8,8 @@ the number of rows written.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +27,17 @@ from reelframe.sources.sinks import write_table
 SERIES_BUCKETS = 256
 BUCKET_COLUMN = "series_bucket"
 
+Table = tuple[str, DataFrame, str | None]
+# Arguments of each table's query, by table name.
+Controls = Mapping[str, Mapping[str, object]]
+
 
 def series_bucket(col: str | F.Column = "series") -> F.Column:
     """The folder bucket of a series name (0 to ``SERIES_BUCKETS - 1``)."""
     return F.pmod(F.xxhash64(col), F.lit(SERIES_BUCKETS)).cast("int")
 
 
-def publish_tables(tables: Sequence[tuple[str, DataFrame, str | None]],
+def publish_tables(tables: Sequence[Table],
                    out_dir: str, num_partitions: int | None = None) -> DataFrame:
     """Write ``(name, df, cluster_col)`` tables under ``out_dir``; return their row counts.
 
@@ -75,39 +80,48 @@ def _out_dir(spark: SparkSession, page: str, out_dir: str | None) -> str:
     return out_dir or work_dir(spark, "publish", f"{page}-{uuid.uuid4().hex[:12]}")
 
 
+def ratings_tables(titles: DataFrame, controls: Controls = {}) -> list[Table]:
+    return [(name, query(titles, **controls.get(name, {})), None) for name, query in (
+        ("rating_histogram", ratings_page.rating_histogram),
+        ("genre_share", ratings_page.genre_share),
+        ("top_titles", ratings_page.top_titles))]
+
+
+def trends_tables(titles: DataFrame, controls: Controls = {}) -> list[Table]:
+    return [(name, query(titles, **controls.get(name, {})), None) for name, query in (
+        ("genre_trend", trends_page.genre_trend),
+        ("format_comparison", trends_page.format_comparison),
+        ("year_options", trends_page.year_options))]
+
+
+def episodes_tables(titles: DataFrame, links: DataFrame, ratings: DataFrame, catalog: DataFrame,
+                    summary: DataFrame, sequenced: DataFrame, controls: Controls = {}) -> list[Table]:
+    """The episode page's tables, from the series catalogue, summary and episode order built before."""
+    def of(name: str, query, *inputs, **built) -> Table:
+        return name, query(*inputs, **built, **controls.get(name, {})), "series"
+
+    return [
+        ("series_catalog", catalog, "series"),
+        ("series_summary", summary, "series"),
+        of("episodes_per_season", episodes_page.episodes_per_season, titles, links, ratings, summary=summary),
+        of("rated_episodes", episodes_page.rated_episodes, ratings, catalog, sequenced=sequenced),
+        of("episode_segments", episodes_page.episode_segments, ratings, catalog, sequenced=sequenced),
+    ]
+
+
 def publish_ratings_page(cat: Catalog, out_dir: str) -> DataFrame:
-    titles = cat.titles()
-    return publish_tables([
-        ("rating_histogram", ratings_page.rating_histogram(titles), None),
-        ("genre_share", ratings_page.genre_share(titles), None),
-        ("top_titles", ratings_page.top_titles(titles), None),
-    ], out_dir)
+    return publish_tables(ratings_tables(cat.titles()), out_dir)
 
 
 def publish_trends_page(cat: Catalog, out_dir: str) -> DataFrame:
-    titles = cat.titles()
-    return publish_tables([
-        ("genre_trend", trends_page.genre_trend(titles), None),
-        ("format_comparison", trends_page.format_comparison(titles), None),
-        ("year_options", trends_page.year_options(titles), None),
-    ], out_dir)
+    return publish_tables(trends_tables(cat.titles()), out_dir)
 
 
 def publish_episodes_page(cat: Catalog, out_dir: str) -> DataFrame:
-    titles, links, ratings = cat.titles(), cat.links(), cat.ratings()
-    catalog, summary = cat.series_catalog(), cat.series_summary()
-    return publish_tables([
-        ("series_catalog", catalog, "series"),
-        ("series_summary", summary, "series"),
-        ("episodes_per_season",
-         episodes_page.episodes_per_season(titles, links, ratings, summary=summary), "series"),
-        ("rated_episodes",
-         episodes_page.rated_episodes(ratings, catalog, sequenced=cat.episode_sequence()),
-         "series"),
-        ("episode_segments",
-         episodes_page.episode_segments(ratings, catalog, sequenced=cat.episode_sequence()),
-         "series"),
-    ], out_dir, num_partitions=cat.partitions_for("ratings"))
+    return publish_tables(
+        episodes_tables(cat.titles(), cat.links(), cat.ratings(), cat.series_catalog(), cat.series_summary(),
+                        cat.episode_sequence()),
+        out_dir, num_partitions=cat.partitions_for("ratings"))
 
 
 def run_publish_ratings_page(spark: SparkSession, data_dir: str,
