@@ -97,7 +97,7 @@ def episodes_per_season(titles: DataFrame, links: DataFrame, ratings: DataFrame,
     number of qualifying title rows; nothing is joined row by row.
     """
     summary = summary if summary is not None else series_summary(titles, links, ratings, series)
-    ids = summary.select("series", "tconst")
+    ids = _narrow(summary, "series", series).select("series", "tconst")
     title_rows = titles
     if require_runtime:
         title_rows = title_rows.where(F.col("runtimeMinutes").isNotNull())
@@ -372,25 +372,25 @@ def run_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).series_summary()
 
 
-def run_episodes_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_episodes_per_season(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
     cat, titles, links, ratings = _inputs(spark, data_dir)
-    return episodes_per_season(titles, links, ratings, summary=cat.series_summary())
+    return episodes_per_season(titles, links, ratings, summary=cat.series_summary(), **controls)
 
 
-def run_season_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_season_options(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    return season_options(cat.ratings(), cat.series_catalog())
+    return season_options(cat.ratings(), cat.series_catalog(), **controls)
 
 
-def run_rated_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rated_episodes(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    return rated_episodes(cat.ratings(), cat.series_catalog(), sequenced=cat.episode_sequence())
+    return rated_episodes(cat.ratings(), cat.series_catalog(), sequenced=cat.episode_sequence(), **controls)
 
 
-def run_episode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_episode_segments(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
     cat = Catalog(spark, data_dir)
     return episode_segments(cat.ratings(), cat.series_catalog(),
-                            sequenced=cat.episode_sequence())
+                            sequenced=cat.episode_sequence(), **controls)
 
 
 def run_best_episode_per_season(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,8 +210,11 @@ def top_titles_per_year(titles: DataFrame, title_type: str = "movie", min_votes:
 def genre_frequency(titles: DataFrame) -> DataFrame:
     """(row, genre) pairs per genre, ranked with ties sharing a rank."""
     counts = _pieces(titles).groupBy("genre").agg(F.count(F.lit(1)).alias("n_titles"))
-    w = Window.orderBy(F.col("n_titles").desc())
-    return counts.select("genre", "n_titles", F.rank().over(w).cast("int").alias("rank"))
+    # Only the distinct counts, far fewer than the genres, are ranked in one place.
+    above = Window.orderBy(F.col("n_titles").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy("n_titles").agg(F.count(F.lit(1)).alias("_genres")).select(
+        "n_titles", (F.coalesce(F.sum("_genres").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return counts.join(ranks, "n_titles").select("genre", "n_titles", "rank")
 
 
 QUANTILE_PROBS = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -245,48 +248,48 @@ def run_title_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_type_options(Catalog(spark, data_dir).titles())
 
 
-def run_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_histogram(Catalog(spark, data_dir).titles())
+def run_rating_histogram(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return rating_histogram(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_rating_histogram_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_histogram_by_type(Catalog(spark, data_dir).titles())
+def run_rating_histogram_by_type(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return rating_histogram_by_type(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_genres_in_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genres_in_band(Catalog(spark, data_dir).titles())
+def run_genres_in_band(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return genres_in_band(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_share(Catalog(spark, data_dir).titles())
+def run_genre_share(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return genre_share(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_genre_share_all_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_share_all_bands(Catalog(spark, data_dir).titles())
+def run_genre_share_all_bands(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return genre_share_all_bands(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_genre_share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_share_by_type(Catalog(spark, data_dir).titles())
+def run_genre_share_by_type(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return genre_share_by_type(Catalog(spark, data_dir).titles(), **controls)
 
 
 def run_rating_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_band_counts(Catalog(spark, data_dir).titles())
 
 
-def run_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_titles(Catalog(spark, data_dir).titles())
+def run_top_titles(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return top_titles(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_top_titles_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_titles_chart(Catalog(spark, data_dir).titles())
+def run_top_titles_chart(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return top_titles_chart(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_top_titles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_titles_by_type(Catalog(spark, data_dir).titles())
+def run_top_titles_by_type(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return top_titles_by_type(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_top_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_titles_per_year(Catalog(spark, data_dir).titles())
+def run_top_titles_per_year(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return top_titles_per_year(Catalog(spark, data_dir).titles(), **controls)
 
 
 def run_genre_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

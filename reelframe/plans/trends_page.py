@@ -194,16 +194,16 @@ def genre_pair_counts(titles: DataFrame) -> DataFrame:
 
 
 # -- jobs over a delivery folder -------------------------------------------
-def run_genres_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genres_of_type(Catalog(spark, data_dir).titles())
+def run_genres_of_type(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return genres_of_type(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_trend(Catalog(spark, data_dir).titles())
+def run_genre_trend(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return genre_trend(Catalog(spark, data_dir).titles(), **controls)
 
 
-def run_genre_trend_all_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_trend_all_genres(Catalog(spark, data_dir).titles())
+def run_genre_trend_all_genres(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return genre_trend_all_genres(Catalog(spark, data_dir).titles(), **controls)
 
 
 def run_vote_weighted_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +214,8 @@ def run_year_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_options(Catalog(spark, data_dir).titles())
 
 
-def run_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return format_comparison(Catalog(spark, data_dir).titles())
+def run_format_comparison(spark: SparkSession, data_dir: str, **controls) -> DataFrame:
+    return format_comparison(Catalog(spark, data_dir).titles(), **controls)
 
 
 def run_runtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:

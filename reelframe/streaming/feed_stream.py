@@ -7,10 +7,10 @@ tell a copy from a report that comes late.  A streaming aggregation per title th
 checkpointed state store, the last non-null rating and votes by report order
 (observed_at, arrived_at, update_id), the latest observation time and the
 report count.  A late report observed earlier than one already seen sorts
-below it and cannot replace it.  Each micro-batch emits the changed titles,
-which are upserted into an output table bucketed by a hash of the title id:
-only the buckets a batch touches are rewritten, and a replayed batch writes
-the same rows again.
+below it and cannot replace it.  Each micro-batch adds the titles it changed to
+the output table under its number, and a reader takes each title's row of the
+highest number.  Nothing is ever replaced, so a job may stop at any point, and a
+repeated batch adds the same rows again.
 
 ``hourly_update_counts`` counts reports per UTC hour of observation.  A
 report counts only if it arrived before its hour's end plus one hour; the
@@ -20,22 +20,19 @@ append-mode sink emits it exactly then.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.session import work_dir
 from reelframe.sources.readers import FEED_SCHEMA
-from reelframe.sources.sinks import fingerprint, path_exists, remove_own
+from reelframe.sources.sinks import fingerprint, path_exists
 from reelframe.streaming.ingest import MAX_FILE_AGE, landing_place
 
-OUTPUT_BUCKETS = 256
 # Files taken per micro-batch, so a backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 1000
 ALLOWED_LATENESS = "1 hour"
 LATEST_SCHEMA = ("tconst string, rating double, votes bigint, last_observed_at timestamp, "
-                 "n_reports bigint, bucket int")
+                 "n_reports bigint, batch bigint")
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
@@ -65,45 +62,14 @@ def latest_state(stream: DataFrame) -> DataFrame:
                     "last_observed_at", "n_reports"))
 
 
-def _bucket(c: str = "tconst") -> Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(OUTPUT_BUCKETS)).cast("int")
-
-
-def upsert_batch(batch: DataFrame, table_dir: str, staging_root: str) -> None:
-    """Replace the rows of the batch's titles in the bucketed table at ``table_dir``.
-
-    The micro-batch is written once to a private staging folder, so the
-    stateful plan behind it runs once; the merge then reads that copy.
-    """
-    spark = batch.sparkSession
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    batch.withColumn("bucket", _bucket()).write.mode("errorifexists").parquet(f"{staging}/changed")
-    changed = spark.read.schema(LATEST_SCHEMA).parquet(f"{staging}/changed")
-    if path_exists(spark, table_dir):
-        touched = changed.select("bucket").distinct()
-        current = (spark.read.schema(LATEST_SCHEMA).parquet(table_dir)
-                   .join(touched, "bucket", "left_semi")
-                   .join(changed.select("tconst"), "tconst", "left_anti"))
-        merged = current.unionByName(changed)
-    else:
-        merged = changed
-    # Stage the merged buckets too: the table cannot be read and overwritten
-    # by the same job.
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{staging}/merged")
-    (spark.read.schema(LATEST_SCHEMA).parquet(f"{staging}/merged").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
-    remove_own(spark, staging)
-
-
 def stream_latest_ratings(spark: SparkSession, feed_dir: str, table_dir: str, checkpoint: str,
                           file_glob: str | None = None,
                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Run the latest-ratings stream over all landed feed files; return the table."""
     state = latest_state(feed_stream(spark, feed_dir, file_glob, max_files_per_trigger))
-    staging_root = f"{checkpoint}/staging"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table_dir, staging_root)
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(table_dir)
 
     query = (state.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{checkpoint}/state")
@@ -113,9 +79,13 @@ def stream_latest_ratings(spark: SparkSession, feed_dir: str, table_dir: str, ch
 
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every title's newest row of the table that ``stream_latest_ratings`` writes."""
     if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], LATEST_SCHEMA).drop("bucket")
-    return spark.read.schema(LATEST_SCHEMA).parquet(table_dir).drop("bucket")
+        return spark.createDataFrame([], LATEST_SCHEMA).drop("batch")
+    rows = spark.read.schema(LATEST_SCHEMA).parquet(table_dir)
+    values = ["rating", "votes", "last_observed_at", "n_reports"]
+    return (rows.groupBy("tconst").agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+            .select("tconst", *[f"newest.{c}" for c in values]))
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
@@ -144,8 +114,13 @@ def hourly_counts_batch(reports: DataFrame) -> DataFrame:
 
 def hourly_update_counts(spark: SparkSession, feed_dir: str, table_dir: str, checkpoint: str,
                          file_glob: str | None = None,
-                         max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Run the hourly counts stream over all landed files; return the closed windows."""
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the hourly counts stream over all landed files; return the closed windows.
+
+    All files waiting are taken in one batch, in whatever order they landed, since
+    hours close between batches.  Set ``max_files_per_trigger`` only where files
+    land in arrival order.
+    """
     counts = hourly_counts(feed_stream(spark, feed_dir, file_glob, max_files_per_trigger))
     query = (counts.writeStream.outputMode("append").format("parquet")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -172,16 +147,16 @@ def run_stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_hourly_update_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly report counts from the feed stream.
 
-    Hours whose watermark has not passed when the delivered feed ends are
-    still open in the stream; once the whole feed has been read their counts
-    can no longer change, so they are closed from the same per-report rules
-    and added to the emitted hours.
+    Hours close in order, so those after the last closed one are still open when
+    the delivered feed ends.  Their counts can no longer change then, and they
+    are added by the same rule, reading only the reports of those hours.
     """
     feed, key = _feed_path(spark, data_dir)
     folder, name = landing_place(spark, feed)
     base = work_dir(spark, "stream", f"hourly_counts-{key}")
     emitted = hourly_update_counts(spark, folder, f"{base}/table", f"{base}/checkpoint", name)
     reports = spark.read.schema(FEED_SCHEMA).parquet(feed)
-    still_open = (hourly_counts_batch(reports)
-                  .join(emitted.select("window_start"), "window_start", "left_anti"))
-    return emitted.unionByName(still_open)
+    last = emitted.agg(F.unix_seconds(F.max("window_start"))).first()[0]
+    if last is not None:
+        reports = reports.where(F.col("observed_at") >= F.timestamp_seconds(F.lit(last + 3600)))
+    return emitted.unionByName(hourly_counts_batch(reports))

@@ -54,7 +54,15 @@ def test_latest_ratings_stream_equals_batch(spark, sf0001, scratch_dir):
     # Redeliver a slice of already-sent reports as exact copies in a later file.
     pq.write_table(pq.read_table(parts[0]).slice(0, 25), os.path.join(landing, "feed-999.parquet"))
     table, ckpt = os.path.join(scratch_dir, "latest"), os.path.join(scratch_dir, "ckpt")
+    late = os.path.join(scratch_dir, "late.parquet")
+    os.rename(parts[1], late)
     feed_stream.stream_latest_ratings(spark, landing, table, ckpt, max_files_per_trigger=2)
+    # The job stopped after writing its last batch but before noting it: that batch comes again.
+    commits = os.path.join(ckpt, "state", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    os.rename(late, parts[1])
     streamed = feed_stream.stream_latest_ratings(spark, landing, table, ckpt)
     batch = feed_plans.latest_title_ratings(Catalog(spark, sf0001).feed())
     assert_same_rows(streamed.select(*batch.columns).toPandas(), batch.toPandas(), "latest")
@@ -79,6 +87,18 @@ def test_hourly_counts_stream_emits_closed_hours_once(spark, sf0001, scratch_dir
     assert rerun.where(F.col("window_start") == last_open).count() == 0
 
 
+def test_hours_are_whole_when_files_land_out_of_order(spark, sf0001, scratch_dir):
+    folder = os.path.join(scratch_dir, "rating_updates.parquet")
+    os.makedirs(folder)
+    parts = _split_parquet(os.path.join(sf0001, "rating_updates.parquet"), folder, 4, "part",
+                           sort_by=[("arrived_at", "ascending")])
+    for age, part in enumerate(parts):
+        os.utime(part, (1.7e9 - age * 1000,) * 2)
+    got = feed_stream.run_hourly_update_counts_stream(spark, scratch_dir)
+    expected = feed_stream.hourly_counts_batch(spark.read.parquet(folder))
+    assert_same_rows(got.toPandas(), expected.toPandas(), "hours")
+
+
 def test_ingest_reads_csv_landing_files(spark, scratch_dir):
     # Made-up rating rows in a CSV landing file: a quoted name, a season written 2.0,
     # a missing episode number, empty rating and votes.
