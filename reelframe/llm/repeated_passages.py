@@ -1,104 +1,123 @@
 """Remove passages of lines that repeat across a corpus.
 
-Every text is cut into chunks of whole lines.  A cut follows a line when a
-rolling hash over the last ``ROLL`` line hashes says so, and long lines stand
-alone, so a passage is cut the same way wherever it stands and whatever comes
-before it.  A chunk counts when it has several lines or ``LONG`` characters;
-of equal chunks, the first in the document with the smallest id stays.
-
-Chunks are grouped by their own text, each moving once per task that holds it,
-which counts them and verifies their identifiers in one pass.  Afterwards only
-identifiers travel until the texts are put together again.  Everything is
+A passage is a run of whole lines with over ``WORDS`` words, or one line of at
+least ``LONG`` characters.  Every passage that stands earlier too, in a document
+with a smaller id or further up in the same one, is cut out whole.
+
+It is enough to look at the shortest passages: the one that begins at each line
+and the one that ends there.  They depend on their own lines only, so they are
+the same in every copy, and together they cover each longer passage from its
+first line to its last.  They are compared by their SHA-256, so only digests and
+line numbers travel until the texts are put together again.  Everything is
 built-in expressions; no text goes through Python.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chunk_ids
 from .tables import free_name, let, read, settle
 
-ROLL = 2
-# One line in so many ends a chunk.
-SPREAD = 2
+WORDS = 50
 LONG = 200
+# Most passages end within so many lines; the others take a second look.
+NEAR = 6
+
+# Scripts without spaces between words count by characters.
+_DENSE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+_LOOSE = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[^\s{_DENSE}{_LOOSE}]+|[{_DENSE}]{{1,2}}|[{_LOOSE}]{{1,5}}"
+
+
+def _span(first: Column, last: Column) -> Column:
+    """Two line numbers in one, which sorts by the first."""
+    return F.shiftleft(first.cast("long"), 32) + last
+
+
+def _first(span: Column) -> Column:
+    return F.shiftright(span, 32).cast("int")
+
 
+def _last(span: Column) -> Column:
+    return span.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
-def chunked(text: Column) -> Column:
-    """The text cut into runs of lines; null without text."""
-    def ends(lines: Column, hashes: Column) -> Column:
-        """How many lines stand before each cut."""
-        def end(line: Column, i: Column) -> Column:
-            rolled = F.xxhash64(*[F.get(hashes, i - F.lit(k)) for k in range(ROLL)])
-            following = F.coalesce(F.length(F.get(lines, i + 1)), F.lit(LONG))
-            return F.when((F.length(line) >= LONG) | (following >= LONG) | (F.pmod(rolled, F.lit(SPREAD)) == 0), i + 1)
-        return F.filter(F.transform(lines, end), lambda i: i.isNotNull())
 
-    def cut(lines: Column, stops: Column) -> Column:
-        def chunk(stop: Column, i: Column) -> Column:
-            start = F.when(i == 0, F.lit(0)).otherwise(F.get(stops, i - 1))
-            return F.array_join(F.slice(lines, start + 1, stop - start), "\n")
-        return F.transform(stops, chunk)
+def shortest_passages(lines: Column) -> Column:
+    """The spans of the shortest passages that begin or end at each line with words."""
+    def grow(start: Column, rows: Column) -> Column:
+        return F.aggregate(rows, start, lambda grown, row: F.when(grown["words"] > WORDS, grown).otherwise(
+            F.struct(row["at"].alias("at"), (grown["words"] + row["words"]).alias("words"))))
 
-    return let(F.split(text, "\n"), lambda lines: let(
-        let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: ends(lines, hashes)),
-        lambda stops: cut(lines, stops)))
+    def reach(rows: Column) -> Column:
+        def passage(row: Column, i: Column) -> Column:
+            end = let(grow(row, F.slice(rows, i + 2, NEAR)), lambda near: F.when(near["words"] > WORDS, near).otherwise(
+                grow(near, F.slice(rows, i + 2 + NEAR, WORDS - NEAR))))
+            return let(end, lambda end: F.when(end["words"] > WORDS, _span(
+                F.least(row["at"], end["at"]), F.greatest(row["at"], end["at"]))))
+        return F.transform(rows, passage)
 
+    counted = F.filter(F.transform(lines, lambda line, i: F.struct(
+        i.alias("at"), F.regexp_count(line, F.lit(WORD)).alias("words"))), lambda row: row["words"] > 0)
+    long = F.transform(lines, lambda line, i: F.when(F.length(line) >= LONG, _span(i, i)))
+    spans = let(counted, lambda rows: F.concat(reach(rows), reach(F.reverse(rows)), long))
+    return F.array_distinct(F.array_compact(spans))
 
-def _counted(chunk: Column) -> Column:
-    return (F.length(chunk) >= LONG) | (F.instr(chunk, "\n") > 0)
 
+def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``version`` (of the text), ``span`` and ``digest`` of all shortest passages."""
+    def digests(lines: Column) -> Column:
+        def digest(span: Column) -> Column:
+            passage = F.array_join(F.slice(lines, _first(span) + 1, _last(span) - _first(span) + 1), "\n")
+            return F.struct(span.alias("span"), F.unhex(F.sha2(passage, 256)).alias("digest"))
+        return F.transform(shortest_passages(lines), digest)
 
-def _occurrences(docs: DataFrame, id_col: str, text_col: str, seed: int, *more: str) -> DataFrame:
-    chunks = (docs.select(F.col(id_col).alias("id"), F.posexplode(chunked(F.col(text_col))).alias("pos", "chunk"))
-              .where(_counted(F.col("chunk"))))
-    first, second = chunk_ids.hash_pair(F.col("chunk"), seed)
-    return chunks.select("id", "pos", first.alias("id1"), second.alias("id2"), *more)
+    text = F.col(text_col)
+    return docs.where(F.col(id_col).isNotNull() & text.isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text).alias("version"),
+        F.inline(let(F.split(text, "\n"), digests)))
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where later copies of a chunk stand: ``id`` and ``at``, chunk numbers from 0 in order."""
-    for seed in count():
-        chunks = settle(_occurrences(docs, id_col, text_col, seed, "chunk").groupBy("id1", "id2", "chunk")
-                        .agg(F.count("*").alias("copies"), F.min("id").alias("first")).drop("chunk"))
-        if chunk_ids.all_distinct(chunks):
-            break
-    repeated = chunks.where("copies > 1").drop("copies")
-    places = _occurrences(docs, id_col, text_col, seed).join(repeated, ["id1", "id2"])
-    # In the document that keeps the chunk, all but its first place are copies.
-    places = places.groupBy("id", "id1", "id2", "first").agg(F.array_sort(F.collect_list("pos")).alias("at"))
-    copies = F.when(F.col("id") == F.col("first"), F.slice("at", 2, F.size("at"))).otherwise(F.col("at"))
-    return (places.where("id is not null").select("id", copies.alias("at")).groupBy("id")
-            .agg(F.array_sort(F.flatten(F.collect_list("at"))).alias("at")).where(F.size("at") > 0))
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The lines of later copies of a passage: ``id``, ``version`` and ``at``, line numbers from 0 in order."""
+    passages = settle(_passages(docs, id_col, text_col))
+    place = F.struct("id", "version", "span")
+    repeated = (passages.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("kept"))
+                .where("copies > 1").drop("copies"))
+    kept = F.col("kept")
+    # A copy that overlaps the passage that stays is a part of it.
+    apart = ((F.col("id") != kept["id"]) | (F.col("version") != kept["version"])
+             | (_first(F.col("span")) > _last(kept["span"])))
+    lines = F.sequence(_first(F.col("span")), _last(F.col("span")))
+    return (passages.join(repeated, "digest").where(apart).groupBy("id", "version")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(lines)))).alias("at")))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with later copies of repeated chunks cut out of the text.
+    """``docs`` with later copies of repeated passages cut out of the text.
 
-    Adds ``removed_chunks`` (long).  Other columns and untouched texts stay as
-    they are, null and empty ones included; a text that was all copies becomes
-    empty.  Ids are integers; rows that share an id count as one document, and
-    rows without an id are left alone.  A column named ``removed_chunks``
-    already there is replaced.
+    Adds ``removed_chunks`` (long), the number of cuts.  Other columns and
+    untouched texts stay as they are, null and empty ones included; a text that
+    was all copies becomes empty.  Ids are integers; rows that share an id are
+    documents of their own unless their texts are equal, and rows without an id
+    are left alone.  A column named ``removed_chunks`` already there is replaced.
     """
-    copies = repeated_chunks(docs, id_col, text_col)
-    at, key = free_name(docs, "copies_at"), free_name(docs, "copies_id")
-    joined = docs.join(copies.select(F.col("id").alias(key), F.col("at").alias(at)), F.col(id_col) == F.col(key), "left")
+    at, key, version = (free_name(docs, f"copies_{c}") for c in ("at", "id", "version"))
+    copies = repeated_lines(docs, id_col, text_col).toDF(key, version, at)
+    joined = docs.join(copies, (F.col(id_col) == F.col(key)) & (F.xxhash64(text_col) == F.col(version)), "left")
     places = F.col(at)
 
-    def left(chunks: Column) -> Column:
-        """The chunks between one removed chunk and the next, put together."""
+    def left(lines: Column) -> Column:
+        """The lines between one removed line and the next, put together."""
         def between(i: Column) -> Column:
             start = F.when(i == 0, F.lit(0)).otherwise(F.get(places, i - 1) + 1)
-            return F.slice(chunks, start + 1, F.coalesce(F.get(places, i), F.size(chunks)) - start)
+            return F.slice(lines, start + 1, F.coalesce(F.get(places, i), F.size(lines)) - start)
         return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(places)), between)), "\n")
 
-    text = F.when(places.isNull(), F.col(text_col)).otherwise(let(chunked(F.col(text_col)), left))
-    removed = F.when(places.isNull(), F.lit(0)).otherwise(F.size(places)).cast("long")
+    cut = let(let(F.split(text_col, "\n"), left), lambda text: F.when(text.rlike(r"\S"), text).otherwise(""))
+    text = F.when(places.isNull(), F.col(text_col)).otherwise(cut)
+    cuts = F.filter(places, lambda line, i: (i == 0) | (F.get(places, i - 1) < line - 1))
+    removed = F.when(places.isNull(), F.lit(0)).otherwise(F.size(cuts)).cast("long")
     names = [c for c in docs.columns if c != "removed_chunks"]
     return joined.select(
         *[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in names], removed.alias("removed_chunks"))

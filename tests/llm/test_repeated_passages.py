@@ -29,15 +29,45 @@ def test_later_copies_go_wherever_they_stand(spark):
     assert [got[i].text for i in (22, 23, 24, 25, None)] == [None, "", "\n\n", short, passage]
 
 
-def test_passages_of_many_short_lines_are_mostly_found(spark):
+def test_passages_of_short_lines_go_whole(spark):
     rng = random.Random(2)
-    passage = [line(rng, 12) for _ in range(40)]
-    docs = [(i, "\n".join([line(rng, 9), *passage, line(rng, 9)])) for i in range(10)]
+    for n_lines, words in ((40, 12), (8, 15), (4, 15), (51, 1)):
+        passage = [line(rng, words) for _ in range(n_lines)]
+        own = [["}", "}", line(rng, 9), line(rng, 9)] for _ in range(10)]
+        docs = [(i, "\n".join([*x[:3], *passage, x[3]])) for i, x in enumerate(own)]
+        got = {r.doc_id: r.text for r in remove_repeated_passages(
+            spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+        assert got == {i: docs[0][1] if i == 0 else "\n".join(x) for i, x in enumerate(own)}
+
+
+def without_copies(docs):
+    """Every run of lines looked up in all documents before it."""
+    seen, out = {}, {}
+    for i, text in docs:
+        lines = text.split("\n")
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                run = lines[a:b + 1]
+                if lines[a] and lines[b] and (sum(len(x.split()) for x in run) > 50 or a == b and len(lines[a]) >= 200):
+                    doc, last = seen.setdefault(tuple(run), (i, b))
+                    if doc != i or a > last:
+                        gone |= set(range(a, b + 1))
+        left = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+        out[i] = left if left.strip() or not gone else ""
+    return out
+
+
+def test_cuts_match_a_search_of_all_runs_of_lines(spark):
+    rng = random.Random(4)
+    known = ["", "", *(line(rng, n) for n in (1, 1, 2, 5, 9, 14, 20, 30, 36, 45, 52))]
+    pieces = [rng.choices(known, k=rng.randint(2, 9)) for _ in range(12)]
+    docs = [(i, "\n".join(x for _ in range(rng.randint(1, 5)) for x in rng.choice(pieces + [[line(rng, 8)]] * 9)))
+            for i in range(80)]
+    docs.append((80, "\n".join(["again and again"] * 70)))
     got = {r.doc_id: r.text for r in remove_repeated_passages(
         spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    assert got[0] == docs[0][1]
-    assert all(len(got[i].split("\n")) < 22 for i in range(1, 10))
-    assert all(got[i].startswith(docs[i][1].split("\n")[0]) for i in range(10))
+    assert got == without_copies(docs)
 
 
 def test_clean_tables_stay_as_they_are(spark, sf001):
