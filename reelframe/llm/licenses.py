@@ -5,7 +5,10 @@ with the word runs of known licence texts.  Matches that belong to one copy of
 a template lie on one *diagonal*: document position minus template position
 stays the same.  Votes are counted per diagonal; diagonals next to each other,
 which a few inserted or lost words produce, are merged; and a merged span is
-verified by the share of the template's words it holds.
+verified by the share of the template's word runs it holds, each counted once
+however often it occurs.  Licences whose texts are nearly the same are told
+apart by their *name*, which a copy must hold word for word; where one name
+continues another ("CC BY", "CC BY-NC"), the longest counts.
 
 The templates are a fixed small table, broadcast while it has at most
 ``BROADCAST_GRAMS`` rows; beyond that the join shuffles.
@@ -35,6 +38,7 @@ class Template(NamedTuple):
     label: str
     text: str
     phrase: bool = False    # counts only word for word
+    name: str = ""          # part of the text that must be there word for word
 
 
 #: Names of licences, and the sentences that grant them, as their publishers word them.
@@ -49,9 +53,16 @@ TEMPLATES = [
     Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
-    Template("cc-by-nc", "licensed under CC BY-NC 4.0"),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
 ]
+for _label, _name in [("cc-by", "Attribution"), ("cc-by-nc", "Attribution-NonCommercial"),
+                      ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nd", "Attribution-NoDerivatives"),
+                      ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+                      ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives")]:
+    _short = _label.upper().replace("-", " ")
+    TEMPLATES += [
+        Template(_label, f"licensed under {_short} 4.0", name=_short),
+        Template(_label, f"licensed under a Creative Commons {_name} 4.0 International License", name=f"Commons {_name}"),
+    ]
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
@@ -64,11 +75,18 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
 
 
 def template_grams(spark: SparkSession, templates: list[Template]) -> DataFrame:
-    """One row per word run of each template: ``template``, ``at``, ``size``, ``label``, ``phrase``, ``gram``."""
-    sizes, grams = _grams(pa.array([t.text for t in templates], pa.string()))
-    rows = [(i, at, len(runs), t.label, t.phrase, gram) for i, (t, runs) in enumerate(zip(templates, grams.to_pylist()))
-            for at, gram in enumerate(runs)]
-    table = spark.createDataFrame(rows, "template int, at int, size int, label string, phrase boolean, gram long")
+    """One row per word run of each template: ``template``, ``at``, ``size``, ``label``, ``phrase``, ``gram``.
+
+    ``named`` is the number of runs in the template's name, and ``name_at`` the first of them.
+    """
+    texts, names = (_grams(pa.array(x, pa.string()))[1].to_pylist()
+                    for x in ([t.text for t in templates], [t.name for t in templates]))
+    rows = []
+    for i, (t, runs, name) in enumerate(zip(templates, texts, names)):
+        start = next(k for k in range(len(runs) + 1) if runs[k:k + len(name)] == name)
+        rows += [(i, at, len(runs), t.label, t.phrase, len(name), start, gram) for at, gram in enumerate(runs)]
+    table = spark.createDataFrame(rows, "template int, at int, size int, label string, phrase boolean, named int, "
+                                        "name_at int, gram long")
     return F.broadcast(table) if len(rows) <= BROADCAST_GRAMS else table
 
 
@@ -97,22 +115,37 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # The first run of a document stays without a match, so that every document keeps a row.
     met = runs.join(template_grams(docs.sparkSession, templates), "gram", "left").where(
         "template is not null or pos is null or pos = 0")
-    votes = met.groupBy("id", "n_words", "template", "size", "label", "phrase", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"))
+    kinds = ["id", "n_words", "template", "size", "label", "phrase", "named"]
+    in_name = (F.col("at") >= F.col("name_at")) & (F.col("at") < F.col("name_at") + F.col("named"))
+    votes = met.groupBy(*kinds, "name_at", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
+        F.collect_set("at").alias("held"), F.count_if(in_name).alias("in_name"))
+    # Where the whole name stands in the document.
+    name = F.when((F.col("named") > 0) & (F.col("in_name") >= F.col("named")), F.col("diagonal") + F.col("name_at"))
     # A phrase's diagonals stay apart; other copies begin where the gap to the last diagonal is wide.
     beside = Window.partitionBy("id", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(beside)
     starts = F.coalesce(F.col("phrase") | (gap > DRIFT), F.lit(True)).cast("int")
     copies = (votes.withColumn("starts", starts).withColumn("copy", F.sum("starts").over(beside))
-              .groupBy("id", "n_words", "template", "size", "label", "phrase", "copy")
-              .agg(F.sum("votes").alias("votes"), F.max_by("diagonal", "votes").alias("first")))
-    coverage = F.when(F.col("size") > 0, F.least(F.col("votes") / F.col("size"), F.lit(1.0)))
-    verified = coverage >= F.when(F.col("phrase"), 1.0).otherwise(COVERAGE)
-    return copies.groupBy("id").agg(
+              .groupBy(*kinds, "copy")
+              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("votes"),
+                   F.max_by("diagonal", F.size("held")).alias("first"), F.collect_set(name).alias("names")))
+    coverage = F.when(F.col("size") > 0, F.col("votes") / F.col("size"))
+    verified = (coverage >= F.when(F.col("phrase"), 1.0).otherwise(COVERAGE)) & (
+        (F.col("named") == 0) | (F.size("names") > 0))
+    found = copies.groupBy("id").agg(
         F.max("n_words").alias("n_words"),
         F.collect_list(F.when(verified, F.struct(
             "label", "phrase", F.greatest("first", F.lit(0)).cast("long").alias("first"),
-            coverage.alias("coverage")))).alias("found"))
+            coverage.alias("coverage"), "named", "names"))).alias("found"))
+
+    def own_name(x):
+        """Whether some name of the copy is not the beginning of a longer one."""
+        longer = F.flatten(F.transform(F.filter("found", lambda y: y["named"] > x["named"]), lambda y: y["names"]))
+        return (x["named"] == 0) | (F.size(F.array_except(x["names"], longer)) > 0)
+
+    return found.select("id", "n_words", F.transform(F.filter("found", own_name), lambda x: F.struct(
+        x["label"].alias("label"), x["phrase"].alias("phrase"), x["first"].alias("first"),
+        x["coverage"].alias("coverage"))).alias("found"))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

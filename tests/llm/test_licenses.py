@@ -37,3 +37,17 @@ def test_edited_grants_are_found_and_odd_rows_kept(spark):
     assert [len(got[i].found) for i in (2, 3, 4, 5, 7)] == [0] * 5
     assert sorted(x.first for x in got[6].found if x.phrase) == [0, 2, 4, 7]
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_licences_with_nearly_the_same_text_are_told_apart(spark):
+    cases = {
+        "4.0 4.0 4.0 4.0": [], "licensed under 4.0 licensed under 4.0": [],
+        "licensed under CC BY 4.0": ["cc-by"], "CC BY-SA 4.0": ["cc-by-sa"], "licensed under CC BY-SA 3.0": ["cc-by-sa"],
+        "text licensed under CC BY-NC 4.0.": ["cc-by-nc"], "licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "licensed under the Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "code licensed under CC BY 4.0, and all of the pictures in it licensed under CC BY-NC 4.0": ["cc-by", "cc-by-nc"],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.id: sorted(x.label for x in r.found) for r in scan_licenses(docs).collect()}
+    assert got == dict(enumerate(cases.values()))
