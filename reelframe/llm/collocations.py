@@ -1,11 +1,11 @@
 """Find phrases whose words stand together more often than their parts suggest.
 
-Phrases of up to four words are counted exactly, in two passes over the texts:
+Phrases of up to four words are counted exactly, in three passes over the texts:
 
-1. Single words and word pairs are counted by hash.  The hashes of frequent ones
-   set bits in a bitmap of fixed size.  A longer phrase can only be frequent if
-   all words and pairs in it are, so this rules out nearly all rare phrases; a bit
-   that two hashes share costs some work and changes no count.
+1. Words and word pairs are counted by hash, then triples of which both pairs are
+   frequent.  The hashes of frequent ones set bits in a bitmap of fixed size.  A
+   phrase can only be frequent if all its parts are, so this rules out nearly all
+   rare phrases; a bit that two hashes share costs some work and changes no count.
 2. Every task counts the remaining phrases in a HAT-trie: a trie over word numbers
    whose leaves are hash tables.  A table that grows too large bursts into one
    table for each next word.  When the trie is full, its largest subtrees are
@@ -101,29 +101,51 @@ def _words(part: pa.RecordBatch):
     return words, piece, mix(words.hash ^ salt[words.row])
 
 
-def _pairs(hashes: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all word pairs, and where two words that follow each other share a piece."""
-    return mix(hashes[:-1] * np.uint64(3) + hashes[1:]), piece[:-1] == piece[1:]
+def _phrase_hashes(hashes: np.ndarray, piece: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For one, two and three words from each word on: their hash, and whether one piece holds them."""
+    whole, out = np.ones(len(hashes), bool), [(hashes, np.ones(len(hashes), bool))]
+    for k in (1, 2):
+        whole = piece[:-k] == piece[k:]
+        out.append((mix(out[-1][0][:len(whole)] * np.uint64(3) + hashes[k:] + np.uint64(k)), whole))
+    return out
 
 
-def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in blocks(batch, "text"):
-            _, piece, hashes = _words(part)
-            pairs, joined = _pairs(hashes, piece)
-            keys, counts = np.unique(np.concatenate([hashes, pairs[joined]]) >> np.uint64(16), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+def _candidates(phrases: list[tuple[np.ndarray, np.ndarray]], bits: np.ndarray) -> list[np.ndarray]:
+    """Where phrases of one to four words begin all of whose parts may be frequent."""
+    out = []
+    for hashes, whole in phrases:
+        known = whole & _is_set(bits, hashes)
+        out.append(known & out[-1][:len(known)] & out[-1][1:len(known) + 1] if out else known)
+    return [*out, out[-1][:-1] & out[-1][1:]]
+
+
+def _hash_counts(bits: np.ndarray | None):
+    """Count words and pairs by hash or, with the ``bits`` of frequent ones, triples of them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                _, piece, hashes = _words(part)
+                phrases = _phrase_hashes(hashes, piece)
+                if bits is None:
+                    found = [h[whole] for h, whole in phrases[:2]]
+                else:
+                    pairs = _candidates(phrases[:2], bits)[2]
+                    found = [phrases[2][0][pairs[:len(phrases[2][0])] & phrases[2][1]]]
+                keys, counts = np.unique(np.concatenate(found) >> np.uint64(16), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+    return count
 
 
 def _frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the bit of every word and pair that may occur ``least`` times."""
+    """A bitmap with the bit of every phrase of up to three words that may occur ``least`` times."""
     key = F.col("key").bitwiseAND(F.lit(BITS - 1))
     bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    frequent = (texts.mapInArrow(_hash_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least).groupBy(F.shiftright(key, 6).cast("int").alias("at"))
-                .agg(F.bit_or(bit).alias("bits")).toArrow())
     bits = np.zeros(BITS // 64, np.int64)
-    bits[frequent.column("at").to_numpy()] = frequent.column("bits").to_numpy()
+    for known in (None, bits.view(np.uint8)):
+        frequent = (texts.mapInArrow(_hash_counts(known), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                    .where(F.col("n") >= least).groupBy(F.shiftright(key, 6).cast("int").alias("at"))
+                    .agg(F.bit_or(bit).alias("bits")).toArrow())
+        bits[frequent.column("at").to_numpy()] |= frequent.column("bits").to_numpy()
     return bits.view(np.uint8)
 
 
@@ -162,20 +184,17 @@ class _Counter:
     def add(self, words, languages: list[str | None], at: int, hashes: np.ndarray, piece: np.ndarray,
             bits: np.ndarray) -> None:
         """Count the phrases that begin within ``SLICE`` words from word ``at``."""
-        chosen = np.flatnonzero(_is_set(bits, hashes))
-        number = np.zeros(len(hashes) + LONGEST, np.int64)
+        begins = _candidates(_phrase_hashes(hashes, piece), bits)
+        chosen = np.flatnonzero(begins[0])
+        number = np.zeros(len(hashes), np.int64)
         number[chosen] = self.number(words, chosen + at, languages)
-        pairs, joined = _pairs(hashes, piece)
-        goes_on = np.zeros(len(number), bool)
-        goes_on[:len(pairs)] = joined & _is_set(bits, pairs) & (number[:len(pairs)] > 0) & (number[1:len(pairs) + 1] > 0)
-        alive = chosen[chosen < SLICE]
-        packed = np.zeros(len(alive), np.int64)
-        first, rest = [number[alive]], [packed]
-        for k in range(1, LONGEST):
-            more = goes_on[alive + k - 1]
-            alive = alive[more]
-            packed = packed[more] | number[alive + k] << (WORD_BITS * (LONGEST - 1 - k))
-            first.append(number[alive])
+        first, rest = [], []
+        for k, starts in enumerate(begins):
+            starts = np.flatnonzero(starts[:SLICE])
+            packed = np.zeros(len(starts), np.int64)
+            for i in range(1, k + 1):
+                packed |= number[starts + i] << (WORD_BITS * (LONGEST - 1 - i))
+            first.append(number[starts])
             rest.append(packed)
         first, rest = np.concatenate(first), np.concatenate(rest)
         order = np.lexsort((rest, first))
