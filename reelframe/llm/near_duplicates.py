@@ -7,19 +7,19 @@ sets reaches a threshold; linked documents form a group.
    signature.  Documents with the same set collapse to one representative, so
    groups of copies cost nothing further on.
 2. The forest: ``TREES`` orders of the signature's values.  In each, the
-   representatives are sorted by their values in that order, and each is paired
-   with the ``NEIGHBOURS`` rows that follow it while they share at least the
-   first ``DEPTH`` values.  Sorting puts longest common prefixes side by side,
-   so the depth adapts: where few documents share a prefix all of them are
-   paired, where many do only those that agree further.  A link between two
-   documents of a crowded region is missed if they are further apart than that
-   in every tree and no other document joins them; this is rare.
+   representatives are sorted by their values in that order.  Those that share the
+   first ``DEPTH`` values form a region, and the longest common prefixes stand side
+   by side.  In a small region all documents are paired.  In a crowded one the depth
+   adapts: each is paired only with the ``NEIGHBOURS`` rows after it, which agree furthest.
 3. Pairs are confirmed on the full shingle sets, in two steps.  First each
-   document's most similar smaller partner, which joins nearly every group;
-   then all pairs whose ends are still in different groups.
-
-The sorted rows are range-partitioned, so a crowded prefix spreads over many
-tasks; the few rows at partition edges are paired in a second small pass.
+   document's most similar partner, which joins nearly every group; then all pairs
+   whose ends are still in different groups.
+4. The documents of crowded regions may have more links than their neighbours there.
+   These are found exactly, by the fragments of their sets (``ngram_join``).
+
+So the number of pairs grows with the number of documents, however large a group
+is.  A link in a small region is missed if no tree puts its ends together, which
+happens to about 6 of 100,000 pairs at the threshold itself, and less above it.
 """
 
 from __future__ import annotations
@@ -32,13 +32,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .ngram_join import link_sets, linked_pairs, signed_sets
 from .tables import read, settle
-from .words import NON_SPACE, blocks, mix, split_words, window_hashes
+from .words import blocks, mix, shingles
 
 VALUES = 128
 TREES = 32
 DEPTH = 4
-NEIGHBOURS = 32
+# Regions of more documents than this are crowded.
+CROWD = 16
+NEIGHBOURS = 2
+# Documents of a crowd are alike, so it takes many bits to tell them apart.
+CROWD_BITS = 2048
 # Of the 8 values after the shared prefix, so many must agree for a pair to be checked.
 # All 32 trees together miss about 6 of 100,000 pairs whose similarity is exactly 0.8,
 # and fewer of those that are more similar.
@@ -50,36 +55,6 @@ _FLIP = _rng.integers(1, 1 << 63, VALUES, dtype=np.uint64)
 _ORDERS = np.stack([_rng.permutation(VALUES)[:DEPTH + 8] for _ in range(TREES)])
 
 
-def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's distinct shingles, and where each text's begin.
-
-    A text of fewer than ``size`` words is one shingle; one without words has none.
-    """
-    words = split_words(texts, NON_SPACE)
-    counts = np.bincount(words.row, minlength=words.rows)
-    hashes, first = window_hashes(words, size)
-    row = words.row[first]
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    if len(short):
-        starts = np.cumsum(counts) - counts
-        more = np.array([window_hashes(_cut(words, starts[i], counts[i]), counts[i])[0][0] for i in short],
-                        np.uint64)
-        order = np.argsort(np.concatenate([row, short]), kind="stable")
-        hashes, row = np.concatenate([hashes, more])[order], np.concatenate([row, short])[order]
-    at = np.searchsorted(row, np.arange(words.rows + 1))
-    for i, j in zip(at, at[1:]):
-        hashes[i:j].sort()
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-    return hashes[new], np.searchsorted(row[new], np.arange(words.rows + 1))
-
-
-def _cut(words, start: int, count: int):
-    part = slice(start, start + count)
-    return words._replace(row=words.row[part], start=words.start[part], end=words.end[part],
-                          hash=words.hash[part])
-
-
 def _signatures(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,85 +95,57 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(ids), pa.array(n)], ["prefix", "rest", "id", "n"])
 
 
-def _neighbours(threshold: float, edges: bool):
-    """Pair the rows of a sorted partition; with ``edges``, also return its outermost rows."""
-    names, parts = ["prefix", "rest", "id", "n"], round(threshold * 1000)
-
+def _pair(rows: np.ndarray, percent: int) -> pa.RecordBatch:
+    """Candidate pairs of sorted rows; a pair of a document with itself marks it as crowded."""
+    begins = np.diff(rows[0], prepend=rows[0, :1] - 1) != 0
+    region = np.cumsum(begins) - 1
+    crowded = np.diff(np.append(np.flatnonzero(begins), rows.shape[1]))[region] > CROWD
+    alone = np.unique(rows[2, crowded])
+    found = [np.stack([alone, alone, *[np.zeros_like(alone)] * 3])]
+    for step in range(1, CROWD):
+        x, y = rows[:, :-step], rows[:, step:]
+        near = (x[0] == y[0]) & ((step <= NEIGHBOURS) | ~crowded[:x.shape[1]])
+        x, y = x[:, near], y[:, near]
+        agree = (np.ascontiguousarray(x[1] ^ y[1]).view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+        fits = ((agree >= AGREE) & (x[2] != y[2])
+                & (100 * np.minimum(x[3], y[3]) >= percent * np.maximum(x[3], y[3])))
+        x, y, agree = x[:, fits], y[:, fits], agree[fits]
+        a, b = np.where(x[2] > y[2], x[2:], y[2:]), np.where(x[2] > y[2], y[2:], x[2:])
+        found.append(np.stack([a[0], b[0], a[1], b[1], agree]))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)],
+                                      ["a", "b", "n_a", "n_b", "agree"])
+
+
+def _neighbours(percent: int):
+    """Pair the rows of every region, which may run over many batches."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = head = None
+        kept = np.zeros((4, 0), np.int64)
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in names])
-            kept = 0 if tail is None else tail.shape[1]
-            rows = rows if tail is None else np.concatenate([tail, rows], axis=1)
-            found = []
-            for step in range(1, NEIGHBOURS + 1):
-                x, y = rows[:, :-step], rows[:, step:]
-                same = np.frombuffer((x[1] ^ y[1]).tobytes(), np.uint8).reshape(-1, 8) == 0
-                agree = same.sum(axis=1)
-                small, large = np.minimum(x[3], y[3]), np.maximum(x[3], y[3])
-                fits = (x[0] == y[0]) & (agree >= AGREE) & (1000 * small >= parts * large) & (x[2] != y[2])
-                fits[:max(0, kept - step)] = False   # already paired with the batch before
-                found.append(np.stack([np.maximum(x[2], y[2]), np.minimum(x[2], y[2]), agree])[:, fits])
-            found = np.concatenate(found, axis=1)
-            yield _pair_rows(found, None)
-            if head is None or head.shape[1] < NEIGHBOURS:
-                fresh = rows[:, kept:]
-                head = fresh[:, :NEIGHBOURS] if head is None else np.concatenate([head, fresh], 1)[:, :NEIGHBOURS]
-            tail = rows[:, -NEIGHBOURS:]
-        if edges and tail is not None:
-            yield _pair_rows(None, np.unique(np.concatenate([head, tail], axis=1), axis=1))
+            if not batch.num_rows:
+                continue
+            fresh = np.stack([batch.column(c).to_numpy() for c in ("prefix", "rest", "id", "n")])
+            rows = np.concatenate([kept, fresh], axis=1)
+            last = int(np.flatnonzero(rows[0] != rows[0, -1]).max(initial=-1)) + 1
+            crowded = rows.shape[1] - last > CROWD
+            # The last region may go on.  Enough rows of a crowded one stay to know it by.
+            kept = rows[:, -CROWD - 1:] if crowded else rows[:, last:]
+            yield _pair(rows if crowded else rows[:, :last], percent)
+        yield _pair(kept, percent)
     return pairs
 
 
-def _pair_rows(pairs: np.ndarray | None, edge: np.ndarray | None) -> pa.RecordBatch:
-    n = (pairs if edge is None else edge).shape[1]
-    none = [pa.nulls(n, pa.int64())]
-    columns = [pa.array(x) for x in (pairs if edge is None else edge)]
-    return pa.RecordBatch.from_arrays(columns + none * 4 if edge is None else none * 3 + columns,
-                                      ["a", "b", "agree", "prefix", "rest", "id", "n"])
-
-
-_PAIR_SCHEMA = "a long, b long, agree long, prefix long, rest long, id long, n long"
-
-
-def candidate_pairs(representatives: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a > b`` that are neighbours in some tree, with the agreement summed over trees."""
+def candidate_pairs(representatives: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a > b`` of some region, with the agreement summed over trees, and the crowded documents."""
     rows = representatives.select("id", "n", "signature").mapInArrow(
         _plant, "prefix long, rest long, id long, n long")
-    order = ["prefix", "rest", "id"]
-    found = settle(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_neighbours(threshold, True), _PAIR_SCHEMA))
-    # Outermost rows only: 2 * NEIGHBOURS for each partition.
-    edges = (found.where("a is null").select("prefix", "rest", "id", "n").coalesce(1)
-             .sortWithinPartitions(*order).mapInArrow(_neighbours(threshold, False), _PAIR_SCHEMA))
-    return (found.where("a is not null").unionByName(edges).groupBy("a", "b")
-            .agg(F.sum("agree").alias("agree")))
-
-
-def confirm(pairs: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets are at least ``threshold`` similar."""
-    parts = round(threshold * 1000)
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch, "text_a"):
-                (x, at), (y, to) = (shingles(part.column(c), size) for c in ("text_a", "text_b"))
-                keep = []
-                for i in range(part.num_rows):
-                    s, t = x[at[i]:at[i + 1]], y[to[i]:to[i + 1]]
-                    both = np.concatenate([s, t])
-                    both.sort()
-                    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                    keep.append(shared > 0 and 1000 * shared >= parts * (len(both) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    texts = [docs.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
-    return pairs.select("a", "b").join(texts[0], "a").join(texts[1], "b").select(
-        "a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    found = settle(rows.repartition("prefix").sortWithinPartitions("prefix", "rest", "id")
+                   .mapInArrow(_neighbours(percent), "a long, b long, n_a long, n_b long, agree long"))
+    return (found.where("a != b").groupBy("a", "b", "n_a", "n_b").agg(F.sum("agree").alias("agree")),
+            found.where("a = b").select(F.col("a").alias("id")).distinct())
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle: int = 5, threshold: float = 0.8) -> DataFrame:
+                          shingle: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document.
 
     Words are runs of anything but white space, with A-Z lower-cased.  Returns
@@ -213,19 +160,22 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = (signed.where("n > 0 and id is not null").groupBy("n", "key1", "key2")
             .agg(F.min(F.struct("id", "signature")).alias("x")).select("n", "key1", "key2", "x.*"))
     sets = settle(sets)
-    pairs = settle(candidate_pairs(sets, threshold))
-    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
-    groups = settle(connected_components(confirm(nearest, texts, shingle, threshold)))
-    for end in "ab":
-        pairs = _relabel(pairs, groups, end)
-    rest = confirm(pairs.where("group_a != group_b"), texts, shingle, threshold)
+    pairs, crowded = (settle(x) for x in candidate_pairs(sets, percent))
+    nearest = pairs.groupBy("a", "n_a").agg(F.max_by(F.struct("b", "n_b"), F.struct("agree", "b")).alias("x"))
+    groups = settle(connected_components(linked_pairs(nearest.select("a", "n_a", "x.*"), texts, shingle, percent)))
+    apart = pairs
     for end in "ab":
-        rest = _relabel(rest, groups, end)
-    joined = connected_components(rest.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        apart = _relabel(apart, groups, end).join(crowded.select(F.col("id").alias(end), F.lit(1).alias(f"crowd_{end}")), end, "left")
+    # Links within a crowd are found below.
+    apart = apart.where("group_a != group_b and (crowd_a is null or crowd_b is null)")
+    more = linked_pairs(settle(apart), texts, shingle, percent)
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = settle(connected_components(known.unionByName(more)))
+    if not crowded.isEmpty():
+        crowd = settle(signed_sets(texts.join(crowded, "id", "left_semi"), shingle, percent, CROWD_BITS))
+        groups = link_sets(crowd, texts, shingle, percent, groups)
     member = sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
-        "n", "key1", "key2", F.coalesce("component", "id").alias("node"))
-    member = member.join(joined, "node", "left").select(
-        "n", "key1", "key2", F.coalesce("component", "node").alias("group"))
+        "n", "key1", "key2", F.coalesce("component", "id").alias("group"))
     return signed.select("id", "n", "key1", "key2").join(member, ["n", "key1", "key2"], "left").select(
         "id", F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("group"))

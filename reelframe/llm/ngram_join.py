@@ -26,14 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .near_duplicates import shingles
 from .tables import read, settle
-from .words import blocks, mix
+from .words import blocks, mix, shingles
 
-# Bits of a set's bitmap.
+# Bits of a set's bitmap: twice as many tell a third of the false pairs of a crowd apart.
 BITS = 1024
 # Sets of a bucket compared in one go.
 BLOCK = 2048
+# From so many comparisons a row on, crowds are looked for.
+CROWDED = 64
 # Fragments in which the overlap of a pair is counted.
 COUNTED = 4
 
@@ -86,19 +87,19 @@ def fragment_keys(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def bitmaps(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For every set, which of ``BITS`` bits an odd number of its n-grams falls on."""
+def bitmaps(hashes: np.ndarray, at: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """For every set, which of ``bits`` bits an odd number of its n-grams falls on."""
     size, out = np.diff(at), []
     for i in range(0, len(size), 1024):
         part = size[i:i + 1024]
         row = np.repeat(np.arange(len(part)), part)
-        bit = (mix(hashes[at[i]:at[i] + part.sum()]) % np.uint64(BITS)).astype(np.int64)
-        odd = np.bincount(row * BITS + bit, minlength=len(part) * BITS) & 1
-        out.append(np.packbits(odd.astype(np.uint8).reshape(-1, BITS), axis=1))
-    return np.concatenate(out) if out else np.zeros((0, BITS // 8), np.uint8)
+        bit = (mix(hashes[at[i]:at[i] + part.sum()]) % np.uint64(bits)).astype(np.int64)
+        odd = np.bincount(row * bits + bit, minlength=len(part) * bits) & 1
+        out.append(np.packbits(odd.astype(np.uint8).reshape(-1, bits), axis=1))
+    return np.concatenate(out) if out else np.zeros((0, bits // 8), np.uint8)
 
 
-def _sign(size: int, percent: int):
+def _sign(size: int, percent: int, bits: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text"):
@@ -114,16 +115,16 @@ def _sign(size: int, percent: int):
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(n)))])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n.astype(np.int64)), *(pa.array(k.view(np.int64)) for k in same),
-                     pa.array([b.tobytes() for b in bitmaps(hashes, at)], pa.binary()),
+                     pa.array([b.tobytes() for b in bitmaps(hashes, at, bits)], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))],
                     ["id", "n", "key1", "key2", "bits", "fragments"])
     return sign
 
 
-def signed_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
+def signed_sets(texts: DataFrame, size: int, percent: int, bits: int = BITS) -> DataFrame:
     """Each text's set: ``id``, its size ``n``, a 128-bit key, its bitmap and its fragments' keys."""
     return texts.select("id", "text").mapInArrow(
-        _sign(size, percent), "id long, n long, key1 long, key2 long, bits binary, fragments array<long>")
+        _sign(size, percent, bits), "id long, n long, key1 long, key2 long, bits binary, fragments array<long>")
 
 
 def _units(members: DataFrame, front: Column) -> DataFrame:
@@ -143,7 +144,7 @@ def _units(members: DataFrame, front: Column) -> DataFrame:
     dealt = counted.where(fronts > 0).withColumn("own", F.when(small, 0).otherwise(own)).withColumn(
         "met", F.explode(F.when(small, F.array(F.lit(0).cast("long"))).otherwise(met)))
     return dealt.select("key", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"),
-                        "own", "id", "component", "n", "bits")
+                        "own", "id", "component")
 
 
 def _whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -174,12 +175,13 @@ def _compare(percent: int, nearest: bool):
         for table in _whole_units(batches):
             key, low, high, own, ids, component, n = (
                 table.column(c).to_numpy() for c in ("key", "low", "high", "own", "id", "component", "n"))
-            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, BITS // 64)
+            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(key), -1)
             begins = np.ones(len(key) + 1, bool)
             begins[1:-1] = (np.diff(key) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
             run = np.cumsum(begins[:-1])
             left = np.flatnonzero(begins)[run] - np.arange(len(key)) - 1       # rows after this one in its unit
-            best, partner = np.full(len(key), BITS + 1), np.zeros(len(key), np.int64)
+            none = np.iinfo(np.int64).max
+            best, partner = np.full(len(key), none), np.zeros(len(key), np.int64)
             alive, step, found = np.flatnonzero(left > 0), 1, []
             while len(alive):
                 for i in np.array_split(alive, -(-len(alive) // 65536)):
@@ -199,7 +201,7 @@ def _compare(percent: int, nearest: bool):
                 step += 1
                 alive = alive[left[alive] >= step]
             if nearest:
-                a = np.flatnonzero(best <= BITS)
+                a = np.flatnonzero(best < none)
                 b, gap = partner[a], best[a]
             else:
                 a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
@@ -209,9 +211,9 @@ def _compare(percent: int, nearest: bool):
     return compare
 
 
-def _candidates(members: DataFrame, front: Column, percent: int, nearest: bool) -> DataFrame:
+def _candidates(members: DataFrame, sets: DataFrame, front: Column, percent: int, nearest: bool) -> DataFrame:
     unit = ["key", "low", "high"]
-    return (_units(members, front).repartition(*unit).sortWithinPartitions(*unit)
+    return (_units(members, front).join(sets.select("id", "n", "bits"), "id").repartition(*unit).sortWithinPartitions(*unit)
             .mapInArrow(_compare(percent, nearest), "a long, b long, n_a long, n_b long, gap long"))
 
 
@@ -241,8 +243,8 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.frombuffer(x + y, np.uint64).copy()
             both.sort()
             shared.append(np.count_nonzero(both[1:] == both[:-1]))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "n_a", "n_b")), pa.array(shared, pa.int64())],
-                                         ["a", "b", "n_a", "n_b", "shared"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "n_a", "n_b", "fragment")), pa.array(shared, pa.int64())],
+                                         ["a", "b", "n_a", "n_b", "fragment", "shared"])
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -252,33 +254,55 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) ->
         _fragments(size), "id long, fragment int, grams binary"))
     sides = [grams.withColumnsRenamed({"id": c, "grams": f"grams_{c}"}) for c in "ab"]
     shared = (pairs.select("a", "b", "n_a", "n_b").join(sides[0], "a").join(sides[1], ["b", "fragment"])
-              .mapInArrow(_overlaps, "a long, b long, n_a long, n_b long, shared long")
+              .mapInArrow(_overlaps, "a long, b long, n_a long, n_b long, fragment int, shared long")
+              .groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("shared").alias("shared"))   # ids may repeat
               .groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared")))
     return shared.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
 
 
-def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _buckets(sets: DataFrame) -> DataFrame:
+    """The rows ``key, id`` of all sets that share a fragment with another.
+
+    The documents of a crowd, such as many that share boilerplate, meet in most of
+    their fragments.  Where it takes fewer comparisons, all documents that hang
+    together by fragments form one bucket instead.
+    """
+    bucket = Window.partitionBy("key")
+    shared = settle(sets.select(F.explode("fragments").alias("key"), "id").withColumn("rows", F.count("*").over(bucket))
+                    .where("rows > 1"))
+    rows, compared = shared.agg(F.count("*"), F.sum(F.col("rows").cast("double"))).first()
+    if not rows or compared < CROWDED * rows:
+        return shared.drop("rows")
+    links = shared.withColumn("b", F.min("id").over(bucket)).select(F.col("id").alias("a"), "b")
+    region = settle(connected_components(links)).withColumnsRenamed({"node": "id", "component": "region"})
+    placed = settle(shared.join(region, "id", "left").withColumn("region", F.coalesce("region", "id")))
+    whole = placed.groupBy("region", "id").agg(F.sum(F.col("rows").cast("double")).alias("rows")).groupBy("region").agg(
+        F.sum("rows").alias("split"), F.count("*").cast("double").alias("size")).where("size * size < split")
+    return placed.join(whole.select("region", F.lit(True).alias("whole")), "region", "left").select(
+        F.when(F.col("whole"), F.col("region")).otherwise(F.col("key")).alias("key"), "id").distinct()
+
+
+def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int, groups: DataFrame | None = None) -> DataFrame:
     """Components of the documents whose sets reach ``percent`` similarity: ``node`` and ``component``.
 
     ``sets`` holds one row of ``signed_sets`` for each distinct set; ``texts`` their texts by ``id``.
-    Documents without a smaller partner have no row.
+    Documents without a smaller partner have no row.  ``groups``, in the form of the result, are
+    links already known.
     """
-    bucket = Window.partitionBy("key")
-    shared = (sets.select(F.explode("fragments").alias("key"), "id").withColumn("rows", F.count("*").over(bucket))
-              .where("rows > 1").drop("rows"))
-    members = settle(shared.join(sets.select("id", "n", "bits"), "id").withColumn("component", F.col("id")))
-    some = F.pmod(F.xxhash64("id"), F.ceil(F.count("*").over(bucket) / BLOCK)) == 0
-    nearest = (_candidates(members, some, percent, True).groupBy("a", "n_a")
-               .agg(F.min(F.struct("gap", "b", "n_b")).alias("x")).select("a", "n_a", "x.*"))
-    groups = settle(connected_components(linked_pairs(settle(nearest), texts, size, percent)))
-
-    named = members.drop("component").join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
+    members = settle(_buckets(sets))
+    if groups is None:
+        some = F.pmod(F.xxhash64("id"), F.ceil(F.count("*").over(Window.partitionBy("key")) / BLOCK)) == 0
+        nearest = (_candidates(members.withColumn("component", F.col("id")), sets, some, percent, True).groupBy("a", "n_a")
+                   .agg(F.min(F.struct("gap", "b", "n_b")).alias("x")).select("a", "n_a", "x.*"))
+        groups = settle(connected_components(linked_pairs(settle(nearest), texts, size, percent)))
+
+    named = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     # In each bucket, all rows outside its largest component meet every other row.
     largest = named.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
     apart = settle(named.join(largest.select("key", "main"), "key"))
-    rest = settle(_candidates(apart, F.col("component") != F.col("main"), percent, False).select(
+    rest = settle(_candidates(apart, sets, F.col("component") != F.col("main"), percent, False).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
         F.when(F.col("a") > F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
         F.when(F.col("a") > F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")).distinct())

@@ -5,8 +5,9 @@ from itertools import combinations
 
 import pytest
 
+from reelframe.llm import near_duplicates
 from reelframe.llm.components import connected_components
-from reelframe.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from reelframe.llm.near_duplicates import candidate_pairs as pairs, drop_near_duplicates, group_near_duplicates
 
 SPACE = " \t\n\x0b\f\r"
 
@@ -54,6 +55,22 @@ def test_groups_match_a_comparison_of_all_pairs(spark, size):
     assert {r.id: (r.n_shingles, r.group) for r in got} == brute_force(docs, size)
 
 
+def test_links_within_a_crowd_that_shares_boilerplate(spark, monkeypatch):
+    """Documents are 76 % alike by one common passage; pairs at 80 % must still be found, and nothing else."""
+    passage = " ".join(f"b{i}" for i in range(221))                     # 220 shingles
+    docs = [f"{passage} " + " ".join(f"w{i}-{k}" for k in range(35)) for i in range(3000)]
+    partner = {}
+    for i in range(0, 3000, 75):                                        # 8 more shared shingles: 228 of 282
+        docs[i + 30] = " ".join(docs[i].split()[:229]) + " " + " ".join(f"v{i}-{k}" for k in range(27))
+        partner[i + 30] = i
+    made = []
+    monkeypatch.setattr(near_duplicates, "candidate_pairs", lambda *a: made.append(pairs(*a)) or made[-1])
+    got = group_near_duplicates(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), shingle=2)
+    assert {r.id: r.group for r in got.collect()} == {i: partner.get(i, i) for i in range(3000)}
+    # A fixed number for each document, not the 4.5 million pairs of the crowd.
+    assert made[0][0].count() < near_duplicates.TREES * near_duplicates.NEIGHBOURS * len(docs)
+
+
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1500)] + [(2000, 2000), (7, 7)]
     got = {r.node: r.component for r in
