@@ -7,7 +7,8 @@ adds what the patterns miss: phone numbers without a country code, spelled-out
 addresses, and passwords and keys.  It is trained on ``LABELLED``, a small table
 of marked lines, and decoded by Viterbi for many texts at once; words that no
 neighbour could turn into personal data are settled beforehand, which leaves
-the result as it is.
+the result as it is.  A span must also hold what its kind cannot do without, such
+as the digits of a phone number.
 """
 
 from __future__ import annotations
@@ -68,6 +69,25 @@ room 12 (second floor) at 4 pm
 isbn 978-0-00-000000-2 in print
 """
 
+#: Invented passages, so that long runs of plain words stay plain and spans end where they should.
+PASSAGES = """
+The village lies at the end of a long valley, and for most of the year nothing much happens there. In spring the river rises, the
+children look at the boats. Write to {email|mia at post dot example dot org} now and somebody always says that it was higher when they were young. People meet at the market, buy bread and
+cheese, talk about the weather and go home before it gets dark. When the road was closed last winter they waited for nine days.
+Das kleine Haus steht seit vielen Jahren leer, und niemand weiß genau, wem es gehört. Im Sommer spielen die Kinder im Garten, im Winter
+liegt dort hoher Schnee. Manchmal kommt {email|kai at web dot example dot de} ein alter Mann vorbei, bleibt am Zaun stehen und schaut lange auf die dunklen Fenster, bevor er
+langsam weitergeht und hinter der nächsten Ecke verschwindet, ohne sich noch einmal umzusehen oder jemandem etwas zu sagen.
+Chaque matin elle traversait le pont pour aller travailler, et chaque soir elle revenait par le même chemin, un peu plus lentement. Les
+voisins {email|luc at mail dot example dot fr} la saluaient, elle leur répondait toujours avec un sourire, puis elle montait les escaliers, ouvrait la fenêtre et regardait les
+toits de la ville pendant que le thé refroidissait sur la table de la cuisine et que les cloches sonnaient au loin.
+En aquel pueblo todos conocían la historia del molino, aunque cada uno la contaba de otra manera. Unos decían que lo había construido un
+hombre rico, otros {email|ana at correo dot example dot es} que siempre había estado allí, junto al río, mucho antes de que llegaran las primeras familias con sus animales, sus
+canciones y sus costumbres, y nadie tenía prisa por saber cuál de todas esas versiones era la verdadera.
+"""
+
+# Spans of more words than this are not taken for one address, number or secret.
+LONGEST = 12
+
 _CUES = [["phone", "tel", "call", "fax", "mobile", "number"], ["password", "token", "secret", "key", "="],
          ["at"], ["dot"]]
 _CUE_HASHES = [split_words(pa.array([w + end for w in words for end in ("", ":")]), NON_SPACE).hash for words in _CUES]
@@ -114,7 +134,8 @@ def _shape_features() -> np.ndarray:
 def trained() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scores of each label for every shape, transitions, and the shapes that are surely plain."""
     table, sequences, labels = _shape_features(), [], []
-    for line in LABELLED.strip().splitlines():
+    passages = PASSAGES.strip().splitlines()
+    for line in [*LABELLED.strip().splitlines(), *(" ".join(passages[i:i + 3]) for i in range(0, len(passages), 3))]:
         plain, marks = "", []
         for piece in re.split(r"(\{[^}]*\})", line):
             kind, _, text = piece[1:-1].partition("|") if piece[:1] == "{" else ("", "", piece)
@@ -169,6 +190,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+_SPELLED_OUT = re.compile(r"@|\bat\b.*\bdot\b", re.S | re.I)
+_SECRET = re.compile(r"(?=[^\s0-9]*[0-9])(?=[^\sA-Za-z]*[A-Za-z])\S{8}")
+
+
+def is_anchored(kind: str, piece: str) -> bool:
+    """Whether a piece of text holds what every span of its kind must hold."""
+    if len(piece.split()) > LONGEST:
+        return False
+    if kind == "phone":
+        return 7 <= sum(c in "0123456789" for c in piece) <= 15
+    return bool((_SPELLED_OUT if kind == "email" else _SECRET).search(piece))
+
+
 def chain_spans(texts: pa.Array, model) -> dict[int, list[tuple[int, int, int]]]:
     """(kind, start, end) of what the random field finds, by text."""
     scores, transitions, plain = model
@@ -218,7 +252,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 rows = []
                 for i, text in enumerate(texts.to_pylist()):
                     base = pattern_spans(text or "")
-                    added = [x for x in more.get(i, []) if all(x[2] <= b or x[1] >= e for _, b, e in base)] if i in more else []
+                    added = [x for x in more.get(i, []) if is_anchored(KINDS[x[0]], text[x[1]:x[2]])
+                             and all(x[2] <= b or x[1] >= e for _, b, e in base)]
                     found = _joined(base)
                     rows.append((*(sum(k == n for k, _, _ in base) for n in range(4)), found,
                                  _joined(base + added) if added else found))

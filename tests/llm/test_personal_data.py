@@ -45,6 +45,22 @@ def test_chain_model_adds_what_patterns_miss(spark):
     assert got[6].spans == got[6].base == "email:5:11,phone:15:32"
 
 
+def test_whole_plain_documents_get_no_spans_and_planted_data_is_found(spark, sf001):
+    """Precision on prose in four languages, and the share found of invented data put into it."""
+    docs = [r for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang").collect()
+            if r.text and not re.search("[0-9@=]", r.text)]
+    assert {r.lang for r in docs} >= {"en", "de", "fr", "es"} and len(docs) > 400
+    kinds = [("phone", "call 555-010-{:04d} today"), ("secret", "password=ab{:04d}cd9f7e1a22"), ("email", "write to joe{:04d} at mail dot example dot org now")]
+    rows = [(i, r.text) for i, r in enumerate(docs)]
+    for i, r in enumerate(docs):
+        half = r.text.find(" ", len(r.text) // 2) + 1
+        rows.append((10_000 + i, r.text[:half] + kinds[i % 3][1].format(i) + " " + r.text[half:]))
+    got = {r.id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not [got[i] for i in range(len(docs)) if got[i]]
+    found = [got[10_000 + i].split(":")[0] == kinds[i % 3][0] and "," not in got[10_000 + i] for i in range(len(docs))]
+    assert sum(found) >= 0.95 * len(found)
+
+
 def test_decoding_finds_the_best_path():
     rng = np.random.default_rng(0)
     sizes, t = [1, 4, 0, 6, 3], rng.normal(size=(3, 3))
