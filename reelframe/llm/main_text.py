@@ -27,6 +27,8 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
     q s samp small span strike strong sub sup time tt u var wbr""".split())
 #: Elements whose content is not text of the page.
 HIDDEN = frozenset("script style title template noscript textarea svg iframe object select".split())
+#: Hidden elements that run to the end of the page where they are not closed.
+RAW = frozenset("script style title textarea".split())
 #: Elements that never hold others.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next block begins, so they are not kept open.
@@ -44,7 +46,9 @@ _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]
                   r"""|/([a-zA-Z][^\s/>]*+)[^>]*+>|[!?/][^>]*+>|[a-zA-Z!?/][^>]*+\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
-_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I) for name in HIDDEN}
+_END = {name: re.compile(rf"<{'/' if name in RAW else '(/?)'}{name}(?=[\s/>])[^>]*>", re.I) for name in HIDDEN}
+# Where the page goes on after another hidden element that is not closed.
+_BLOCK = re.compile(r"<(?:p|div|h[1-6]|ul|ol|dl|li|table|section|article|main|header|footer|nav|aside|form|figure|pre|blockquote)\b", re.I)
 
 #: Invented pages.
 LABELLED = [
@@ -108,7 +112,11 @@ def leaf_blocks(page: str) -> list[tuple[str, int, int]]:
         elif name in HIDDEN:
             if m[1] and not m[2].endswith("/"):
                 end = _END[name].search(page, at)
-                at = end.end() if end else len(page)
+                if end and (name in RAW or end[1]):
+                    at = end.end()
+                else:
+                    go_on = None if name in RAW else _BLOCK.search(page, at)
+                    at = go_on.start() if go_on else len(page)
         elif name and name not in INLINE:
             finish()
             leaf = 0

@@ -3,6 +3,8 @@
 import html
 import re
 
+import pytest
+
 from reelframe.llm.main_text import extract_main_text, leaf_blocks, main_texts, page_texts, trained
 
 
@@ -14,6 +16,12 @@ def test_blocks_of_broken_markup():
     assert len(leaf_blocks("<div>" * 20_000 + "x" + "</p>" * 20_000)) == 1
 
 
+@pytest.mark.parametrize("name", ["svg", "noscript", "iframe", "object", "select", "template"])
+def test_text_goes_on_after_an_unclosed_hidden_element(name):
+    page = f"<p>one</p><{name} x='1'>hidden<p>two</p><p>three</p><{name}>no</{name}><p>four"
+    assert [t for t, _, _ in leaf_blocks(page)] == ["one", "two", "three", "four"]
+
+
 # An invented page.
 def test_frames_are_left_out():
     page = """<html><head><title>T</title></head><body><header><a href=/>Logo</a></header><nav><li>Home<li>All</nav>
