@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import free_name, read
+from .tables import free_name, read, settle
 from .words import ALPHANUMERIC, blocks, split_words, text_bytes, window_hashes
 
 WINDOW = 10
@@ -91,6 +91,8 @@ def scan(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col
                             ("items", pa.list_(pa.string()))])
     out, names = docs, [*docs.columns, name]
     for k, items in enumerate(_item_blocks(benchmark, item_col, item_text_col)):
+        if k:
+            out = settle(out)      # or all blocks would be in memory together
         grams = TestGrams(items, window)
 
         def find(batches, grams=grams, again=k > 0):
@@ -141,26 +143,32 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """Remove benchmark passages, and documents that consist mostly of them.
 
     A document keeps its row while at most ``max_share`` of its words lie in
-    passages; the passages are cut out, each leaving a line break, so that no
-    benchmark n-gram is left.  Words on both sides of a cut can form a new
-    n-gram; such a document goes too.  Untouched documents keep their text,
-    null included.  ``n_chars``, where present, follows the new text.
+    passages; the passages are cut out, each leaving a line break.  Words on both
+    sides of a cut can form a new n-gram; such a document is cut again, until no
+    benchmark n-gram is left.  Untouched documents keep their text, null
+    included.  ``n_chars``, where present, follows the new text.
     """
     marks = F.col("benchmark_hits")
     n_hit = F.aggregate(marks["words"], F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"])
-    text = F.col(text_col)
-    spans = marks["spans"]
+    text, spans = F.col(text_col), marks["spans"]
     # The text between two passages: from the end of one to the start of the next.
     pieces = F.transform(F.sequence(F.lit(0), F.size(spans)), lambda i: F.substring(
         text, F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["last"]).cast("int") + 1,
         (F.coalesce(F.get(spans, i)["first"], F.length(text).cast("long"))
          - F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get(spans, i - 1)["last"])).cast("int")))
-    touched = F.size(spans) > 0
-    seen = scan(docs, benchmark, text_col, **options).where(n_hit <= max_share * marks["n_words"])
-    cut = seen.select(*[F.when(touched, F.array_join(pieces, "\n")).otherwise(text).alias(c)
-                        if c == text_col else F.col(f"`{c}`") for c in docs.columns])
-    again = scan(cut, benchmark, text_col, **options).where(F.size(marks["spans"]) == 0)
-    return with_length(again.select(*[f"`{c}`" for c in docs.columns]), text_col)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+
+    def cut(seen: DataFrame) -> DataFrame:
+        """The few documents with passages, without them."""
+        return settle(seen.where((F.size(spans) > 0) & (n_hit <= max_share * marks["n_words"])).select(
+            *[F.array_join(pieces, "\n").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]))
+
+    seen = scan(docs, benchmark, text_col, **options)
+    clean, left = seen.where(F.size(spans) == 0).select(*columns), cut(seen)
+    while not left.isEmpty():
+        seen = settle(scan(left, benchmark, text_col, **options))
+        clean, left = clean.unionByName(seen.where(F.size(spans) == 0).select(*columns)), cut(seen)
+    return with_length(clean, text_col)
 
 
 def with_length(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -73,6 +73,15 @@ def test_cleaning_leaves_no_passage_and_keeps_clean_documents(spark):
     assert kept[2].text == "a b c d e f g h i j k l. \n! m n" and kept[2].n_chars == len(kept[2].text)
 
 
+def test_a_document_is_cut_again_where_a_cut_makes_a_new_passage(spark):
+    item = "one two three four five six seven eight nine ten"
+    text = "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 2
+    nested = text + "one two three four " + item + " five six seven eight nine ten " + text
+    docs = spark.createDataFrame([(1, nested), (2, text)], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in decontaminate(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+    assert kept[1].split() == (text * 2).split() and kept[2] == text
+
+
 def test_empty_tables_and_a_clashing_column(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
