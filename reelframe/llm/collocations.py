@@ -1,11 +1,11 @@
 """Find phrases whose words stand together more often than their parts suggest.
 
-Phrases of up to four words are counted exactly, in three passes over the texts:
+Phrases of up to four words are counted exactly:
 
-1. Words and word pairs are counted by hash, then triples of which both pairs are
-   frequent.  The hashes of frequent ones set bits in a bitmap of fixed size.  A
-   phrase can only be frequent if all its parts are, so this rules out nearly all
-   rare phrases; a bit that two hashes share costs some work and changes no count.
+1. Words and word pairs are counted by hash, then longer phrases whose parts are
+   frequent.  The hashes of frequent ones set bits in a bitmap of fixed size.  This
+   rules out nearly all rare phrases; a bit that two hashes share costs some work and
+   changes no count.
 2. Every task counts the remaining phrases in a HAT-trie: a trie over word numbers
    whose leaves are hash tables.  A table that grows too large bursts into one
    table for each next word.  When the trie is full, its largest subtrees are
@@ -102,49 +102,58 @@ def _words(part: pa.RecordBatch):
 
 
 def _phrase_hashes(hashes: np.ndarray, piece: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For one, two and three words from each word on: their hash, and whether one piece holds them."""
-    whole, out = np.ones(len(hashes), bool), [(hashes, np.ones(len(hashes), bool))]
-    for k in (1, 2):
+    """For one to ``LONGEST`` words from each word on: their hash, and whether one piece holds them."""
+    out = [(hashes, np.ones(len(hashes), bool))]
+    for k in range(1, LONGEST):
         whole = piece[:-k] == piece[k:]
         out.append((mix(out[-1][0][:len(whole)] * np.uint64(3) + hashes[k:] + np.uint64(k)), whole))
     return out
 
 
 def _candidates(phrases: list[tuple[np.ndarray, np.ndarray]], bits: np.ndarray) -> list[np.ndarray]:
-    """Where phrases of one to four words begin all of whose parts may be frequent."""
+    """Where phrases of one, two and more words begin all of whose parts may be frequent."""
     out = []
     for hashes, whole in phrases:
         known = whole & _is_set(bits, hashes)
         out.append(known & out[-1][:len(known)] & out[-1][1:len(known) + 1] if out else known)
-    return [*out, out[-1][:-1] & out[-1][1:]]
+    return out
 
 
-def _hash_counts(bits: np.ndarray | None):
-    """Count words and pairs by hash or, with the ``bits`` of frequent ones, triples of them."""
+def _hash_counts(sizes: list[int], bits: np.ndarray):
+    """Count phrases of some sizes by hash, if all shorter parts have their bit set."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, total = [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+
         for batch in batches:
             for part in blocks(batch, "text"):
                 _, piece, hashes = _words(part)
                 phrases = _phrase_hashes(hashes, piece)
-                if bits is None:
-                    found = [h[whole] for h, whole in phrases[:2]]
-                else:
-                    pairs = _candidates(phrases[:2], bits)[2]
-                    found = [phrases[2][0][pairs[:len(phrases[2][0])] & phrases[2][1]]]
-                keys, counts = np.unique(np.concatenate(found) >> np.uint64(16), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+                if sizes[0] > 1:
+                    parts = _candidates(phrases[:sizes[0] - 1], bits)[-1]
+                    phrases = [(h, whole & parts[:len(h)] & parts[1:len(h) + 1]) for h, whole in phrases[sizes[0] - 1:sizes[0]]]
+                for found, whole in phrases[:len(sizes)]:
+                    waiting.append(found[whole] >> np.uint64(16))
+                    total += len(waiting[-1])
+                if total > SLICE:
+                    yield counted()
+                    waiting, total = [], 0
+        yield counted()
     return count
 
 
 def _frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the bit of every phrase of up to three words that may occur ``least`` times."""
+    """A bitmap with the bit of every phrase that may occur ``least`` times."""
     key = F.col("key").bitwiseAND(F.lit(BITS - 1))
     bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
     bits = np.zeros(BITS // 64, np.int64)
-    for known in (None, bits.view(np.uint8)):
-        frequent = (texts.mapInArrow(_hash_counts(known), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                    .where(F.col("n") >= least).groupBy(F.shiftright(key, 6).cast("int").alias("at"))
-                    .agg(F.bit_or(bit).alias("bits")).toArrow())
+    for sizes in ([1, 2], *([k] for k in range(3, LONGEST + 1))):
+        frequent = (texts.mapInArrow(_hash_counts(sizes, bits.view(np.uint8)), "key long, n long")
+                    .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                    .groupBy(F.shiftright(key, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow())
         bits[frequent.column("at").to_numpy()] |= frequent.column("bits").to_numpy()
     return bits.view(np.uint8)
 
