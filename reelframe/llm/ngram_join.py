@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -33,8 +33,8 @@ from .words import blocks, mix, shingles
 BITS = 1024
 # Sets of a bucket compared in one go.
 BLOCK = 2048
-# From so many comparisons a row on, crowds are looked for.
-CROWDED = 64
+# Tables of up to this many short rows are small enough to send to every task.
+BROADCAST_ROWS = 1_000_000
 # Fragments in which the overlap of a pair is counted.
 COUNTED = 4
 
@@ -56,7 +56,7 @@ def fragment_keys(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.
     """Keys of all sets' fragments and the set of each; ``hashes[at[i]:at[i + 1]]`` is set i, sorted.
 
     Every set is cut once for partners of its own size class or the one below, and
-    once for those of its own class or the one above.
+    once, with odd keys, for partners of the class above.
     """
     size = np.diff(at)
     edges = size_classes(percent, int(size.max(initial=1)))
@@ -82,7 +82,7 @@ def fragment_keys(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.
         empty = np.bincount(owner[~full], minlength=len(size))
         kept = full | (empty > spare)[owner]
         place = (np.arange(len(owner)) - begin[owner] + (level[owner] << 32)).astype(np.uint64)
-        keys.append(mix(content + mix(place))[kept])
+        keys.append((mix(content + mix(place)) & ~np.uint64(1) | np.uint64(above))[kept])
         owners.append(owner[kept])
     return np.concatenate(keys), np.concatenate(owners)
 
@@ -127,21 +127,26 @@ def signed_sets(texts: DataFrame, size: int, percent: int, bits: int = BITS) ->
         _sign(size, percent, bits), "id long, n long, key1 long, key2 long, bits binary, fragments array<long>")
 
 
+def _looked_up(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Join ``rows`` with a ``table`` of one row per key, which goes to every task if it is small."""
+    table = settle(table)
+    return rows.join(F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, on)
+
+
 def _units(members: DataFrame, front: Column) -> DataFrame:
     """Deal each bucket's rows to units of at most two blocks.
 
     Every row marked ``front`` meets all rows of its bucket in some unit.
     """
-    bucket = Window.partitionBy("key")
-    counted = members.withColumn("front", front).withColumn(
-        "fronts", F.ceil(F.sum(F.col("front").cast("int")).over(bucket) / BLOCK)).withColumn(
-        "all", F.count("*").over(bucket))
+    marked = members.withColumn("front", front)
+    counted = _looked_up(marked, marked.groupBy("key").agg(
+        F.ceil(F.sum(F.col("front").cast("int")) / BLOCK).alias("fronts"), F.count("*").alias("all")).where("fronts > 0"), "key")
     fronts, small = F.col("fronts"), F.col("all") <= BLOCK
     spread = F.xxhash64("id")
     backs = F.ceil(F.col("all") / BLOCK)
     own = F.when(F.col("front"), F.pmod(spread, fronts)).otherwise(fronts + F.pmod(spread, backs))
     met = F.sequence(F.lit(0).cast("long"), F.when(F.col("front"), fronts + backs).otherwise(fronts) - 1)
-    dealt = counted.where(fronts > 0).withColumn("own", F.when(small, 0).otherwise(own)).withColumn(
+    dealt = counted.withColumn("own", F.when(small, 0).otherwise(own)).withColumn(
         "met", F.explode(F.when(small, F.array(F.lit(0).cast("long"))).otherwise(met)))
     return dealt.select("key", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"),
                         "own", "id", "component")
@@ -261,25 +266,19 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) ->
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """The rows ``key, id`` of all sets that share a fragment with another.
+    """The rows ``key, rows, id`` of all sets that share a fragment with another.
 
     The documents of a crowd, such as many that share boilerplate, meet in most of
-    their fragments.  Where it takes fewer comparisons, all documents that hang
-    together by fragments form one bucket instead.
+    their fragments.  Where it takes fewer comparisons, all sets form one bucket.
     """
-    bucket = Window.partitionBy("key")
-    shared = settle(sets.select(F.explode("fragments").alias("key"), "id").withColumn("rows", F.count("*").over(bucket))
-                    .where("rows > 1"))
-    rows, compared = shared.agg(F.count("*"), F.sum(F.col("rows").cast("double"))).first()
-    if not rows or compared < CROWDED * rows:
-        return shared.drop("rows")
-    links = shared.withColumn("b", F.min("id").over(bucket)).select(F.col("id").alias("a"), "b")
-    region = settle(connected_components(links)).withColumnsRenamed({"node": "id", "component": "region"})
-    placed = settle(shared.join(region, "id", "left").withColumn("region", F.coalesce("region", "id")))
-    whole = placed.groupBy("region", "id").agg(F.sum(F.col("rows").cast("double")).alias("rows")).groupBy("region").agg(
-        F.sum("rows").alias("split"), F.count("*").cast("double").alias("size")).where("size * size < split")
-    return placed.join(whole.select("region", F.lit(True).alias("whole")), "region", "left").select(
-        F.when(F.col("whole"), F.col("region")).otherwise(F.col("key")).alias("key"), "id").distinct()
+    rows = sets.select(F.explode("fragments").alias("x"), "id").select(
+        F.col("x").bitwiseAND(F.lit(-2)).alias("key"), F.col("x").bitwiseAND(F.lit(1)).alias("above"), "id")
+    # Sets that all look for a partner of the class above have none here.
+    shared = settle(_looked_up(rows.drop("above"), rows.groupBy("key").agg(
+        F.count("*").alias("rows"), F.min("above").alias("above")).where("rows > 1 and above = 0").drop("above"), "key"))
+    compared = shared.agg(F.sum(F.col("rows").cast("double"))).first()[0] or 0
+    n = sets.count()
+    return sets.select(F.lit(0).cast("long").alias("key"), F.lit(n).alias("rows"), "id") if n * n < compared else shared
 
 
 def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int, groups: DataFrame | None = None) -> DataFrame:
@@ -289,9 +288,9 @@ def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int, groups
     Documents without a smaller partner have no row.  ``groups``, in the form of the result, are
     links already known.
     """
-    members = settle(_buckets(sets))
+    members = _buckets(sets)
     if groups is None:
-        some = F.pmod(F.xxhash64("id"), F.ceil(F.count("*").over(Window.partitionBy("key")) / BLOCK)) == 0
+        some = F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / BLOCK)) == 0
         nearest = (_candidates(members.withColumn("component", F.col("id")), sets, some, percent, True).groupBy("a", "n_a")
                    .agg(F.min(F.struct("gap", "b", "n_b")).alias("x")).select("a", "n_a", "x.*"))
         groups = settle(connected_components(linked_pairs(settle(nearest), texts, size, percent)))
@@ -301,7 +300,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int, groups
     # In each bucket, all rows outside its largest component meet every other row.
     largest = named.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
-    apart = settle(named.join(largest.select("key", "main"), "key"))
+    apart = settle(_looked_up(named, largest.select("key", "main"), "key"))
     rest = settle(_candidates(apart, sets, F.col("component") != F.col("main"), percent, False).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
         F.when(F.col("a") > F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),

@@ -93,7 +93,8 @@ def test_every_link_shares_a_fragment():
         for i, j in combinations(range(len(sets)), 2):
             both = len(np.intersect1d(sets[i], sets[j]))
             if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both) and (len(sets[i]), len(sets[j])) != (both, both):
-                assert of[i] & of[j]
+                shared = {k & ~1 for k in of[i]} & {k & ~1 for k in of[j]}
+                assert any(k in of[i] | of[j] for k in shared)      # not both odd
 
 
 def test_no_documents(spark):
