@@ -36,7 +36,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
                  titles: Sequence[str] | None = None, links: Sequence[str] | None = None,
                  ratings: Sequence[str] | None = None, feed: Sequence[str] | None = None,
-                 materialize_clean: bool = True, missing_ok: bool = False):
+                 materialize_clean: bool = True, missing_ok: bool = False, line_breaks: bool = True):
         self.spark = spark
         apply_session_conf(spark)
         given = {"titles": titles, "episode_links": links, "episode_ratings": ratings,
@@ -47,12 +47,14 @@ class Catalog:
         }
         self.materialize_clean = materialize_clean
         self.missing_ok = missing_ok   # missing text files count as empty
+        self.line_breaks = line_breaks   # cells of text files may hold some; without, large files are split
         self._cache: dict[str, DataFrame] = {}
         self._paths_written: dict[str, str] = {}
 
     # -- raw deliveries -------------------------------------------------
     def _raw(self, name: str, columns: Sequence[str]) -> DataFrame:
-        return read_text_shards(self.spark, self.paths[name], columns, missing_ok=self.missing_ok)
+        return read_text_shards(self.spark, self.paths[name], columns, missing_ok=self.missing_ok,
+                                line_breaks=self.line_breaks)
 
     def raw_titles(self) -> DataFrame:
         return self._raw("titles", TITLE_COLUMNS)

@@ -7,7 +7,10 @@ pass is needed.  Parquet, CSV and tab-separated shards are supported.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelframe.sources.sinks import _jvm_fs, path_exists
+from reelframe.sources.sinks import _jvm_fs, data_files, path_exists
 
 # Column names of the three raw deliveries, in delivery order.
 TITLE_COLUMNS = ("tconst", "titleType", "primaryTitle", "startYear", "runtimeMinutes",
@@ -35,6 +38,12 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
+SEPARATORS = {"csv": ",", "tsv": "\t"}
+# A text file's first line is looked for in so many bytes.
+HEADER_BYTES = 1 << 16
+HEADERS_AT_ONCE = 32
+
+
 class MissingInputError(FileNotFoundError):
     """A delivery path does not exist."""
 
@@ -64,56 +73,78 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def _read(spark: SparkSession, paths: Sequence[str], fmt: str) -> DataFrame:
+def _read_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     try:
-        if fmt == "parquet":
-            return spark.read.parquet(*paths)
-        sep = "\t" if fmt == "tsv" else ","
-        # Headers name the columns; every value stays text.  Doubled quotes
-        # escape a quote, and a quoted cell may hold line breaks.  Quoted empty
-        # fields stay empty text, others are null.  A file whose header
-        # differs from the first one's is an error, not read by position.
-        return (spark.read.option("header", True).option("sep", sep)
-                .option("quote", '"').option("escape", '"').option("multiLine", True)
-                .option("inferSchema", False).option("enforceSchema", False)
-                .option("nullValue", None).option("emptyValue", "").csv(list(paths)))
+        return spark.read.parquet(*paths)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise MissingInputError(f"input path does not exist: {', '.join(paths)}") from exc
         raise
 
 
+def read_header(spark: SparkSession, path: str, sep: str) -> tuple[str, ...]:
+    """The column names in the first line of a text file, of which only the beginning is read."""
+    fs, jpath = _jvm_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
+    stream = fs.open(jpath)
+    try:
+        start = (codec.createInputStream(stream) if codec else stream).readNBytes(HEADER_BYTES)
+    finally:
+        stream.close()
+    lines = io.StringIO(bytes(start).decode("utf-8", "replace").removeprefix("\ufeff"), newline="")
+    return tuple(next(csv.reader(lines, delimiter=sep), ()))
+
+
+def read_text_files(spark: SparkSession, files: Sequence[str], header: Sequence[str], columns: Sequence[str],
+                    sep: str, line_breaks: bool = True) -> DataFrame:
+    """Text files that all have the columns ``header``; of a repeated name, the first column counts."""
+    names = [c if c in columns and header.index(c) == i else f"_{i}" for i, c in enumerate(header)]
+    # Doubled quotes escape a quote.  Quoted empty cells stay empty text, others are null.
+    return (spark.read.schema(text_schema(names)).option("header", True).option("sep", sep)
+            .option("quote", '"').option("escape", '"').option("multiLine", line_breaks)
+            .option("nullValue", None).option("emptyValue", "").csv(list(files))).select(*columns)
+
+
 def read_text_shards(spark: SparkSession, paths, columns: Sequence[str],
-                     fmt: str | None = None, missing_ok: bool = False) -> DataFrame:
+                     fmt: str | None = None, missing_ok: bool = False, line_breaks: bool = True) -> DataFrame:
     """Read one or more shards as one table of text columns, matched by name.
 
-    Shards with the same columns in the same order are read in one scan.
-    Raises ``MissingInputError`` for a missing path, or with ``missing_ok``
-    leaves it out (a typed empty table if none is left), and
-    ``MissingColumnError`` when a shard lacks one of ``columns``.  Extra columns
-    are ignored.  One task reads a whole CSV or tab-separated file, since only
-    its start tells which line breaks are quoted: cut large deliveries into many
-    files.
+    A shard is a Parquet table, or a CSV or tab-separated file or a folder of them.
+    The headers of text files are read side by side without a Spark job, and all
+    files with the same header in one scan.  Raises ``MissingInputError`` for a missing
+    path, or with ``missing_ok`` leaves it out (a typed empty table if none is left),
+    and ``MissingColumnError`` when a file lacks one of ``columns``.  Extra columns are
+    ignored.
+
+    Only a text file's start tells which line breaks are quoted, so one task reads
+    the whole file.  Say ``line_breaks=False`` of a delivery that has none in its
+    cells, and large files are split over tasks.
     """
     paths = _as_list(paths)
     if not paths and not missing_ok:
         raise ValueError("no input paths given")
-    layouts: dict[tuple[str, str], list[str]] = {}
+    layouts: dict[tuple[str, Sequence[str]], list[str]] = {}
+    texts: list[tuple[str, str]] = []
     for path in paths:
         kind = _format_of(path, fmt)
-        try:
-            schema = _read(spark, [path], kind).schema
-        except MissingInputError:
-            if missing_ok:
-                continue
-            raise
-        missing = [c for c in columns if c not in schema.names]
+        if not path_exists(spark, path):
+            if not missing_ok:
+                raise MissingInputError(f"input path does not exist: {path}")
+        elif kind == "parquet":
+            layouts.setdefault((kind, tuple(_read_parquet(spark, [path]).schema.names)), []).append(path)
+        else:
+            texts += [(SEPARATORS[kind], file) for file in data_files(spark, [path])]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for (sep, file), header in zip(texts, pool.map(lambda text: read_header(spark, text[1], text[0]), texts)):
+            layouts.setdefault((sep, header), []).append(file)
+    for (_, header), files in layouts.items():
+        missing = [c for c in columns if c not in header]
         if missing:
-            raise MissingColumnError(f"{path} lacks required column(s) {missing}; "
-                                     f"it has {sorted(schema.names)}")
-        layouts.setdefault((kind, schema.json()), []).append(path)
-    frames = [_read(spark, group, kind).select(*[F.col(c).cast("string").alias(c) for c in columns])
-              for (kind, _), group in layouts.items()]
+            raise MissingColumnError(f"{files[0]} lacks required column(s) {missing}; it has {sorted(header)}")
+    frames = [_read_parquet(spark, files).select(*[F.col(c).cast("string").alias(c) for c in columns])
+              if kind == "parquet" else read_text_files(spark, files, header, columns, kind, line_breaks)
+              for (kind, header), files in layouts.items()]
     if not frames:
         return spark.createDataFrame([], text_schema(columns))
     return reduce(DataFrame.unionByName, frames)
@@ -129,7 +160,7 @@ def read_feed(spark: SparkSession, paths) -> DataFrame:
     """Read the rating refresh feed (Parquet) with its typed columns."""
     frames = []
     for path in _as_list(paths):
-        df = _read(spark, [path], "parquet")
+        df = _read_parquet(spark, [path])
         frames.append(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                                   for f in FEED_SCHEMA.fields]))
     out = frames[0]
