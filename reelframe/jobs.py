@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import (
-    dashboard, episodes_page, feed, models, publish, quality, ratings_page, series_checks, title_links, trends_page,
+    dashboard, episodes_page, feed, models, publish, quality, ratings_page, selection_cube, series_checks, title_links,
+    title_store, trends_page,
 )
 from reelframe.streaming import feed_stream, ingest
 
@@ -110,6 +111,8 @@ JOBS: dict[str, Job] = {
     "publish_trends_page": publish.run_publish_trends_page,
     "publish_episodes_page": publish.run_publish_episodes_page,
     "refresh_dashboard": dashboard.run_refresh_dashboard,
+    "merge_monthly_feeds": title_store.run_merge_monthly_feeds,
+    "selection_cube": selection_cube.run_selection_cube,
     # streaming
     "ingest_episode_ratings_stream": ingest.run_ingest_episode_ratings_stream,
     "stream_latest_ratings": feed_stream.run_stream_latest_ratings,

@@ -267,6 +267,20 @@ RATING_BAND_COUNTS_SQL = _with(["clean_titles"], f"""
 SELECT coalesce({_BAND_CASE}, 'none') AS band, titleType AS title_type, count(*) AS n_titles
 FROM clean_titles GROUP BY ALL""")
 
+_CUBE_PART = """
+SELECT {level} AS level, title_type, year, band, {genre} AS genre, count(*) AS n_titles, avg(averageRating) AS avg_rating,
+       CAST(coalesce(sum(numVotes), 0) AS BIGINT) AS total_votes
+FROM {source} GROUP BY {more}CUBE (title_type, year, band) HAVING count(*) > 0"""
+_CUBE_LEVEL = ("concat_ws('+', CASE WHEN grouping(title_type) = 0 THEN 'title_type' END, "
+               "CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(band) = 0 THEN 'band' END{})")
+SELECTION_CUBE_SQL = _with(["clean_titles"], f"""
+SELECT * FROM (WITH picked AS (
+  SELECT titleType AS title_type, startYear AS year, coalesce({_BAND_CASE}, 'none') AS band, averageRating, numVotes,
+         list_distinct(string_split(genres, ',')) AS pieces FROM clean_titles),
+by_genre AS (SELECT * EXCLUDE pieces, unnest(pieces) AS genre FROM picked)
+{_CUBE_PART.format(level=f"coalesce(nullif({_CUBE_LEVEL.format('')}, ''), 'all')", genre="NULL", source="picked", more="")}
+UNION ALL {_CUBE_PART.format(level=_CUBE_LEVEL.format(", 'genre'"), genre="genre", source="by_genre", more="genre, ")})""")
+
 _TOP_BEST = """
 SELECT {g}tconst, primaryTitle AS title, startYear AS year, genres, averageRating AS rating,
        numVotes AS votes
@@ -729,6 +743,7 @@ REFERENCE_SQL = {
     "genre_share": GENRE_SHARE_SQL,
     "genre_share_all_bands": GENRE_SHARE_ALL_BANDS_SQL,
     "rating_band_counts": RATING_BAND_COUNTS_SQL,
+    "selection_cube": SELECTION_CUBE_SQL,
     "top_titles": TOP_TITLES_SQL,
     "top_titles_by_type": TOP_TITLES_BY_TYPE_SQL,
     "top_titles_per_year": TOP_TITLES_PER_YEAR_SQL,
