@@ -34,6 +34,8 @@ BITS = 1 << 26
 WORD_BITS = 21
 BURST = 4096
 TRIE_SIZE = 2_000_000
+# Subtrees are written out together until a run has so many phrases.
+RUN = 20_000
 # Words looked at in one go, so that a very long text takes no more memory.
 SLICE = 1 << 20
 
@@ -218,18 +220,26 @@ class _Counter:
     def run(self, left: int) -> Iterator[pa.RecordBatch]:
         """Write out subtrees as sorted runs until ``left`` phrases remain."""
         mask = (1 << WORD_BITS) - 1
+        rows: list[tuple] = []
         for first, table in self.trie.take_largest(left):
             lang, word = self.words[first - 1]
-            rows = []
             for key, n in table.items():
                 rest = [self.words[k - 1][1] for k in (key >> (2 * WORD_BITS), key >> WORD_BITS & mask, key & mask) if k]
-                rows.append((b" ".join([word, *rest]), b" ".join([word, *rest[:1]]), 1 + len(rest), n))
-            rows.sort()
-            phrase, prefix, size, n = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(rows), pa.string()), pa.array(prefix, pa.binary()).cast(pa.string()),
-                 pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(size, pa.int32()), pa.array(n, pa.int64())],
-                ["lang", "prefix", "phrase", "size", "n"])
+                rows.append((lang, b" ".join([word, *rest]), b" ".join([word, *rest[:1]]), 1 + len(rest), n))
+            if len(rows) > RUN:
+                yield self._sorted(rows)
+                rows = []
+        if rows:
+            yield self._sorted(rows)
+
+    @staticmethod
+    def _sorted(rows: list[tuple]) -> pa.RecordBatch:
+        rows.sort()
+        lang, phrase, prefix, size, n = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(prefix, pa.binary()).cast(pa.string()),
+             pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(size, pa.int32()), pa.array(n, pa.int64())],
+            ["lang", "prefix", "phrase", "size", "n"])
 
 
 def _phrase_counts(bits: np.ndarray):

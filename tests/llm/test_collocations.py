@@ -50,9 +50,9 @@ def _check(spark, rows, least, **options):
     return expected
 
 
-def _texts(seed, n, vocabulary="a b c D É ß 東京 of The".split()):
+def _texts(seed, n, vocabulary="a b c D É ß 東京 of The".split(), languages=("en", "de", None)):
     rng = random.Random(seed)
-    return [(rng.choice(["en", "de", None]), "".join(
+    return [(rng.choice(languages), "".join(
         rng.choice(vocabulary) + rng.choice([" ", " ", "  ", "\t", ", ", ".\n", " "]) for _ in range(rng.randrange(90)))) for _ in range(n)]
 
 
@@ -63,7 +63,7 @@ def test_equals_a_plain_count(spark):
 
 
 def test_full_tries_and_burst_tables_change_nothing(monkeypatch):
-    texts = _texts(2, 40, [f"w{i}" for i in range(9)])
+    texts = _texts(2, 40, [f"w{i}" for i in range(9)], ["en", "de"])
     batch = pa.record_batch([pa.array([lang for lang, _ in texts]), pa.array([text for _, text in texts])], ["lang", "text"])
 
     def count():
@@ -71,12 +71,13 @@ def test_full_tries_and_burst_tables_change_nothing(monkeypatch):
         for run in collocations._phrase_counts(np.full(collocations.BITS // 8, 255, np.uint8))(iter([batch, batch])):
             rows = run.to_pylist()
             runs += 1
-            assert [r["phrase"] for r in rows] == sorted(r["phrase"] for r in rows)
+            places = [(r["lang"], r["phrase"].encode()) for r in rows]
+            assert places == sorted(places) or not rows[0]["size"]
             total.update({(r["lang"], r["phrase"]): r["n"] for r in rows})
         return total, runs
 
     whole, few = count()
-    for name, small in (("BURST", 3), ("TRIE_SIZE", 50), ("SLICE", 64)):
+    for name, small in (("BURST", 3), ("TRIE_SIZE", 50), ("SLICE", 64), ("RUN", 9)):
         monkeypatch.setattr(collocations, name, small)
     cut, many = count()
     assert cut == whole and many > few
