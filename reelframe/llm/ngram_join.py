@@ -31,8 +31,10 @@ from .words import blocks, mix, shingles
 
 # Bits of a set's bitmap: twice as many tell a third of the false pairs of a crowd apart.
 BITS = 1024
-# Sets of a bucket compared in one go.
-BLOCK = 2048
+# Sets of a bucket compared in one go; two blocks take about 10 MB.
+BLOCK = 16384
+# All sets form one bucket if that takes so many times fewer comparisons.
+CHEAPER = 8
 # Tables of up to this many short rows are small enough to send to every task.
 BROADCAST_ROWS = 1_000_000
 # Fragments in which the overlap of a pair is counted.
@@ -269,7 +271,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
     """The rows ``key, rows, id`` of all sets that share a fragment with another.
 
     The documents of a crowd, such as many that share boilerplate, meet in most of
-    their fragments.  Where it takes fewer comparisons, all sets form one bucket.
+    their fragments.  Where it takes far fewer comparisons, all sets form one bucket.
     """
     rows = sets.select(F.explode("fragments").alias("x"), "id").select(
         F.col("x").bitwiseAND(F.lit(-2)).alias("key"), F.col("x").bitwiseAND(F.lit(1)).alias("above"), "id")
@@ -278,7 +280,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.min("above").alias("above")).where("rows > 1 and above = 0").drop("above"), "key"))
     compared = shared.agg(F.sum(F.col("rows").cast("double"))).first()[0] or 0
     n = sets.count()
-    return sets.select(F.lit(0).cast("long").alias("key"), F.lit(n).alias("rows"), "id") if n * n < compared else shared
+    return sets.select(F.lit(0).cast("long").alias("key"), F.lit(n).alias("rows"), "id") if CHEAPER * n * n < compared else shared
 
 
 def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int, groups: DataFrame | None = None) -> DataFrame:
