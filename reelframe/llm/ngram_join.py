@@ -19,6 +19,7 @@ still apart are looked at.  Buckets are cut into blocks, so none needs to fit a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -291,24 +292,32 @@ def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int, groups
     links already known.
     """
     members = _buckets(sets)
-    if groups is None:
-        some = F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / BLOCK)) == 0
-        nearest = (_candidates(members.withColumn("component", F.col("id")), sets, some, percent, True).groupBy("a", "n_a")
-                   .agg(F.min(F.struct("gap", "b", "n_b")).alias("x")).select("a", "n_a", "x.*"))
-        groups = settle(connected_components(linked_pairs(settle(nearest), texts, size, percent)))
-
-    named = members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
+
+    def named(groups: DataFrame | None) -> DataFrame:
+        if groups is None:
+            return members.withColumn("component", F.col("id"))
+        return members.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+
+    def joined(links: DataFrame) -> DataFrame:
+        known = [] if groups is None else [groups.select(F.col("node").alias("a"), F.col("component").alias("b"))]
+        return connected_components(reduce(DataFrame.unionByName, known, links))
+
+    some = F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / BLOCK)) == 0
+    nearest = (_candidates(named(groups), sets, some, percent, True).groupBy("a", "n_a")
+               .agg(F.min(F.struct("gap", "b", "n_b")).alias("x")).select("a", "n_a", "x.*"))
+    groups = settle(joined(linked_pairs(settle(nearest), texts, size, percent)))
+
+    placed = named(groups)
     # In each bucket, all rows outside its largest component meet every other row.
-    largest = named.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+    largest = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
-    apart = settle(_looked_up(named, largest.select("key", "main"), "key"))
+    apart = settle(_looked_up(placed, largest.select("key", "main"), "key"))
     rest = settle(_candidates(apart, sets, F.col("component") != F.col("main"), percent, False).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
         F.when(F.col("a") > F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
         F.when(F.col("a") > F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")).distinct())
-    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
-        linked_pairs(rest, texts, size, percent)))
+    return joined(linked_pairs(rest, texts, size, percent))
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3,
