@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import (
-    dashboard, episodes_page, feed, models, publish, quality, ratings_page, selection_cube, series_checks, title_links,
+    daily_chart, dashboard, episodes_page, feed, models, publish, quality, ratings_page, selection_cube, series_checks, title_links,
     title_store, trends_page,
 )
 from reelframe.streaming import feed_stream, ingest
@@ -100,6 +100,7 @@ JOBS: dict[str, Job] = {
     "late_update_report": feed.run_late_update_report,
     "rating_change_events": feed.run_rating_change_events,
     "title_rating_history": feed.run_title_rating_history,
+    "daily_top_titles": daily_chart.run_daily_top_titles,
     # models
     "genre_rating_effects": models.run_genre_rating_effects,
     "episode_rating_forecast": models.run_episode_rating_forecast,

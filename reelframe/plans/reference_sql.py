@@ -713,7 +713,29 @@ SELECT series, any_value(season) FILTER (WHERE age = 0) AS season, any_value(epi
        abs(predicted_rating - actual_rating) AS abs_error
 FROM numbered GROUP BY series HAVING count(*) > 1""")
 
+DAILY_TOP_TITLES_SQL = _with(["dedup_titles", "reports"], """
+, days AS (SELECT CAST(unnest(generate_series(min(CAST(observed_at AS DATE)), max(CAST(observed_at AS DATE)),
+                                              INTERVAL 1 DAY)) AS DATE) AS day FROM reports),
+movies AS (SELECT * FROM dedup_titles WHERE titleType = 'movie'),
+daily AS (
+  SELECT tconst, CAST(observed_at AS DATE) AS day,
+         arg_max(averageRating, (observed_at, arrived_at, update_id)) FILTER (WHERE averageRating IS NOT NULL) AS r,
+         arg_max(numVotes, (observed_at, arrived_at, update_id)) FILTER (WHERE numVotes IS NOT NULL) AS v
+  FROM reports GROUP BY ALL),
+known AS (
+  SELECT day, m.tconst, primaryTitle AS title, coalesce(last_value(r IGNORE NULLS) OVER w, averageRating) AS rating,
+         coalesce(last_value(v IGNORE NULLS) OVER w, numVotes) AS votes
+  FROM movies m CROSS JOIN days LEFT JOIN daily USING (tconst, day)
+  WINDOW w AS (PARTITION BY m.tconst ORDER BY day ROWS UNBOUNDED PRECEDING)),
+chart AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY rating DESC, votes DESC, tconst) AS INTEGER) AS rank
+  FROM known WHERE votes >= 5000 QUALIFY rank <= 30)
+SELECT c.day, c.rank, c.tconst, c.title, c.rating, c.votes, p.rank AS previous_rank,
+       CAST(row_number() OVER (PARTITION BY c.tconst ORDER BY c.day) AS INTEGER) AS days_in_chart
+FROM chart c LEFT JOIN chart p ON p.tconst = c.tconst AND p.day = c.day - 1""")
+
 REFERENCE_SQL = {
+    "daily_top_titles": DAILY_TOP_TITLES_SQL,
     "top_titles_chart": TOP_TITLES_CHART_SQL,
     "genre_popularity_trend": GENRE_POPULARITY_TREND_SQL,
     "title_rating_history": TITLE_RATING_HISTORY_SQL,
