@@ -16,7 +16,7 @@ from reelframe.plans import (
     daily_chart, dashboard, episodes_page, feed, models, publish, quality, ratings_page, selection_cube, series_checks, title_links,
     title_store, trends_page,
 )
-from reelframe.streaming import feed_stream, ingest
+from reelframe.streaming import feed_stream, ingest, rating_alerts
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -117,6 +117,7 @@ JOBS: dict[str, Job] = {
     # streaming
     "ingest_episode_ratings_stream": ingest.run_ingest_episode_ratings_stream,
     "stream_latest_ratings": feed_stream.run_stream_latest_ratings,
+    "rating_outliers_stream": rating_alerts.run_rating_outliers_stream,
     "hourly_update_counts_stream": feed_stream.run_hourly_update_counts_stream,
 }
 

@@ -734,7 +734,18 @@ SELECT c.day, c.rank, c.tconst, c.title, c.rating, c.votes, p.rank AS previous_r
        CAST(row_number() OVER (PARTITION BY c.tconst ORDER BY c.day) AS INTEGER) AS days_in_chart
 FROM chart c LEFT JOIN chart p ON p.tconst = c.tconst AND p.day = c.day - 1""")
 
+RATING_OUTLIERS_SQL = _with(["reports"], """
+, counted AS (SELECT *, CAST(averageRating AS DECIMAL(9, 4)) AS r FROM reports
+              WHERE averageRating IS NOT NULL AND arrived_at <= observed_at + INTERVAL 240 HOUR)
+SELECT a.update_id, a.tconst, a.observed_at, a.averageRating AS rating, CAST(median(b.r) AS DOUBLE) AS usual_rating,
+       count(*) AS n_recent
+FROM counted a JOIN counted b ON b.tconst = a.tconst AND b.observed_at < a.observed_at
+ AND b.observed_at >= a.observed_at - INTERVAL 720 HOUR
+GROUP BY a.update_id, a.tconst, a.observed_at, a.averageRating, a.r
+HAVING count(*) >= 3 AND abs(a.r - median(b.r)) >= 0.3""")
+
 REFERENCE_SQL = {
+    "rating_outliers_stream": RATING_OUTLIERS_SQL,
     "daily_top_titles": DAILY_TOP_TITLES_SQL,
     "top_titles_chart": TOP_TITLES_CHART_SQL,
     "genre_popularity_trend": GENRE_POPULARITY_TREND_SQL,
