@@ -131,34 +131,42 @@ def episode_rating_forecast_backtest(ratings: DataFrame, half_life: float = 5.0,
 
 
 # -- title clusters ------------------------------------------------------------
-def _clustered(rows: DataFrame, k: int, rating_weight: float, seed: int, max_iter: int,
-               weight: str | None = None) -> DataFrame:
-    """``rows`` with the ``cluster`` of their ``genre_list`` and ``averageRating``."""
+def _clustered(titles: DataFrame, k: int, rating_weight: float, seed: int, max_iter: int) -> DataFrame:
+    """The distinct (``genres``, ``averageRating``) of ``titles`` with their ``cluster`` and number of rows.
+
+    Rows alike in both are clustered as one weighted point.  The points are
+    written in a fixed order, so the same data and seed give the same clusters
+    however the titles are stored.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import CountVectorizer, VectorAssembler
 
-    data = rows.withColumn("rating_feature", F.col("averageRating") / F.lit(10.0) * rating_weight)
+    spark = titles.sparkSession
+    checkpoint_dir(spark)
+    key = ["genres", "averageRating"]
+    points = (titles.groupBy(*key).agg(F.count(F.lit(1)).alias("n_titles"))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *key).sortWithinPartitions(*key)
+              .withColumn("genre_list", F.array_distinct(split_tags(F.col("genres")))).checkpoint())
+    data = points.withColumn("rating_feature", F.col("averageRating") / F.lit(10.0) * rating_weight)
     vec = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0,
                           vocabSize=2**31 - 1)
     feats = VectorAssembler(inputCols=["genre_vec", "rating_feature"], outputCol="features")
     data = feats.transform(vec.fit(data).transform(data))
-    means = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster")
-    if weight:
-        means.setWeightCol(weight)
-    return means.fit(data).transform(data).select(*rows.columns, F.col("cluster").cast("int"))
+    means = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster",
+                   weightCol="n_titles")
+    return means.fit(data).transform(data).select(*points.columns, F.col("cluster").cast("int"))
 
 
 def title_genre_clusters(titles: DataFrame, k: int = 8, rating_weight: float = 1.0,
-                         seed: int = 7, max_iter: int = 30) -> DataFrame:
+                         seed: int = 42, max_iter: int = 30) -> DataFrame:
     """Cluster titles on genre indicators and rating with distributed k-means.
 
     One row per title id (its most-voted clean row), with its cluster, the
     cluster's size and mean rating and its three most frequent genres.
     """
-    base = (dedupe_titles(titles)
-            .select("tconst", "primaryTitle", "averageRating",
-                    F.array_distinct(split_tags(F.col("genres"))).alias("genre_list")))
-    assigned = _clustered(base, k, rating_weight, seed, max_iter)
+    points = _clustered(titles, k, rating_weight, seed, max_iter).drop("n_titles")
+    assigned = (dedupe_titles(titles).select("tconst", "primaryTitle", "genres", "averageRating")
+                .join(points, ["genres", "averageRating"]))
     # Cluster profiles: at most k rows, joined back by broadcast.
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"),
                                             F.avg("averageRating").alias("cluster_avg_rating"))
@@ -182,22 +190,10 @@ PROFILE_SCHEMA = ("cluster int, n_titles bigint, mean_rating double, top_genres
 
 def title_genre_cluster_profile(titles: DataFrame, k: int = 8, rating_weight: float = 1.0,
                                 seed: int = 42, max_iter: int = 30) -> DataFrame:
-    """Size, mean rating and genres of each cluster of titles, repeated rows counted.
-
-    Rows alike in genres and rating are clustered as one weighted point.  The
-    points are written in a fixed order, so the same data and seed give the
-    same clusters however the titles are stored.
-    """
-    spark = titles.sparkSession
+    """Size, mean rating and genres of each cluster that ``title_genre_clusters`` forms, repeated rows counted."""
     if titles.isEmpty():
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    checkpoint_dir(spark)
-    key = ["genres", "averageRating"]
-    points = (titles.groupBy(*key).agg(F.count(F.lit(1)).alias("n_titles"))
-              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *key).sortWithinPartitions(*key)
-              .select("averageRating", "n_titles", F.array_distinct(split_tags(F.col("genres"))).alias("genre_list"))
-              .checkpoint())
-    assigned = _clustered(points, k, rating_weight, seed, max_iter, weight="n_titles")
+        return titles.sparkSession.createDataFrame([], PROFILE_SCHEMA)
+    assigned = _clustered(titles, k, rating_weight, seed, max_iter)
     sizes = assigned.groupBy("cluster").agg(F.sum("n_titles").alias("n_titles"),
                                             exact_weighted_mean("averageRating", "n_titles").alias("mean_rating"))
     # One entry per genre and cluster, most frequent first.

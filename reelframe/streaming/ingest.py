@@ -26,17 +26,11 @@ TYPED_RATINGS_SCHEMA = ("series_primaryTitle string, seasonNumber int, episodeNu
                         "episode_averageRating double, episode_numVotes bigint")
 
 
-def ratings_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
-                   file_glob: str | None = None,
+def ratings_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """A typed stream over rating shard files landing in ``landing_dir``."""
-    reader = spark.readStream.schema(text_schema(RATING_COLUMNS)).format(
-        "csv" if fmt in ("csv", "tsv") else fmt)
-    if fmt in ("csv", "tsv"):
-        reader = (reader.option("header", True).option("sep", "\t" if fmt == "tsv" else ",")
-                  .option("escape", '"'))
+    """A typed stream over Parquet shards of ratings landing in ``landing_dir``."""
     # Files count as new however old they are when they land.
-    reader = reader.option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(text_schema(RATING_COLUMNS)).format("parquet").option("maxFileAge", MAX_FILE_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -60,9 +54,14 @@ def ingest_episode_ratings(spark: SparkSession, landing_dir: str, table_dir: str
 
     Runs with an available-now trigger: it takes all files present, commits
     them and stops.  Scheduling the call repeatedly (or using a
-    processing-time trigger) keeps the table current.
+    processing-time trigger) keeps the table current.  With ``fmt`` "csv" or
+    "tsv", each file's columns are matched by its own header.
     """
-    stream = ratings_stream(spark, landing_dir, fmt, file_glob, max_files_per_trigger)
+    if fmt != "parquet":
+        from reelframe.streaming.text_shards import load_text_shards
+        return load_text_shards(spark, landing_dir, table_dir, checkpoint, RATING_COLUMNS, type_episode_ratings, fmt,
+                                file_glob, max_files_per_trigger or MAX_FILES_PER_TRIGGER)
+    stream = ratings_stream(spark, landing_dir, file_glob, max_files_per_trigger)
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

@@ -78,3 +78,9 @@ def test_clusters_are_tighter_than_random_assignment(spark, sf0001):
     labels = out["cluster"].to_numpy()
     shuffled = np.random.default_rng(0).permutation(labels)
     assert spread(labels) < 0.8 * spread(shuffled)
+
+
+def test_profile_describes_the_clusters_of_titles(spark, sf0001):
+    titles = Catalog(spark, sf0001).titles().dropDuplicates(["tconst"])
+    sizes = {r.cluster: r.cluster_size for r in models.title_genre_clusters(titles).collect()}
+    assert sizes == {r.cluster: r.n_titles for r in models.title_genre_cluster_profile(titles).collect()}

@@ -107,8 +107,10 @@ def test_ingest_reads_csv_landing_files(spark, scratch_dir):
     with open(os.path.join(landing, "part-1.csv"), "w", encoding="utf-8") as fh:
         fh.write("series_primaryTitle,seasonNumber,episodeNumber,episode_averageRating,episode_numVotes\n"
                  "Twin,1,1,7.0,1234\nTwin,2.0,\\N,,10\n\"Say \"\"Hi\"\"\",1,2,6.95,\n")
+    with open(os.path.join(landing, "part-2.csv"), "w", encoding="utf-8") as fh:
+        fh.write("seasonNumber,episode_numVotes,episode_averageRating,episodeNumber,series_primaryTitle\n3,20,8.0,4,Twin\n")
     table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
     out = ingest.ingest_episode_ratings(spark, landing, table, ckpt, fmt="csv")
     rows = sorted(out.collect(), key=lambda r: (r[0], r[1] or 0, r[2] or 0))
     assert [tuple(r) for r in rows] == [
-        ('Say "Hi"', 1, 2, 6.95, None), ("Twin", 1, 1, 7.0, 1234), ("Twin", 2, None, None, 10)]
+        ('Say "Hi"', 1, 2, 6.95, None), ("Twin", 1, 1, 7.0, 1234), ("Twin", 2, None, None, 10), ("Twin", 3, 4, 8.0, 20)]
