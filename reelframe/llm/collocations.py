@@ -38,6 +38,8 @@ TRIE_SIZE = 2_000_000
 RUN = 20_000
 # Words looked at in one go, so that a very long text takes no more memory.
 SLICE = 1 << 20
+# Hashes counted together: 32 MB before equal ones are merged.
+HASHES = 1 << 22
 
 _BYTE = np.arange(256)
 _ENDS_PIECE = np.isin(_BYTE, [ord(c) for c in ".,;:!?\n\r\v\f"])
@@ -140,7 +142,7 @@ def _hash_counts(sizes: list[int], bits: np.ndarray):
                 for found, whole in phrases[:len(sizes)]:
                     waiting.append(found[whole] >> np.uint64(16))
                     total += len(waiting[-1])
-                if total > SLICE:
+                if total > HASHES:
                     yield counted()
                     waiting, total = [], 0
         yield counted()
