@@ -110,7 +110,10 @@ def settled_outliers(stream: DataFrame, min_gap: float = MIN_GAP, min_reports: i
             np.concatenate([np.array(old, np.int64), *(rows[c].to_numpy(np.int64) for rows in new)])
             for old, c in zip(known, ("update_id", "at", "units"))))
         until = max(judged, state.getCurrentWatermarkMs() * 1000 - LATE_DAYS * DAY)
-        yield _judge(title, ids, at, ratings, (at > judged) & (at <= until), min_gap, min_reports, days)
+        due = (at > judged) & (at <= until)
+        # Most titles have nothing to report; an empty table for each would take most of the time.
+        if due.any() and len(found := _judge(title, ids, at, ratings, due, min_gap, min_reports, days)):
+            yield found
         if until >= end - 1:
             if state.exists:
                 state.remove()
@@ -119,8 +122,8 @@ def settled_outliers(stream: DataFrame, min_gap: float = MIN_GAP, min_reports: i
         needed = at > until - days * DAY
         state.update((until, ids[needed].tolist(), at[needed].tolist(), ratings[needed].tolist()))
         waiting = at[at > until]
-        due = int(waiting[0]) if len(waiting) and waiting[0] >= begin else end
-        state.setTimeoutTimestamp(-(-(due + LATE_DAYS * DAY) // 1000))
+        first = int(waiting[0]) if len(waiting) and waiting[0] >= begin else end
+        state.setTimeoutTimestamp(-(-(first + LATE_DAYS * DAY) // 1000))
 
     # Reports that arrived in the same moment may be in two files.
     rows = _by_block(stream.withWatermark("arrived_at", "1 second"), days)
