@@ -4,14 +4,17 @@ A report is compared with the median of the same title's reports of the 30 days
 before it.  Reports may come up to ten days late, so each is judged once, when ten
 days have passed since it was observed and nothing can change its median any more.
 
-A title's reports are kept in the state store by blocks of 30 days.  A report goes to
-its own block, where it is judged, and to the next one, where others look back on it.
-So a title with very many reports is spread over tasks, and a block's state goes when
-its last report is judged.
+Reports are kept in the state store by blocks of 30 days.  A report goes to its own
+block, where it is judged, and to the next one, where others look back on it.  So a
+title with very many reports is spread over tasks, and a block's state goes when its
+last report is judged.  Most titles have a few reports only, so a block is split by a
+hash of the title into a fixed number of buckets, and a bucket's titles are judged in
+one call.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 from bisect import bisect_left, insort
 
@@ -33,10 +36,13 @@ LATE_DAYS = 10
 DAY = 86_400_000_000  # microseconds
 # Ratings are compared as whole numbers of this unit, which is exact for ten decimals.
 UNITS = 10**10
+# Parts of a block.  A stream keeps their number as long as its checkpoint.
+BUCKETS = 64
 
 OUTLIER_SCHEMA = "update_id bigint, tconst string, observed_at timestamp, rating double, usual_rating double, n_recent bigint"
 _FOUND_SCHEMA = "update_id bigint, tconst string, at bigint, rating double, usual_rating double, n_recent bigint"
-_STATE_SCHEMA = "judged bigint, ids array<bigint>, at array<bigint>, ratings array<bigint>"
+_STATE_SCHEMA = "judged bigint, reports binary"
+_REPORT = ["tconst", "update_id", "at", "units"]
 
 
 def _counted(reports: DataFrame) -> DataFrame:
@@ -45,42 +51,49 @@ def _counted(reports: DataFrame) -> DataFrame:
                          & (F.unix_micros("arrived_at") - F.unix_micros("observed_at") <= LATE_DAYS * DAY))
 
 
-def _by_block(reports: DataFrame, days: int) -> DataFrame:
+def _by_block(reports: DataFrame, days: int, buckets: int) -> DataFrame:
     """The reports that count, each in its own block and in the next one."""
     at = F.unix_micros("observed_at")
     units = (F.col("averageRating").try_cast("decimal(20,10)") * UNITS).cast("bigint")
     block = F.floor(at / (days * DAY)).cast("bigint")
     return _counted(reports).select("tconst", "update_id", "arrived_at", at.alias("at"), units.alias("units"),
+                                    F.pmod(F.xxhash64("tconst"), F.lit(buckets)).alias("bucket"),
                                     F.explode(F.array(block, block + 1)).alias("block"))
 
 
-def _judge(title: str, ids: np.ndarray, at: np.ndarray, ratings: np.ndarray, due: np.ndarray, min_gap: float,
-           min_reports: int, days: int) -> pd.DataFrame:
-    """The outliers among the ``due`` reports; all arrays are in order of ``at``."""
-    gap = round(min_gap * UNITS)
-    recent: list[int] = []      # sorted ratings of the reports first to last
-    first = last = 0
+def _judge(reports: pd.DataFrame, after: int, until: int, min_gap: float, min_reports: int, days: int) -> pd.DataFrame:
+    """The outliers among the reports observed later than ``after`` and not later than ``until``."""
+    gap, least = round(min_gap * UNITS), max(min_reports, 1)
+    # Titles with too few reports have no outliers.
+    reports = reports[reports.groupby("tconst", dropna=False)["at"].transform("size") > least].sort_values(["tconst", "at"])
+    titles, ids = reports["tconst"].to_numpy(), reports["update_id"].tolist()
+    at, ratings = reports["at"].tolist(), reports["units"].tolist()
+    begins = np.flatnonzero(np.append(True, titles[1:] != titles[:-1])).tolist() if len(titles) else []
     found = []
-    for i in np.flatnonzero(due):
-        while at[last] < at[i]:
-            insort(recent, int(ratings[last]))
-            last += 1
-        while first < last and at[first] < at[i] - days * DAY:
-            del recent[bisect_left(recent, int(ratings[first]))]
-            first += 1
-        n = len(recent)
-        if n >= max(min_reports, 1):
-            twice = recent[(n - 1) // 2] + recent[n // 2]
-            if abs(2 * int(ratings[i]) - twice) >= 2 * gap:
-                found.append((int(ids[i]), title, int(at[i]), int(ratings[i]) / UNITS, twice / (2 * UNITS), n))
+    for begin, end in zip(begins, [*begins[1:], len(titles)]):
+        recent: list[int] = []      # sorted ratings of the reports first to last
+        first = last = begin
+        for i in range(begin, end):
+            if not after < at[i] <= until:
+                continue
+            while at[last] < at[i]:
+                insort(recent, ratings[last])
+                last += 1
+            while first < last and at[first] < at[i] - days * DAY:
+                del recent[bisect_left(recent, ratings[first])]
+                first += 1
+            n = len(recent)
+            if n >= least:
+                twice = recent[(n - 1) // 2] + recent[n // 2]
+                if abs(2 * ratings[i] - twice) >= 2 * gap:
+                    found.append((ids[i], titles[i], at[i], ratings[i] / UNITS, twice / (2 * UNITS), n))
     return pd.DataFrame(found, columns=["update_id", "tconst", "at", "rating", "usual_rating", "n_recent"])
 
 
-def _in_order(ids: np.ndarray, at: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The reports by time, each once."""
-    _, once = np.unique(ids, return_index=True)
-    order = once[np.argsort(at[once], kind="stable")]
-    return ids[order], at[order], ratings[order]
+def _packed(reports: pd.DataFrame) -> bytes:
+    out = io.BytesIO()
+    reports.reset_index(drop=True).to_feather(out, compression="zstd")
+    return out.getvalue()
 
 
 def _finished(found: DataFrame) -> DataFrame:
@@ -89,45 +102,42 @@ def _finished(found: DataFrame) -> DataFrame:
 
 
 def rating_outliers(reports: DataFrame, min_gap: float = MIN_GAP, min_reports: int = MIN_REPORTS,
-                    days: int = DAYS) -> DataFrame:
+                    days: int = DAYS, buckets: int = BUCKETS) -> DataFrame:
     """The outliers of a finished feed; redelivered copies count once."""
     def judge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ids, at, ratings = _in_order(*(rows[c].to_numpy(np.int64) for c in ("update_id", "at", "units")))
-        return _judge(key[0], ids, at, ratings, at >= key[1] * days * DAY, min_gap, min_reports, days)
+        begin, end = (int(key[1]) + i for i in (0, 1))
+        return _judge(rows[_REPORT].drop_duplicates("update_id"), begin * days * DAY - 1, end * days * DAY - 1,
+                      min_gap, min_reports, days)
 
-    return _finished(_by_block(reports, days).groupBy("tconst", "block").applyInPandas(judge, _FOUND_SCHEMA))
+    return _finished(_by_block(reports, days, buckets).groupBy("bucket", "block").applyInPandas(judge, _FOUND_SCHEMA))
 
 
 def settled_outliers(stream: DataFrame, min_gap: float = MIN_GAP, min_reports: int = MIN_REPORTS,
-                     days: int = DAYS) -> DataFrame:
+                     days: int = DAYS, buckets: int = BUCKETS) -> DataFrame:
     """The outliers of a running feed, each once it is final.  Files must land in order of arrival."""
     def judge(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        title, block = key[0], int(key[1])
-        begin, end = block * days * DAY, (block + 1) * days * DAY
-        judged, *known = state.get if state.exists else (begin - 1, [], [], [])
-        new = list(batches)
-        ids, at, ratings = _in_order(*(
-            np.concatenate([np.array(old, np.int64), *(rows[c].to_numpy(np.int64) for rows in new)])
-            for old, c in zip(known, ("update_id", "at", "units"))))
+        begin, end = (int(key[1]) * days * DAY, (int(key[1]) + 1) * days * DAY)
+        judged, known = state.get if state.exists else (begin - 1, None)
+        reports = pd.concat([*([pd.read_feather(io.BytesIO(known))] if known else []),
+                             *(rows[_REPORT] for rows in batches if len(rows))]).drop_duplicates("update_id")
         until = max(judged, state.getCurrentWatermarkMs() * 1000 - LATE_DAYS * DAY)
-        due = (at > judged) & (at <= until)
-        # Most titles have nothing to report; an empty table for each would take most of the time.
-        if due.any() and len(found := _judge(title, ids, at, ratings, due, min_gap, min_reports, days)):
+        # An empty table for each bucket would take time for nothing.
+        if until > judged and len(found := _judge(reports, judged, until, min_gap, min_reports, days)):
             yield found
         if until >= end - 1:
             if state.exists:
                 state.remove()
             return
         # Reports still to be judged look back so far and no further.
-        needed = at > until - days * DAY
-        state.update((until, ids[needed].tolist(), at[needed].tolist(), ratings[needed].tolist()))
-        waiting = at[at > until]
-        first = int(waiting[0]) if len(waiting) and waiting[0] >= begin else end
+        reports = reports[reports["at"] > until - days * DAY]
+        state.update((until, _packed(reports)))
+        waiting = reports["at"][reports["at"] > max(until, begin - 1)]
+        first = int(waiting.min()) if len(waiting) else end
         state.setTimeoutTimestamp(-(-(first + LATE_DAYS * DAY) // 1000))
 
     # Reports that arrived in the same moment may be in two files.
-    rows = _by_block(stream.withWatermark("arrived_at", "1 second"), days)
-    return _finished(rows.groupBy("tconst", "block").applyInPandasWithState(
+    rows = _by_block(stream.withWatermark("arrived_at", "1 second"), days, buckets)
+    return _finished(rows.groupBy("bucket", "block").applyInPandasWithState(
         judge, _FOUND_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
 

@@ -5,7 +5,8 @@ import os
 import random
 
 from reelframe.sources.readers import FEED_SCHEMA
-from reelframe.streaming.rating_alerts import rating_outliers, stream_rating_outliers
+from reelframe.streaming.feed_stream import feed_stream
+from reelframe.streaming.rating_alerts import rating_outliers, settled_outliers, stream_rating_outliers
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -35,3 +36,15 @@ def test_stream_emits_each_outlier_once_over_several_runs(spark, scratch_dir):
     assert 0 < counts[0] < counts[-1]
     last = (rows[-1][5] - dt.timedelta(days=10, seconds=2)).replace(tzinfo=None)
     assert {r for r in whole if r[2] <= last} <= set(got)
+
+
+def test_state_does_not_grow_with_the_number_of_titles(spark, scratch_dir):
+    # Made-up reports: 2,000 titles with one report each, all within one block of 30 days.
+    rows = [(i, f"t{i}", 7.0, 10, START, START) for i in range(2000)]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    found = settled_outliers(feed_stream(spark, f"{scratch_dir}/landing"), buckets=4)
+    query = (found.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    # Four buckets in the reports' own block and in the next one.
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 8
