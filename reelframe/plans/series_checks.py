@@ -9,6 +9,8 @@ from reelframe.operators.sequence import ordered_sequence
 from reelframe.plans.inputs import Catalog
 
 SERIES_TYPES = ("tvSeries", "tvMiniSeries")
+# Written links for each task that counts episodes: about a million rows.
+LINK_BYTES = 8 * 1024 * 1024
 
 
 def normalized_name(c) -> F.Column:
@@ -17,18 +19,29 @@ def normalized_name(c) -> F.Column:
     return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
-def series_structure(titles: DataFrame, links: DataFrame) -> DataFrame:
-    """Seasons, episodes and numbering range of every series with links."""
-    series_ids = (titles.where(F.col("titleType").isin(list(SERIES_TYPES)))
-                  .select(F.col("tconst").alias("parentTconst")).distinct())
-    rows = links.join(series_ids, "parentTconst", "left_semi")
-    return (rows.groupBy(F.col("parentTconst").alias("tconst"))
-            .agg(F.count(F.lit(1)).alias("n_links"),
-                 F.countDistinct("episodeTconst").alias("n_episodes"),
-                 F.countDistinct("seasonNumber").alias("n_seasons"),
-                 F.min("seasonNumber").alias("first_season"),
-                 F.max("seasonNumber").alias("last_season"),
-                 F.max("episodeNumber").alias("max_episode")))
+def series_structure(titles: DataFrame, links: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Seasons, episodes and numbering range of every series with links.
+
+    Episodes are counted apart from the rest, over ``num_partitions`` partitions
+    (default: the shuffle partition count).  Counting both kinds of distinct values in
+    one pass would hold three copies of every link in memory.
+    """
+    series_ids = titles.where(F.col("titleType").isin(list(SERIES_TYPES))).select("tconst").distinct()
+    shape = (links.groupBy(F.col("parentTconst").alias("tconst"), "seasonNumber")
+             .agg(F.count(F.lit(1)).alias("n"), F.max("episodeNumber").alias("last"))
+             .groupBy("tconst")
+             .agg(F.sum("n").alias("n_links"), F.count("seasonNumber").alias("n_seasons"),
+                  F.min("seasonNumber").alias("first_season"), F.max("seasonNumber").alias("last_season"),
+                  F.max("last").alias("max_episode")))
+    # Dealt by series and episode, so the links of one very long series spread over tasks.
+    n = num_partitions or int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    episodes = (links.where(F.col("episodeTconst").isNotNull())
+                .select(F.col("parentTconst").alias("tconst"), "episodeTconst")
+                .repartition(n, "tconst", "episodeTconst").distinct()
+                .groupBy("tconst").agg(F.count(F.lit(1)).alias("n_episodes")))
+    return (shape.join(series_ids, "tconst", "left_semi").join(episodes, "tconst", "left")
+            .select("tconst", "n_links", F.coalesce("n_episodes", F.lit(0)).cast("bigint").alias("n_episodes"),
+                    "n_seasons", "first_season", "last_season", "max_episode"))
 
 
 def shared_series_names(titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -111,7 +124,8 @@ def duplicate_episode_ratings(ratings: DataFrame) -> DataFrame:
 # -- jobs over a delivery folder -------------------------------------------
 def run_series_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
-    return series_structure(cat.titles(), cat.links())
+    links = cat.links()
+    return series_structure(cat.titles(), links, cat.partitions_for("links", LINK_BYTES))
 
 
 def run_shared_series_names(spark: SparkSession, data_dir: str) -> DataFrame:
