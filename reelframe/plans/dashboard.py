@@ -51,7 +51,7 @@ def refresh_dashboard(cat: Catalog, out_dir: str, controls: Controls = {}) -> Da
     links, ratings = cat.links(), cat.ratings()
     catalog = episodes_page.series_catalog(titles, links, ratings, **controls.get("series_catalog", {})).checkpoint()
     partitions = cat.partitions_for("ratings")
-    sequenced = episodes_page.episode_sequence(ratings, catalog, num_partitions=partitions).checkpoint()
+    sequenced = episodes_page.episode_sequence(ratings, catalog, num_partitions=partitions)
 
     def tables(titles: DataFrame) -> list:
         summary = episodes_page.series_summary(titles, links, ratings, catalog=catalog,

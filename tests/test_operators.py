@@ -11,6 +11,8 @@ from reelframe.operators.histogram import histogram
 from reelframe.operators.ranking import best_by_key, first_by_key, top_k, top_k_per_group
 from reelframe.operators.sequence import ordered_sequence
 from reelframe.operators.sketches import distinct_count_exact_when_small
+from reelframe.session import checkpoint_dir
+from reelframe.sources.sinks import data_files
 
 
 def _sorted(rows):
@@ -142,3 +144,16 @@ def test_distinct_count_exact_when_small(spark):
     got = {r["g"]: r["n_distinct"] for r in distinct_count_exact_when_small(df, "g", "v").collect()}
     assert got["small"] == 40
     assert abs(got["big"] - 30_000) <= 0.05 * 30_000
+
+
+def test_ordered_rows_are_written_once_as_a_compact_table(spark):
+    def stored():
+        return {f for f in data_files(spark, [checkpoint_dir(spark)]) if "/rdd-" in f}
+
+    # Made-up episodes of one series.
+    df = spark.range(20000).select(F.lit("A series with a long name").alias("g"), F.col("id").alias("e"))
+    before = stored()
+    got = ordered_sequence(df, ["g"], [F.col("e").asc()], carry=["e"], num_partitions=4)
+    assert got.where("position = e and (prev_e = e - 1 or e = 0)").count() == 20000
+    assert stored() == before
+    assert all(f.endswith(".zstd.parquet") for f in got.inputFiles())
