@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Ratings carry a few decimals; summing them as decimals is exact, so a mean
 # is the same on every run whatever the partitioning.
 EXACT_TYPE = "decimal(28,10)"
+# A value and its number of rows, whose product still has all ten decimals.
+FACTOR_TYPE, TIMES_TYPE = "decimal(18,10)", "decimal(19,0)"
 
 
 def _col(c) -> Column:
@@ -33,6 +35,14 @@ def exact_mean(c) -> Column:
     return _exact_if(F.count(exact) == F.count(col), F.sum(exact).cast("double") / F.count(col), F.avg(col))
 
 
+def exact_mean_of_counted(c, n: str) -> Column:
+    """``exact_mean`` where each row stands for ``n`` rows with the same value."""
+    col, times = _col(c), F.when(_col(c).isNotNull(), F.col(n))
+    exact = col.try_cast(FACTOR_TYPE)
+    return _exact_if(F.count(exact) == F.count(col),
+                     F.sum(exact * times.cast(TIMES_TYPE)).cast("double") / F.sum(times), F.sum(col * times) / F.sum(times))
+
+
 def exact_weighted_mean(value, weight) -> Column:
     """sum(value * weight) / sum(weight), with the numerator summed exactly."""
     v, w = _col(value), _col(weight)
@@ -42,4 +52,4 @@ def exact_weighted_mean(value, weight) -> Column:
                      F.sum(v * w) / total)
 
 
-__all__ = ["exact_sum", "exact_mean", "exact_weighted_mean"]
+__all__ = ["exact_sum", "exact_mean", "exact_mean_of_counted", "exact_weighted_mean"]

@@ -24,10 +24,11 @@ from reelframe.plans.dashboard import changed_rows
 from reelframe.plans.inputs import Catalog
 from reelframe.plans.publish import ratings_tables, trends_tables
 from reelframe.plans.quality import deduped_titles_table
-from reelframe.session import checkpoint_dir, work_dir
+from reelframe.session import work_dir
 from reelframe.sources.sinks import _jvm_fs, _rename, _write_text, data_files
 
 BUCKETS = 64
+UNKNOWN = "unknown"   # stands for a bucket where reports on titles that the store lacks are written
 KEY = "struct<observed_at:timestamp,arrived_at:timestamp,update_id:bigint>"
 PUBLIC = ["tconst", "titleType", "primaryTitle", "startYear", "runtimeMinutes", "genres", "averageRating", "numVotes",
           "updated_at"]
@@ -37,7 +38,8 @@ REPORT = "output string, n_rows bigint, n_changed bigint"
 
 
 def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("tconst"), F.lit(buckets)).cast("int")
+    """The bucket of a title: the partition it comes to when rows are dealt by id to as many."""
+    return F.pmod(F.hash("tconst"), F.lit(buckets)).cast("string")
 
 
 def _newest(value: str) -> Column:
@@ -84,7 +86,8 @@ class TitleStore:
             raise ValueError(f"{self.root} already holds titles")
         none = {"updated_at": "timestamp", "rating_key": KEY, "votes_key": KEY}
         rows = titles.select(*[c for c in PUBLIC if c != "updated_at"], *[F.lit(None).cast(t).alias(c) for c, t in none.items()])
-        manifest = {"buckets": buckets, "titles": self._write_buckets(rows, buckets), "charts": {}, "rejects": None}
+        dealt = rows.repartition(buckets, "tconst").withColumn("bucket", _bucket(buckets))
+        manifest = {"buckets": buckets, "titles": self._buckets(self._write(dealt)), "charts": {}, "rejects": None}
         manifest["charts"], _ = self._charts(manifest, {})
         self._publish(manifest, state)
 
@@ -94,12 +97,12 @@ class TitleStore:
         Returns each table's name, its rows, and those of them that it did not hold
         before.  Reports on titles that the store lacks are written to a reject table.
         """
-        checkpoint_dir(self.spark)
         old = self._manifest()
-        news = reports.dropDuplicates(["update_id"]).groupBy("tconst").agg(
-            _newest("averageRating").alias("rating"), _newest("numVotes").alias("votes"),
-            F.max("observed_at").alias("seen")).checkpoint()
-        rows = self._rows(old)
+        # Copies of a report need no care: the newest of equal reports is the same one.
+        news = reports.groupBy("tconst").agg(_newest("averageRating").alias("rating"), _newest("numVotes").alias("votes"),
+                                             F.max("observed_at").alias("seen"))
+        reported = {r[0] for r in reports.select(_bucket(old["buckets"])).distinct().collect()}
+        rows = self._rows({"titles": {b: folder for b, folder in old["titles"].items() if b in reported}})
 
         def later(new: str, key: str) -> Column:
             return F.col(new).isNotNull() & (F.col(key).isNull() | (F.col(f"{new}.key") > F.col(key)))
@@ -109,29 +112,25 @@ class TitleStore:
                     for part, c in (("key", key), ("value", value))]
 
         changing = ["rating_key", "averageRating", "votes_key", "numVotes", "updated_at"]
-        merged = rows.join(news, "tconst").select(
-            *rows.columns, *take("rating", "rating_key", "averageRating"), *take("votes", "votes_key", "numVotes"),
+        # Both sides are dealt as the buckets are, so the merged rows are written where they are.
+        sides = [df.repartition(old["buckets"], "tconst") for df in (rows.withColumn("known", F.lit(True)), news)]
+        merged = sides[0].join(sides[1], "tconst", "full").select(
+            *rows.columns, "known", *take("rating", "rating_key", "averageRating"), *take("votes", "votes_key", "numVotes"),
             F.greatest("updated_at", "seen").alias("new_updated_at"))
 
         def differs(columns: list[str]) -> Column:
             return ~F.forall(F.array(*[F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in columns]), lambda same: same)
 
-        changed = merged.where(differs(changing)).select(
-            "tconst", *[f"new_{c}" for c in changing], differs(["averageRating", "numVotes", "updated_at"]).alias("shown"),
-            _bucket(old["buckets"]).alias("bucket")).checkpoint()
-        touched = {str(r["bucket"]): r["n"] for r in
-                   changed.groupBy("bucket").agg(F.sum(F.col("shown").cast("long")).alias("n")).collect()}
-        manifest = {**old, "titles": dict(old["titles"])}
-        if touched:
-            part = self._rows({"titles": {b: old["titles"][b] for b in touched}})
-            new = part.join(changed.withColumn("hit", F.lit(True)), "tconst", "left").select(
-                *[F.when(F.col("hit"), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c in changing else F.col(c)
-                  for c in rows.columns])
-            manifest["titles"] |= self._write_buckets(new, old["buckets"])
-        manifest["rejects"] = self._folder("rejects")
-        news.join(rows.select("tconst"), "tconst", "left_anti").select(
-            "tconst", F.col("rating.value").alias("rating"), F.col("votes.value").alias("votes"),
-            F.col("seen").alias("last_observed_at")).write.parquet(manifest["rejects"])
+        folder = self._write(merged.select(
+            *[F.col(f"new_{c}").alias(c) if c in changing else F.col(c) for c in rows.columns],
+            differs(changing).alias("changed"), differs(["averageRating", "numVotes", "updated_at"]).alias("shown"),
+            F.when(F.col("known"), _bucket(old["buckets"])).otherwise(UNKNOWN).alias("bucket")))
+        written = self._buckets(folder)
+        manifest = {**old, "titles": dict(old["titles"]), "rejects": written.pop(UNKNOWN, None)}
+        touched = {r["bucket"]: r["n"] for r in self.spark.read.schema("changed boolean, shown boolean, bucket string")
+                   .parquet(folder).where(F.col("changed") & (F.col("bucket") != UNKNOWN))
+                   .groupBy("bucket").agg(F.count_if("shown").alias("n")).collect()} if written else {}
+        manifest["titles"] |= {b: written[b] for b in touched}
         manifest["charts"], report = self._charts(manifest, old["charts"])
         n = self._rows(manifest).count()
         self._publish(manifest, state)
@@ -139,14 +138,21 @@ class TitleStore:
 
     def rejects(self, state: str | None = None) -> DataFrame:
         """The newest values the merge named ``state`` brought for titles unknown to the store."""
-        return self.spark.read.parquet(self._manifest(state)["rejects"])
+        folder = self._manifest(state)["rejects"]
+        return self._rows({"titles": {UNKNOWN: folder} if folder else {}}).select(
+            "tconst", F.col("averageRating").alias("rating"), F.col("numVotes").alias("votes"),
+            F.col("updated_at").alias("last_observed_at"))
 
     def _folder(self, kind: str) -> str:
         return f"{self.root}/{kind}/{uuid.uuid4().hex}"
 
-    def _write_buckets(self, rows: DataFrame, buckets: int) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> str:
         folder = self._folder("titles")
-        rows.withColumn("bucket", _bucket(buckets)).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        rows.write.partitionBy("bucket").parquet(folder)
+        return folder
+
+    def _buckets(self, folder: str) -> dict[str, str]:
+        """The folder of each bucket written to ``folder``."""
         found = {file.rsplit("/", 2)[1] for file in data_files(self.spark, [folder]) if "/bucket=" in file}
         return {name.removeprefix("bucket="): f"{folder}/{name}" for name in found}
 

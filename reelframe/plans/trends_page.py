@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.labels import TYPE_LABELS
 from reelframe.functions.parsing import split_tags
-from reelframe.functions.stats import exact_mean, exact_weighted_mean
+from reelframe.functions.stats import exact_mean, exact_mean_of_counted, exact_weighted_mean
 from reelframe.operators.ranking import first_n_flag
 from reelframe.plans.inputs import Catalog
 
@@ -54,7 +54,7 @@ def _genre_pairs(titles: DataFrame, title_type: str | None,
         chosen = chosen.where(F.arrays_overlap(split_tags(F.col("genres")), wanted))
         return (chosen.withColumn("genre", F.explode(split_tags(F.col("genres"))))
                 .where(F.col("genre").isin(list(genres))))
-    defaults = (_chosen_type(titles, title_type)
+    defaults = (_chosen_type(titles, title_type).select("genres").distinct()   # few, and split once each
                 .select(F.explode(split_tags(F.col("genres"))).alias("genre")).distinct()
                 .orderBy(F.col("genre").asc()).limit(TYPE_DEFAULT_GENRES))
     exploded = chosen.withColumn("genre", F.explode(split_tags(F.col("genres"))))
@@ -126,9 +126,10 @@ def format_comparison(titles: DataFrame, start: int | None = None, end: int | No
     for code, text in labels.items():
         cond = F.col("titleType") == code
         label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
-    return (rows.groupBy(F.col("startYear").alias("year"), label.alias("format"))
-            .agg(exact_mean("averageRating").alias("avg_rating"),
-                 F.count(F.lit(1)).alias("n_titles"))
+    alike = rows.groupBy("startYear", "titleType", "averageRating").agg(F.count(F.lit(1)).alias("n"))
+    return (alike.groupBy(F.col("startYear").alias("year"), label.alias("format"))
+            .agg(exact_mean_of_counted("averageRating", "n").alias("avg_rating"),
+                 F.sum("n").alias("n_titles"))
             .where(F.col("n_titles") >= min_count))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelframe.plans import feed, publish, title_store
 from reelframe.plans.inputs import Catalog
 from reelframe.plans.quality import deduped_titles_table
+from reelframe.sources.sinks import data_files
 from tests.compare import assert_same_rows
 
 
@@ -76,6 +77,14 @@ def test_only_changed_parts_are_written(spark, store):
     assert (again["titles"], again["charts"]) == (first["titles"], first["charts"])
 
 
+def test_merged_rows_are_written_once(spark, store, monkeypatch):
+    monkeypatch.setattr(type(store.titles()), "checkpoint", lambda *_: 1 / 0)
+    store.merge(_reports(spark, *[(i, f"t{i}", 7.0, 7000, 10, 10) for i in range(45)]), "first")
+    folders = set(store._manifest()["titles"].values())
+    assert all(len(data_files(spark, [folder])) == 1 for folder in folders)
+    assert store.titles().where("averageRating = 7").count() == 40 and store.rejects().count() == 5
+
+
 def test_a_failed_merge_leaves_the_state_before_it(spark, store, monkeypatch):
     monkeypatch.setattr(title_store, "changed_rows", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
