@@ -9,34 +9,27 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.plans import episodes_page, ratings_page, trends_page
+from reelframe.plans.episodes_page import BUCKET_COLUMN, series_bucket
 from reelframe.plans.inputs import Catalog
 from reelframe.session import work_dir
 from reelframe.sources.sinks import write_table
 
 
-# Published tables with a series column are laid out in folders by a hash
-# bucket of the series name.  Names can be thousands of characters long, more
-# than a folder name may hold, and there are millions of them at full scale;
-# the buckets keep every folder name short and their number fixed, and a
-# reader looking for one series reads one bucket.
-SERIES_BUCKETS = 256
-BUCKET_COLUMN = "series_bucket"
+# Tables made from the ordered episodes, which lie in runs of buckets already.
+IN_ORDER = ("rated_episodes", "episode_segments")
+WRITERS = 4   # tables written at a time
 
 Table = tuple[str, DataFrame, str | None]
 # Arguments of each table's query, by table name.
 Controls = Mapping[str, Mapping[str, object]]
 
 
-def series_bucket(col: str | F.Column = "series") -> F.Column:
-    """The folder bucket of a series name (0 to ``SERIES_BUCKETS - 1``)."""
-    return F.pmod(F.xxhash64(col), F.lit(SERIES_BUCKETS)).cast("int")
-
-
 def publish_tables(tables: Sequence[Table],
                    out_dir: str, num_partitions: int | None = None) -> DataFrame:
     """Write ``(name, df, cluster_col)`` tables under ``out_dir``; return their row counts.
@@ -44,24 +37,30 @@ def publish_tables(tables: Sequence[Table],
     A table with a ``cluster_col`` gets a ``series_bucket`` folder column
     computed from it and is range-partitioned by (bucket, cluster column), so
     each task writes a contiguous run of buckets and a bucket holding a huge
-    series is still split over several tasks.  ``num_partitions`` sizes that
+    series is still split over several tasks; the tables named in ``IN_ORDER``
+    are written as they lie.  ``num_partitions`` sizes that
     (default: the shuffle partition count).  Rows are counted while they are
     written (a Spark ``Observation``), with no second pass.
     """
     spark = tables[0][1].sparkSession
-    counts = []
-    for name, df, cluster_col in tables:
+
+    def write(table: Table) -> tuple[str, int]:
+        name, df, cluster_col = table
         path = f"{out_dir.rstrip('/')}/{name}"
         partition_by = None
         if cluster_col:
             df = df.withColumn(BUCKET_COLUMN, series_bucket(cluster_col))
-            cols = [F.col(BUCKET_COLUMN), F.col(cluster_col)]
-            df = (df.repartitionByRange(num_partitions, *cols) if num_partitions
-                  else df.repartitionByRange(*cols))
+            if name not in IN_ORDER:
+                cols = [F.col(BUCKET_COLUMN), F.col(cluster_col)]
+                df = (df.repartitionByRange(num_partitions, *cols) if num_partitions
+                      else df.repartitionByRange(*cols))
             partition_by = [BUCKET_COLUMN]
         observed = Observation(f"written_{name}")
         write_table(df.observe(observed, F.count(F.lit(1)).alias("n_rows")), path, partition_by)
-        counts.append((name, int(observed.get["n_rows"])))
+        return name, int(observed.get["n_rows"])
+
+    with ThreadPoolExecutor(WRITERS) as pool:      # one table's last tasks leave cores free for the next
+        counts = list(pool.map(write, tables))
     return spark.createDataFrame(counts, "output string, n_rows bigint")
 
 
