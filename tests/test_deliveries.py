@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from reelframe.functions.stats import exact_mean
+from reelframe.functions.stats import exact_mean, exact_mean_of_counted
 from reelframe.plans.trends_page import year_options
 from reelframe.sources.sinks import fingerprint, materialize
 from reelframe.streaming.feed_stream import run_stream_latest_ratings
@@ -49,6 +49,8 @@ def test_ratings_out_of_range_do_not_stop_a_mean(spark):
     rows = spark.createDataFrame([("a", 7.1), ("a", 7.2), ("b", 1e20), ("b", 3.0), ("c", None)], "k string, v double")
     got = {r.k: r.m for r in rows.groupBy("k").agg(exact_mean("v").alias("m")).collect()}
     assert got == {"a": 7.15, "b": 5e19, "c": None}
+    counted = rows.withColumn("n", F.lit(2)).groupBy("k").agg(exact_mean_of_counted("v", "n").alias("m"))
+    assert {r.k: r.m for r in counted.collect()} == got
 
 
 def test_a_stray_year_does_not_make_one_array(spark):

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from reelframe.plans import episodes_page, publish, ratings_page, trends_page
 from reelframe.plans.inputs import Catalog
 from reelframe.sources.sinks import read_table
@@ -49,3 +51,14 @@ def test_episodes_page(spark, sf0001, scratch_dir):
     folders = os.listdir(os.path.join(out, "rated_episodes"))
     assert any(d.startswith("series_bucket=") for d in folders)
     assert all(len(d) < 30 for d in folders)
+
+
+def test_ordered_episodes_lie_in_runs_of_buckets(spark):
+    # Made-up series, two episodes each.
+    ratings = spark.range(4000).selectExpr(
+        "concat('Series ', id % 2000) series_primaryTitle", "1 seasonNumber", "int(id div 2000) episodeNumber",
+        "7.0D episode_averageRating", "id episode_numVotes")
+    catalog = ratings.selectExpr("series_primaryTitle series").distinct()
+    rows = episodes_page.episode_sequence(ratings, catalog, num_partitions=4)
+    places = rows.select(publish.series_bucket(), F.spark_partition_id()).distinct().count()
+    assert rows.count() == 4000 and places < episodes_page.SERIES_BUCKETS + 4
