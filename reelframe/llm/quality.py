@@ -12,6 +12,7 @@ of at most ``MAX_LABELLED`` labelled documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ TELLING_RATIO = 20
 HEADS = (4, 5, 6, 7)
 LIMIT = 8.0
 
+_TERMS = pa.schema([("term", pa.int64()), ("yes", pa.float64()), ("no", pa.float64())])
+
 _BYTE = np.arange(256)
 _KINDS = {
     "mark": ~ALPHANUMERIC & NON_SPACE & ~np.isin(_BYTE, [ord(c) for c in ".,;:'\"()-"]),
@@ -102,32 +105,66 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(texts: list[str | None], good: list[int], toxic: list[int]) -> Classifier:
+def _term_counts(among: np.ndarray | None = None):
+    """How many toxic and other texts have each word or word beginning, or each ``among`` some."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                terms, row = _terms(split_words(part.column("text"), ALPHANUMERIC))
+                if among is not None:
+                    asked = np.isin(terms, among)
+                    terms, row = terms[asked], row[asked]
+                toxic = part.column("toxic").to_numpy()[row]
+                kinds, which = np.unique(terms, return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(kinds.view(np.int64)), *(pa.array(np.bincount(which, v, len(kinds))) for v in (toxic, 1 - toxic))],
+                    ["term", "yes", "no"])
+    return count
+
+
+def _telling_words(terms: pa.Table, toxic: float, other: float) -> tuple[np.ndarray, np.ndarray]:
+    """The words that tell of toxic text, sorted, and their weights; ``toxic`` and ``other`` count texts."""
+    kinds, yes, no = (terms.column(c).to_numpy() for c in ("term", "yes", "no"))
+    share, rest = yes / max(toxic, 1), (no + 0.5) / max(other, 1)
+    telling = np.flatnonzero((yes >= 3) & (share >= TELLING_SHARE) & (share >= TELLING_RATIO * rest))
+    known = kinds.view(np.uint64)[telling]
+    order = np.argsort(known)
+    return known[order], np.log(share[telling] / rest[telling])[order]
+
+
+def _observed(known: np.ndarray, weights: np.ndarray):
+    """Each labelled text's features and its summed weight of telling words."""
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                x, words = features(part.column("text"))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("id", "good", "toxic")), pa.array(list(x), pa.list_(pa.float64())),
+                     pa.array(_toxic_words(words, known, weights))], ["id", "good", "toxic", "x", "found"])
+    return observe
+
+
+def _classifier(seen: pa.Table, known: np.ndarray, weights: np.ndarray) -> Classifier:
     """Fit both classifiers; without labelled texts, no text gives evidence."""
-    if not texts:
+    if not seen.num_rows:
         return Classifier(np.zeros(len(_KINDS) + 2), np.zeros(2), np.zeros(0, np.uint64), np.zeros(0))
-    good, toxic = np.array(good, float), np.array(toxic, float)
-    parts = list(blocks(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"))
-    x, terms, labels, first = [], [], [], 0
-    for part in parts:
-        values, words = features(part.column(0))
-        hashes, row = _terms(words)
-        x.append(values)
-        terms.append(hashes)
-        labels.append(toxic[first + row])
-        first += part.num_rows
-    kinds, which = np.unique(np.concatenate(terms), return_inverse=True)
-    label = np.concatenate(labels)
-    yes, no = (np.bincount(which, v, len(kinds)) for v in (label, 1 - label))
-    share = yes / max(toxic.sum(), 1)
-    other = (no + 0.5) / max((1 - toxic).sum(), 1)
-    telling = (yes >= 3) & (share >= TELLING_SHARE) & (share >= TELLING_RATIO * other)
-    known, weights = kinds[telling], np.log(share[telling] / other[telling])
-    found = np.concatenate([_toxic_words(split_words(p.column(0), ALPHANUMERIC), known, weights) for p in parts])
-    return Classifier(_logistic(np.concatenate(x), good),
+    good, toxic, found = (seen.column(c).to_numpy() for c in ("good", "toxic", "found"))
+    return Classifier(_logistic(np.array(seen.column("x").to_pylist()), good),
                       _logistic(np.stack([np.ones(len(found)), found], axis=1), toxic), known, weights)
 
 
+def fit(texts: list[str | None], good: list[int], toxic: list[int]) -> Classifier:
+    """Fit on a few texts at hand; ``train`` does the same with tables."""
+    batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string()),
+                             pa.array(good, pa.float64()), pa.array(toxic, pa.float64())], ["id", "text", "good", "toxic"])
+    terms = pa.Table.from_batches(_term_counts()([batch]), _TERMS).group_by("term").aggregate([("yes", "sum"), ("no", "sum")])
+    known, weights = _telling_words(terms.select(["term", "yes_sum", "no_sum"]).rename_columns(_TERMS.names),
+                                    sum(toxic), len(toxic) - sum(toxic))
+    seen = pa.schema([("id", pa.int64()), ("good", pa.float64()), ("toxic", pa.float64()),
+                      ("x", pa.list_(pa.float64())), ("found", pa.float64())])
+    return _classifier(pa.Table.from_batches(_observed(known, weights)([batch]), seen), known, weights)
+
+
 def evidence(texts: pa.Array, model: Classifier) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds that each text is of good quality, and that it is toxic; null without words."""
     x, words = features(texts)
@@ -137,13 +174,28 @@ def evidence(texts: pa.Array, model: Classifier) -> tuple[np.ndarray, np.ndarray
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Classifier:
-    """Fit on at most MAX_LABELLED labelled documents, the same ones every time."""
+    """Fit on at most MAX_LABELLED labelled documents, the same ones every time.
+
+    Their texts are read in tasks; the driver gets their features and the telling words.
+    """
     chosen = labels.where(F.col(id_col).isNotNull() & F.col("quality").isNotNull()).select(
         F.col(id_col).alias("id"), "quality", F.coalesce("toxic", F.lit(0)).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("id"), "quality", "toxic").limit(MAX_LABELLED)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(chosen), "id").orderBy("id", "quality", "toxic").collect()
-    return fit([r.text for r in rows], [r.quality for r in rows], [r.toxic for r in rows])
+    texts = settle(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select(
+        "id", "text", F.col("quality").cast("double").alias("good"), F.col("toxic").cast("double").alias("toxic")))
+    n = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0.0)).alias("toxic"), F.count("*").alias("all")).first()
+
+    def counted(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+        return texts.mapInArrow(_term_counts(among), "term long, yes double, no double").groupBy("term").agg(
+            F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+
+    # Few words are in enough toxic texts; only these are counted in the others.
+    often = counted(texts.where("toxic != 0")).where(F.col("yes") / max(n.toxic, 1) >= TELLING_SHARE).select("term").toArrow()
+    terms = counted(texts, often.column("term").to_numpy().view(np.uint64)).toArrow()
+    known, weights = _telling_words(terms, n.toxic, n.all - n.toxic)
+    kind = texts.schema["id"].dataType.simpleString()
+    seen = texts.mapInArrow(_observed(known, weights), f"id {kind}, good double, toxic double, x array<double>, found double")
+    return _classifier(seen.orderBy("id", "good", "toxic", "x", "found").toArrow(), known, weights)
 
 
 def _logit(p: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,21 @@ def test_nothing_labelled_and_empty_tables_reject_nothing(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert drop_low_quality(docs, labels).count() == 2
     assert drop_low_quality(docs.limit(0), labels).count() == 0
+
+
+def test_training_leaves_the_texts_to_the_tasks(spark):
+    rng = random.Random(5)
+    texts = [(i, " ".join(invented(rng, i % 2) for _ in range(100)), i % 2, i % 4 // 3) for i in range(100)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, quality int, toxic int").repartition(4).checkpoint()
+    assert sum(len(t[1]) for t in texts) > 2_000_000
+
+    def traced(run):
+        tracemalloc.start()
+        out, peak = run(), tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return out, peak
+
+    here, most = traced(lambda: fit(*zip(*(t[1:] for t in texts))))
+    model, peak = traced(lambda: train(table.select("doc_id", "text"), table.drop("text")))
+    assert peak < most / 4
+    assert all((a == b).all() for a, b in zip(model, here))
