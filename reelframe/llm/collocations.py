@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import read, settle
+from .tables import brief_shuffles, read, settle
 from .words import blocks, mix, split_words
 
 LONGEST = 4
@@ -34,6 +34,8 @@ BITS = 1 << 26
 WORD_BITS = 21
 BURST = 4096
 TRIE_SIZE = 2_000_000
+# Input partitions whose phrases one trie counts.
+SPLITS = 8
 # Subtrees are written out together until a run has so many phrases.
 RUN = 20_000
 # Words looked at in one go, so that a very long text takes no more memory.
@@ -155,9 +157,10 @@ def _frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
     bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
     bits = np.zeros(BITS // 64, np.int64)
     for sizes in ([1, 2], *([k] for k in range(3, LONGEST + 1))):
-        frequent = (texts.mapInArrow(_hash_counts(sizes, bits.view(np.uint8)), "key long, n long")
-                    .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                    .groupBy(F.shiftright(key, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow())
+        with brief_shuffles(texts.sparkSession):
+            frequent = (texts.mapInArrow(_hash_counts(sizes, bits.view(np.uint8)), "key long, n long")
+                        .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                        .groupBy(F.shiftright(key, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow())
         bits[frequent.column("at").to_numpy()] |= frequent.column("bits").to_numpy()
     return bits.view(np.uint8)
 
@@ -269,6 +272,16 @@ def _phrase_counts(bits: np.ndarray):
     return count
 
 
+def _gathered(texts: DataFrame) -> DataFrame:
+    """``texts`` in fewer, larger partitions, without a shuffle.
+
+    A frequent phrase stands in nearly every partition, and each trie writes it out
+    once.  So a trie takes up to ``SPLITS`` partitions, while every core has two tasks.
+    """
+    cores, splits = texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions()
+    return texts.coalesce(max(2 * cores, -(-splits // SPLITS)))
+
+
 def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30) -> DataFrame:
     """All phrases of one to four words that occur at least ``least`` times in a language.
 
@@ -278,7 +291,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     are empty and a null language is ``und``.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    runs = texts.mapInArrow(_phrase_counts(_frequent_bits(texts, least)),
+    runs = _gathered(texts).mapInArrow(_phrase_counts(_frequent_bits(texts, least)),
                             "lang string, prefix string, phrase string, size int, n long")
     return (runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase", "size").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("size") == 0)).drop("prefix"))

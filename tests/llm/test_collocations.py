@@ -83,6 +83,16 @@ def test_full_tries_and_burst_tables_change_nothing(monkeypatch):
     assert cut == whole and many > few
 
 
+def test_one_trie_counts_many_small_partitions(spark, monkeypatch):
+    """A phrase is written out once for each trie, so their number must not follow that of the partitions."""
+    made, counted = [], collocations._gathered
+    monkeypatch.setattr(collocations, "_gathered", lambda texts: made.append(counted(texts)) or made[-1])
+    rows = _texts(3, 200)
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(100)
+    assert sorted(map(tuple, collocations.collocations(table, least=5).collect())) == _plain(rows, 5)
+    assert made[0].rdd.getNumPartitions() == max(2 * spark.sparkContext.defaultParallelism, 13)
+
+
 def test_whole_table(spark, sf001):
     got = collocations.document_collocations(spark, sf001)
     rows = [tuple(r) for r in spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").select("lang", "text").collect()]
