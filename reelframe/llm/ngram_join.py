@@ -12,8 +12,10 @@ fragments, and so is every document's set.
 3. For these, the overlap is counted in each fragment separately and summed per pair.
 
 Large groups of near copies would still pass in all pairs.  So every document is
-first linked with its most similar partner alone, and then only pairs whose ends are
-still apart are looked at.  Buckets are cut into blocks, so none needs to fit a task.
+first linked with its most similar partner alone, then with the most similar one
+outside its group, until no such link is left.  Each pass at least halves the groups
+that go on growing.  Only then all pairs whose ends are still apart are looked at.
+Buckets are cut into blocks, so none needs to fit a task.
 """
 
 from __future__ import annotations
@@ -301,19 +303,27 @@ def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int, groups
 
     def joined(links: DataFrame) -> DataFrame:
         known = [] if groups is None else [groups.select(F.col("node").alias("a"), F.col("component").alias("b"))]
-        return connected_components(reduce(DataFrame.unionByName, known, links))
+        return settle(connected_components(reduce(DataFrame.unionByName, known, links)))
 
-    some = F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / BLOCK)) == 0
-    nearest = (_candidates(named(groups), sets, some, percent, True).groupBy("a", "n_a")
-               .agg(F.min(F.struct("gap", "b", "n_b")).alias("x")).select("a", "n_a", "x.*"))
-    groups = settle(joined(linked_pairs(settle(nearest), texts, size, percent)))
+    def nearest(members: DataFrame, front: Column) -> DataFrame:
+        """The links of rows with their most similar partners outside their components."""
+        pairs = (_candidates(members, sets, front, percent, True).groupBy("a", "n_a")
+                 .agg(F.min(F.struct("gap", "b", "n_b")).alias("x")).select("a", "n_a", "x.*"))
+        return settle(linked_pairs(settle(pairs), texts, size, percent))
 
-    placed = named(groups)
+    links = nearest(named(groups), F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / BLOCK)) == 0)
     # In each bucket, all rows outside its largest component meet every other row.
-    largest = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
-    apart = settle(_looked_up(placed, largest.select("key", "main"), "key"))
-    rest = settle(_candidates(apart, sets, F.col("component") != F.col("main"), percent, False).select(
+    outside = F.col("component") != F.col("main")
+    while True:
+        groups = joined(links)
+        placed = named(groups)
+        largest = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+            F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+        apart = settle(_looked_up(placed, largest.select("key", "main"), "key"))
+        links = nearest(apart, outside)
+        if links.isEmpty():
+            break
+    rest = settle(_candidates(apart, sets, outside, percent, False).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
         F.when(F.col("a") > F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
         F.when(F.col("a") > F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")).distinct())

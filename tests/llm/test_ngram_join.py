@@ -74,6 +74,16 @@ def test_crowds_of_near_copies(spark, monkeypatch, size, percent, block):
     assert len({c for _, c in got.values()}) < len(got) - 50
 
 
+def test_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """All copies link with each other, but each needs one partner at a time only."""
+    rng, looked_at, linked = random.Random(5), [], ngram_join.linked_pairs
+    monkeypatch.setattr(ngram_join, "linked_pairs", lambda pairs, *a: looked_at.append(pairs.count()) or linked(pairs, *a))
+    base = [f"w{i}" for i in range(120)]
+    got = _check(spark, [(i, " ".join(edited(rng, base, 1))) for i in range(300)])
+    assert {c for _, c in got.values()} == {0}
+    assert max(looked_at) <= 300
+
+
 def test_whole_table(spark, sf0001):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet").select("doc_id", "text").collect()]
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_documents(spark, sf0001).collect()}
