@@ -7,10 +7,10 @@ Phrases of up to four words are counted exactly:
    rules out nearly all rare phrases; a bit that two hashes share costs some work and
    changes no count.
 2. Every task counts the remaining phrases in a HAT-trie: a trie over word numbers
-   whose leaves are hash tables.  A table that grows too large bursts into one
-   table for each next word.  When the trie is full, its largest subtrees are
-   written out as sorted runs.  Spark deals the runs by the phrases' first two
-   words and adds up equal phrases there.
+   whose leaves are compact tables, each for a range of next words.  A table that
+   grows too large bursts into several for smaller ranges.  When the trie is full, its
+   largest tables are written out as sorted runs.  Spark deals the runs by the phrases'
+   first two words and adds up equal phrases there.
 
 Scores are integers, with products in 38-digit decimals.
 """
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,16 +33,20 @@ LONGEST = 4
 BITS = 1 << 26
 # Word numbers take 21 bits, so that three of them fit into one key.
 WORD_BITS = 21
-BURST = 4096
+BURST = 16384
 TRIE_SIZE = 2_000_000
+# Phrases that wait to be brought to their tables together.
+FRESH = 1 << 20
 # Input partitions whose phrases one trie counts.
 SPLITS = 8
-# Subtrees are written out together until a run has so many phrases.
+# Tables are written out together until a run has so many phrases.
 RUN = 20_000
 # Words looked at in one go, so that a very long text takes no more memory.
 SLICE = 1 << 20
 # Hashes counted together: 32 MB before equal ones are merged.
 HASHES = 1 << 22
+# Rows handed to Spark at a time, so that its side of the exchange stays small too.
+ROWS = 1 << 16
 
 _BYTE = np.arange(256)
 _ENDS_PIECE = np.isin(_BYTE, [ord(c) for c in ".,;:!?\n\r\v\f"])
@@ -50,50 +55,70 @@ _LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.ui
 
 
 class HatTrie:
-    """Counts word-number paths of up to ``LONGEST`` words."""
+    """Counts word-number paths of up to ``LONGEST`` words.
+
+    A phrase is the number of its first word and the packed numbers of the words after
+    it.  Each table holds the phrases of a range of paths, in sorted arrays: 24 bytes a
+    phrase.  Paths are a phrase's first two words, and a table never splits one.
+    """
 
     def __init__(self):
-        self.tables: dict[tuple[int, ...], dict[int, int]] = {}
-        self.burst: set[tuple[int, ...]] = set()
-        self.size = 0
-
-    def add(self, first: int, rest: list[int], counts: list[int]) -> None:
-        """Count phrases that begin with word ``first``; ``rest`` packs the words after it."""
-        path = (first,)
-        if path not in self.burst:
-            self._count(path, rest, counts)
-            if len(self.tables[path]) > BURST:
-                self.burst.add(path)
-                old = self.tables.pop(path)
-                self.size -= len(old)
-                self._spread(first, old.keys(), old.values())
-        else:
-            self._spread(first, rest, counts)
-
-    def _spread(self, first: int, rest, counts) -> None:
-        groups: dict[int, tuple[list[int], list[int]]] = {}
-        for key, n in zip(rest, counts):
-            keys, numbers = groups.setdefault(key >> (2 * WORD_BITS), ([], []))
-            keys.append(key)
-            numbers.append(n)
-        for second, (keys, numbers) in groups.items():
-            self._count((first, second), keys, numbers)
-
-    def _count(self, path: tuple[int, ...], rest: list[int], counts: list[int]) -> None:
-        table = self.tables.setdefault(path, {})
-        before = len(table)
-        for key, n in zip(rest, counts):
-            table[key] = table.get(key, 0) + n
-        self.size += len(table) - before
-
-    def take_largest(self, left: int) -> Iterator[tuple[int, dict[int, int]]]:
-        """Remove whole subtrees, largest first, until ``left`` phrases remain."""
-        for path in sorted(self.tables, key=lambda p: -len(self.tables[p])):
+        self.begins = np.zeros(1, np.int64)                  # the first path of each table
+        self.tables: list[np.ndarray] = [np.zeros((3, 0), np.int64)]
+        self.waiting: list[np.ndarray] = []
+        self.fresh = self.size = 0
+
+    def add(self, phrases: np.ndarray) -> None:
+        """Count phrases given as rows of first words, packed words after them, and counts."""
+        self.waiting.append(phrases)
+        self.fresh += phrases.shape[1]
+        if self.fresh > FRESH:
+            self.settle()
+
+    def settle(self) -> None:
+        """Bring waiting phrases to their tables; those that grow too large burst."""
+        if not self.fresh:
+            return
+        fresh = _summed(np.concatenate(self.waiting, axis=1))
+        self.waiting, self.fresh = [], 0
+        cuts = [*np.searchsorted(_paths(fresh), self.begins), fresh.shape[1]]
+        begins, tables = [], []
+        for begin, table, i, j in zip(self.begins.tolist(), self.tables, cuts, cuts[1:]):
+            if i < j:
+                table = _summed(np.concatenate([table, fresh[:, i:j]], axis=1))
+            parts = [0]
+            if table.shape[1] > BURST:
+                paths = _paths(table)
+                parts = np.unique(np.searchsorted(paths, paths[::max(BURST // 2, 1)])).tolist()
+                begins += [begin, *paths[parts[1:]].tolist()]
+            else:
+                begins.append(begin)
+            tables += [table[:, x:y].copy() for x, y in zip(parts, [*parts[1:], None])] if len(parts) > 1 else [table]
+        self.begins, self.tables = np.array(begins), tables
+        self.size = sum(table.shape[1] for table in tables)
+
+    def take_largest(self, left: int) -> Iterator[np.ndarray]:
+        """Remove whole tables, largest first, until ``left`` phrases remain."""
+        self.settle()
+        for i in sorted(range(len(self.tables)), key=lambda i: -self.tables[i].shape[1]):
             if self.size <= left:
                 break
-            table = self.tables.pop(path)
-            self.size -= len(table)
-            yield path[0], table
+            table, self.tables[i] = self.tables[i], np.zeros((3, 0), np.int64)
+            self.size -= table.shape[1]
+            yield table
+
+
+def _paths(phrases: np.ndarray) -> np.ndarray:
+    return (phrases[0] << WORD_BITS) + (phrases[1] >> (2 * WORD_BITS))
+
+
+def _summed(phrases: np.ndarray) -> np.ndarray:
+    """Phrases in order, the counts of equal ones added up."""
+    phrases = phrases[:, np.lexsort((phrases[1], phrases[0]))]
+    new = np.ones(phrases.shape[1], bool)
+    new[1:] = (phrases[0, 1:] != phrases[0, :-1]) | (phrases[1, 1:] != phrases[1, :-1])
+    at = np.flatnonzero(new)
+    return np.stack([phrases[0, at], phrases[1, at], np.add.reduceat(phrases[2], at)]) if len(at) else phrases
 
 
 def _words(part: pa.RecordBatch):
@@ -130,9 +155,18 @@ def _hash_counts(sizes: list[int], bits: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, total = [], 0
 
-        def counted() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            keys = np.concatenate([np.zeros(0, np.uint64), *waiting])
+            waiting.clear()
+            keys.sort()
+            new = np.ones(len(keys), bool)
+            new[1:] = keys[1:] != keys[:-1]
+            at = np.flatnonzero(new)
+            for i in range(0, len(at), ROWS):
+                first = at[i:i + ROWS]
+                after = at[i + ROWS] if i + ROWS < len(at) else len(keys)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first].view(np.int64)), pa.array(np.diff(first, append=after))], ["key", "n"])
 
         for batch in batches:
             for part in blocks(batch, "text"):
@@ -145,9 +179,9 @@ def _hash_counts(sizes: list[int], bits: np.ndarray):
                     waiting.append(found[whole] >> np.uint64(16))
                     total += len(waiting[-1])
                 if total > HASHES:
-                    yield counted()
-                    waiting, total = [], 0
-        yield counted()
+                    yield from counted()
+                    total = 0
+        yield from counted()
     return count
 
 
@@ -174,30 +208,34 @@ class _Counter:
     """One task's trie, with the words and languages behind its numbers."""
 
     def __init__(self):
-        self.trie, self.numbers, self.words = HatTrie(), {}, []
+        self.trie = HatTrie()
+        none = pa.array([], pa.large_binary())
+        self.keys = self.langs = self.words = none          # word number - 1 is the place in all three
 
-    def number(self, words, chosen: np.ndarray, languages: list[str | None]) -> np.ndarray:
-        """Numbers of the chosen words; the same word in two languages has two."""
+    def number(self, words, chosen: np.ndarray, languages: list[str]) -> np.ndarray:
+        """Numbers of the chosen words, from 1; the same word in two languages has two."""
         size = words.end[chosen] - words.start[chosen]
         offsets = np.concatenate([[0], np.cumsum(size)])
         at = np.arange(offsets[-1]) + np.repeat(words.start[chosen] - offsets[:-1], size)
         text = pa.Array.from_buffers(pa.large_binary(), len(chosen), [
             None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(_LOWER[words.data[at]])]).dictionary_encode()
-        _, code = np.unique([x or "" for x in languages], return_inverse=True)
-        names = dict(zip(code.tolist(), languages))
+        names, code = np.unique(languages, return_inverse=True)
         both = code[words.row[chosen]] * len(text.dictionary) + text.indices.to_numpy()
         distinct, where = np.unique(both, return_inverse=True)
-        spelled, found = text.dictionary.to_pylist(), np.empty(len(distinct), np.int64)
-        for i, x in enumerate(distinct.tolist()):
-            key = (names[x // len(spelled)], spelled[x % len(spelled)])
-            n = self.numbers.get(key)
-            if n is None:
-                n = self.numbers[key] = len(self.words) + 1          # 0 means no word
-                self.words.append(key)
-            found[i] = n
-        return found[where]
-
-    def add(self, words, languages: list[str | None], at: int, hashes: np.ndarray, piece: np.ndarray,
+        named, spelled = np.divmod(distinct, max(len(text.dictionary), 1))
+        langs = pa.array([name.encode() for name in names.tolist()], pa.large_binary()).take(pa.array(named))
+        spelled = text.dictionary.take(pa.array(spelled))
+        keys = pc.binary_join_element_wise(langs, spelled, pa.scalar(b" ", pa.large_binary()))   # words have no spaces
+        found = pc.index_in(keys, self.keys)
+        new = found.is_null()
+        numbers = found.fill_null(0).to_numpy().astype(np.int64) + 1
+        at = np.flatnonzero(new.to_numpy(zero_copy_only=False))
+        numbers[at] = len(self.keys) + 1 + np.arange(len(at))
+        self.keys, self.langs, self.words = (pa.concat_arrays([old, more.filter(new)]) for old, more in (
+            (self.keys, keys), (self.langs, langs), (self.words, spelled)))
+        return numbers[where]
+
+    def add(self, words, languages: list[str], at: int, hashes: np.ndarray, piece: np.ndarray,
             bits: np.ndarray) -> None:
         """Count the phrases that begin within ``SLICE`` words from word ``at``."""
         begins = _candidates(_phrase_hashes(hashes, piece), bits)
@@ -213,38 +251,35 @@ class _Counter:
             first.append(number[starts])
             rest.append(packed)
         first, rest = np.concatenate(first), np.concatenate(rest)
-        order = np.lexsort((rest, first))
-        first, rest = first[order], rest[order]
-        new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(rest, prepend=-1) != 0))
-        counts = np.diff(new, append=len(first)).tolist()
-        first, rest = first[new], rest[new].tolist()
-        cuts = [*np.flatnonzero(np.diff(first, prepend=-1)).tolist(), len(first)]
-        for i, j in zip(cuts, cuts[1:]):
-            self.trie.add(int(first[i]), rest[i:j], counts[i:j])
+        self.trie.add(_summed(np.stack([first, rest, np.ones_like(first)])))
 
     def run(self, left: int) -> Iterator[pa.RecordBatch]:
-        """Write out subtrees as sorted runs until ``left`` phrases remain."""
-        mask = (1 << WORD_BITS) - 1
-        rows: list[tuple] = []
-        for first, table in self.trie.take_largest(left):
-            lang, word = self.words[first - 1]
-            for key, n in table.items():
-                rest = [self.words[k - 1][1] for k in (key >> (2 * WORD_BITS), key >> WORD_BITS & mask, key & mask) if k]
-                rows.append((lang, b" ".join([word, *rest]), b" ".join([word, *rest[:1]]), 1 + len(rest), n))
-            if len(rows) > RUN:
-                yield self._sorted(rows)
-                rows = []
+        """Write out tables as sorted runs until ``left`` phrases remain."""
+        tables, rows = [], 0
+        for table in self.trie.take_largest(left):
+            tables.append(table)
+            rows += table.shape[1]
+            if rows > RUN:
+                yield self._sorted(np.concatenate(tables, axis=1))
+                tables, rows = [], 0
         if rows:
-            yield self._sorted(rows)
-
-    @staticmethod
-    def _sorted(rows: list[tuple]) -> pa.RecordBatch:
-        rows.sort()
-        lang, phrase, prefix, size, n = zip(*rows)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(prefix, pa.binary()).cast(pa.string()),
-             pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(size, pa.int32()), pa.array(n, pa.int64())],
+            yield self._sorted(np.concatenate(tables, axis=1))
+
+    def _sorted(self, phrases: np.ndarray) -> pa.RecordBatch:
+        first, rest, n = phrases
+        mask = (1 << WORD_BITS) - 1
+        numbers = [first, *(rest >> (WORD_BITS * k) & mask for k in range(LONGEST - 2, -1, -1))]
+        words = [self.words.take(pa.array(k - 1, mask=k == 0)) for k in numbers]
+
+        def joined(words: list[pa.Array]) -> pa.Array:
+            text = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+            return text.cast(pa.large_string()).cast(pa.string())
+
+        run = pa.RecordBatch.from_arrays(
+            [joined([self.langs.take(pa.array(first - 1))]), joined(words[:2]), joined(words),
+             pa.array(sum((k > 0).astype(np.int32) for k in numbers)), pa.array(n)],
             ["lang", "prefix", "phrase", "size", "n"])
+        return run.sort_by([("lang", "ascending"), ("phrase", "ascending")])
 
 
 def _phrase_counts(bits: np.ndarray):
@@ -262,7 +297,7 @@ def _phrase_counts(bits: np.ndarray):
                         counter = _Counter()
                     reach = slice(at, at + SLICE + LONGEST - 1)
                     counter.add(words, languages, at, hashes[reach], piece[reach], bits)
-                    if counter.trie.size > TRIE_SIZE:
+                    if counter.trie.size + counter.trie.fresh > TRIE_SIZE:
                         yield from counter.run(TRIE_SIZE // 2)
         yield from counter.run(0)
         yield pa.RecordBatch.from_arrays(

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -83,6 +84,24 @@ def test_full_tries_and_burst_tables_change_nothing(monkeypatch):
     assert cut == whole and many > few
 
 
+def test_counted_phrases_take_little_memory():
+    rng, held = random.Random(4), []
+
+    def batches():
+        tracemalloc.start()
+        for _ in range(30):
+            text = " ".join(f"w{rng.randrange(300)}" for _ in range(4000))
+            yield pa.record_batch([pa.array(["en"]), pa.array([text])], ["lang", "text"])
+        held.append(tracemalloc.get_traced_memory()[0])
+        tracemalloc.stop()
+
+    small = pa.record_batch([pa.array(["en"]), pa.array(["a b"])], ["lang", "text"])
+    all_bits = np.full(collocations.BITS // 8, 255, np.uint8)
+    list(collocations._phrase_counts(all_bits)(iter([small])))          # tables kept for all texts are made once
+    phrases = sum(run.num_rows for run in collocations._phrase_counts(all_bits)(batches()))
+    assert phrases > 250_000 and held[0] < 40 * phrases
+
+
 def test_one_trie_counts_many_small_partitions(spark, monkeypatch):
     """A phrase is written out once for each trie, so their number must not follow that of the partitions."""
     made, counted = [], collocations._gathered
