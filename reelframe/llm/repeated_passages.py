@@ -43,6 +43,12 @@ def _last(span: Column) -> Column:
     return span.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
 
+def count_words(line: Column) -> Column:
+    """The matches of ``WORD``; lines of ASCII have the same words by a pattern several times as fast."""
+    plain = F.octet_length(line) == F.length(line)
+    return F.when(plain, F.regexp_count(line, F.lit(r"\S+"))).otherwise(F.regexp_count(line, F.lit(WORD)))
+
+
 def shortest_passages(lines: Column) -> Column:
     """The spans of the shortest passages that begin or end at each line with words."""
     def grow(start: Column, rows: Column) -> Column:
@@ -58,7 +64,7 @@ def shortest_passages(lines: Column) -> Column:
         return F.transform(rows, passage)
 
     counted = F.filter(F.transform(lines, lambda line, i: F.struct(
-        i.alias("at"), F.regexp_count(line, F.lit(WORD)).alias("words"))), lambda row: row["words"] > 0)
+        i.alias("at"), count_words(line).alias("words"))), lambda row: row["words"] > 0)
     long = F.transform(lines, lambda line, i: F.when(F.length(line) >= LONG, _span(i, i)))
     spans = let(counted, lambda rows: F.concat(reach(rows), reach(F.reverse(rows)), long))
     return F.array_distinct(F.array_compact(spans))

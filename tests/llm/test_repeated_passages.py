@@ -2,7 +2,9 @@
 
 import random
 
-from reelframe.llm.repeated_passages import documents_without_repeats, remove_repeated_passages
+from pyspark.sql import functions as F
+
+from reelframe.llm.repeated_passages import WORD, count_words, documents_without_repeats, remove_repeated_passages
 
 
 def line(rng, n):
@@ -70,6 +72,15 @@ def test_cuts_match_a_search_of_all_runs_of_lines(spark):
     assert got == without_copies(docs)
 
 
+def test_plain_and_other_lines_have_the_same_words(spark):
+    rng = random.Random(6)
+    plain, other = [chr(i) for i in range(128)], list("é ß\u00a0\u3000ท東京のカ漢字")
+    lines = [("".join(rng.choices(letters, k=rng.randint(0, 40))),) for letters in (plain, plain + other * 9) for _ in range(200)]
+    counts = spark.createDataFrame([*lines, (None,)], "line string").select(
+        count_words(F.col("line")).alias("n"), F.regexp_count("line", F.lit(WORD)).alias("expected"))
+    assert counts.where("not n <=> expected").isEmpty() and counts.where("n > 9").count() > 20
+
+
 def test_clean_tables_stay_as_they_are(spark, sf001):
     docs = spark.createDataFrame([(1, "a\nb\nc", 1), (1, "d", 2)], "doc_id long, text string, removed_chunks int")
     assert sorted((r.text, r.removed_chunks) for r in remove_repeated_passages(docs).collect()) == [("a\nb\nc", 0), ("d", 0)]
