@@ -320,6 +320,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, size: int, percent: int, groups
         largest = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
             F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
         apart = settle(_looked_up(placed, largest.select("key", "main"), "key"))
+        members = apart.select("key", "rows", "id")      # a bucket of one component is done
         links = nearest(apart, outside)
         if links.isEmpty():
             break
